@@ -1,0 +1 @@
+SELECT * EXCLUDE (percentage) FROM rates_report

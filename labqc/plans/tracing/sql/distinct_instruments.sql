@@ -1,0 +1 @@
+SELECT DISTINCT instrument_id FROM wells

@@ -1,0 +1 @@
+SELECT src_row, name, error_code FROM used_slots WHERE NOT is_repeat

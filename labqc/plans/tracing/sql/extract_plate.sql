@@ -1,0 +1 @@
+SELECT src_row, test_record_id, plate FROM wells

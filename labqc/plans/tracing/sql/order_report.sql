@@ -1,0 +1 @@
+SELECT * FROM rates_report ORDER BY ALL NULLS LAST

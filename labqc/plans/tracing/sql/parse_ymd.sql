@@ -1,0 +1 @@
+SELECT test_date, parsed_date, count(*) AS row_count FROM staged GROUP BY ALL

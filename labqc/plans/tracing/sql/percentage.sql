@@ -1,0 +1 @@
+SELECT * EXCLUDE (plates_affected, plates) FROM rates_report

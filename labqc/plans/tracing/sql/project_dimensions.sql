@@ -1,0 +1,8 @@
+SELECT 'instrument' AS lookup, instrument_id AS key_text, instrument_model AS label
+FROM instrument_master l SEMI JOIN wells w ON w.instrument_id IS NOT DISTINCT FROM l.instrument_id
+UNION ALL
+SELECT 'assay', test_type_id::VARCHAR, test_type_psm
+FROM test_type l SEMI JOIN wells w ON w.test_type_id IS NOT DISTINCT FROM l.test_type_id
+UNION ALL
+SELECT 'code', error_type_id, error_type_name
+FROM error_type l SEMI JOIN wells w ON w.error_type_id IS NOT DISTINCT FROM l.error_type_id

@@ -1,0 +1 @@
+SELECT src_row, name, error_code FROM all_slots
