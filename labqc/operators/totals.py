@@ -61,18 +61,27 @@ def plate_totals(wells: DataFrame, from_first_row: Sequence[str], **also: Column
     columns ``from_first_row`` as they are on the plate's first row. Picking a row makes Spark sort,
     so the feed is first reduced with counts and minimums alone, which it can do by hashing.
     """
-    stretches = (
+    return whole_plates(plate_parts(wells, from_first_row, **also), from_first_row)
+
+
+def plate_parts(wells: DataFrame, columns: Sequence[str], **also: Column) -> DataFrame:
+    """The counts and first ``src_row`` of each named plate, per combination of ``columns``."""
+    return (
         wells.where(F.col("test_record_id").isNotNull())
-        .groupBy(plate_of(), *from_first_row)
+        .groupBy(plate_of(), *columns)
         .agg(
             F.min(ROW_ORDER).alias(ROW_ORDER),
             F.count("*").alias("wells"),
             *counts(failed=well_failed(), **also),
         )
     )
-    first_row = F.min_by(F.struct(ROW_ORDER, *from_first_row), ROW_ORDER).alias("first")
-    plates = stretches.groupBy("plate").agg(first_row, *sums("wells", "failed", *also))
-    return plates.select("plate", "first.*", "wells", "failed", *also)
+
+
+def whole_plates(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add up :func:`plate_parts` per plate, taking ``columns`` from its first part."""
+    counted = parts.drop("plate", ROW_ORDER, *columns).columns
+    first = F.min_by(F.struct(ROW_ORDER, *columns), ROW_ORDER).alias("first")
+    return parts.groupBy("plate").agg(first, *sums(*counted)).select("plate", "first.*", *counted)
 
 
 def pooled_totals(
