@@ -4,7 +4,7 @@ Types are declared, never guessed: guessing turns the code ``0412`` into 412 and
 ``123,456`` into a single number.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -90,9 +90,14 @@ TABLE_COLUMNS = {
 TABLES_WITH_TIMED_DATES = frozenset({SAMPLE_FEED})
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types in the form that Spark's readers accept."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
 def table_ddl(table: str) -> str:
-    """Return the declared schema of ``table`` in the form that Spark's readers accept."""
-    return ", ".join(f"{name} {kind}" for name, kind in TABLE_COLUMNS[table].items())
+    """The declared schema of one of the standard tables."""
+    return ddl(TABLE_COLUMNS[table])
 
 
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
