@@ -1,12 +1,17 @@
 """The session and the folders of tables that the tests share."""
 
 import os
+from contextlib import closing
 
 import pytest
 
 from labqc.session import build_session
 from labqc.sources import tasks
+from labqc.sources.jdbc import Database
+from labqc.sources.tables import Tables
+from labqc.sources.transfer import transfer_tables
 from tests.awkward import awkward_tables
+from tests.example import EXAMPLE_TABLES
 from tests.support import write_tables
 
 
@@ -43,6 +48,42 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("example"), EXAMPLE_TABLES)
+
+
+@pytest.fixture(scope="session")
+def example_csv(spark, example_dir, tmp_path_factory):
+    exported = Tables(spark, str(tmp_path_factory.mktemp("example_csv")), "csv")
+    transfer_tables(Tables(spark, example_dir), exported, EXAMPLE_TABLES)
+    return exported
+
+
+@pytest.fixture(scope="session")
+def database(spark, example_dir, tmp_path_factory):
+    """The worked example in an embedded in-memory database, beside some awkward schemas."""
+    java, url = spark._jvm.java, "jdbc:derby:memory:example"
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    java.lang.System.setProperty("derby.stream.error.file", str(log))
+    for table in EXAMPLE_TABLES:
+        Tables(spark, example_dir).read(table).write.jdbc(f"{url};create=true", f"reporting.{table}")
+    odd_table = 'staging."../a ""b""*"'
+    statements = [
+        "CREATE VIEW reporting.all_sites AS SELECT * FROM reporting.site",
+        "CREATE TABLE staging.site (supplier_site_id BIGINT)",
+        f'CREATE TABLE {odd_table} ("a.b" VARCHAR(9), seen TIMESTAMP)',
+        f"INSERT INTO {odd_table} VALUES (' NA ', '2024-01-05 10:00:00.123456'), ('x', NULL)",
+        "CREATE SCHEMA vacant",
+        'CREATE TABLE twins."name" (n INT)',
+        'CREATE TABLE twins."NAME" (n INT)',
+    ]
+    with closing(java.sql.DriverManager.getConnection(url)) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+    return Database(spark, url)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,15 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def csv_records(folder: Path) -> list[dict]:
+    """The records of a folder of CSV files in name order, as a program other than Spark sees them."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows of a result, in the order in which Spark returns them."""
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns), strict=True))
@@ -84,6 +95,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, cursor.fetchall())
 
 
+def failing(function: Callable, on_calls: Container[int], afterwards: bool = False) -> Callable:
+    """``function`` with an outage on the given calls, counted from 1: before it runs, or after."""
+    calls = count(1)
+
+    def unreliable(*args, **kwargs):
+        if next(calls) not in on_calls:
+            return function(*args, **kwargs)
+        if afterwards:
+            function(*args, **kwargs)
+        raise OSError("outage made up for the test")
+
+    return unreliable
+
+
 def _key(row: tuple) -> str:
     exact = [value for value in row if not isinstance(value, float)]
     return repr((exact, [f"{value:.9g}" if isinstance(value, float) else "" for value in row]))
