@@ -108,8 +108,7 @@ def _stream(args: Arguments) -> None:
         raise InputError(f"the {args.name} stream needs --lookups")
     stream = job.watch(args.landing_dir, args.files_per_batch)
     if args.every:
-        job.start(stream, processingTime=args.every)
-        spark.streams.awaitAnyTermination()
+        job.start(stream, processingTime=args.every).awaitTermination()
     else:
         job.catch_up(stream).show(truncate=40)
 

@@ -17,8 +17,8 @@ DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 SEPARATED_DATE = r"\A(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
 COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 TIME_OF_DAY = r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-TRUE_WORDS = ("true", "t")
-FALSE_WORDS = ("false", "f")
+FLAG_WORDS = {"false": False, "true": True, "f": False, "t": True}
+FLAG_TEXTS = {**FLAG_WORDS, "0": False, "1": True}
 
 
 def cell_text(cell: ColumnOrName) -> Column:
@@ -41,14 +41,15 @@ def parse_number(text: ColumnOrName) -> Column:
 
 def parse_flag(text: ColumnOrName) -> Column:
     """``true``/``false``, ``t``/``f`` or ``1``/``0``, in any case."""
-    word = F.lower(text)
-    return F.when(word.isin(*TRUE_WORDS, "1"), True).when(word.isin(*FALSE_WORDS, "0"), False)
+    meanings = F.map_from_arrays(F.lit(list(FLAG_TEXTS)), F.lit(list(FLAG_TEXTS.values())))
+    return F.try_element_at(meanings, F.lower(text))
 
 
 def parse_separated_date(text: ColumnOrName) -> Column:
     """A real day written as ``2023-1-5`` or ``2023/1/5``, with or without leading zeros."""
     text = as_column(text)
-    return F.when(text.rlike(SEPARATED_DATE), F.translate(text, "/", "-").try_cast("date"))
+    hyphenated = F.replace(text, F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(SEPARATED_DATE), hyphenated.try_cast("date"))
 
 
 def parse_date(text: ColumnOrName, allow_time: bool = False) -> Column:

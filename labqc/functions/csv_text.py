@@ -14,7 +14,7 @@ from labqc.functions import ColumnOrName, as_column
 _QUOTED = r' *+"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # No record starts at a leading byte-order mark, at a line ending or at the end of the text.
-_RECORD = rf"(?!\A﻿|\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_CELL}(?:,{_CELL})*+"
 _WHOLLY_QUOTED = r'(?s)\A *+"(.*)" *+\z'
 
 

@@ -1,30 +1,39 @@
-"""Record ids of the plate feed, which pack a plate name and a well number as ``PLATE|07``."""
+"""Record ids of the plate feed, which pack a plate name and a well number as ``PLATE|07``.
+
+Plate names may hold pipes of their own, so only what follows the last pipe can be a well number.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labqc.functions import ColumnOrName
+from labqc.functions import ColumnOrName, as_column
+
+# Digits of any script.
+WELL_NUMBER = r"\A\p{Nd}+\z"
+# The well numbers that name a physical position, which limits a plate to 1,000 positions.
+POSITION = r"\A[0-9]{1,3}\z"
+
 
-# A pipe and digits of any script, at the very end. Plate names may hold pipes of their own.
-WELL_SUFFIX = r"\|(\p{Nd}+)\z"
-# The suffixes that name a physical position, which limits a plate to 1,000 positions.
-POSITION_SUFFIX = r"\|([0-9]{1,3})\z"
+def suffix_of(record_id: ColumnOrName, pattern: str) -> Column:
+    """What follows the id's last pipe, if that matches ``pattern``; otherwise null.
+
+    Matching the short suffix alone takes about half as long as searching the whole id.
+    """
+    suffix = F.substring_index(record_id, "|", -1)
+    return F.when((suffix != as_column(record_id)) & suffix.rlike(pattern), suffix)
 
 
 def plate_of(record_id: ColumnOrName = "test_record_id") -> Column:
-    """The record id without its well suffix. An id that has none is a plate of its own."""
-    return F.regexp_replace(record_id, WELL_SUFFIX, "").alias("plate")
+    """The record id without its pipe and well number. An id that has none is a plate of its own."""
+    suffix_length = F.coalesce(F.length(well_of(record_id)) + 1, F.lit(0))
+    return F.left(record_id, F.length(record_id) - suffix_length).alias("plate")
 
 
 def well_of(record_id: ColumnOrName = "test_record_id") -> Column:
-    """The digits of the well suffix as written, leading zeros included; null without one."""
-    return _suffix_digits(record_id, WELL_SUFFIX).alias("well_number")
+    """The well number as written, leading zeros included; null if the id has none."""
+    return suffix_of(record_id, WELL_NUMBER).alias("well_number")
 
 
 def position_of(record_id: ColumnOrName = "test_record_id") -> Column:
     """The well's position on its plate, so ``02`` equals ``2``; null if the id names none."""
-    return _suffix_digits(record_id, POSITION_SUFFIX).cast("int").alias("well_position")
-
-
-def _suffix_digits(record_id: ColumnOrName, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(record_id, pattern, 1), F.lit(""))
+    return suffix_of(record_id, POSITION).cast("int").alias("well_position")

@@ -13,20 +13,22 @@ from labqc.schemas import ROW_ORDER
 from labqc.sources.workspace import pin
 
 # Stored tables are compressed, so their limit is lower than the one for measured rows.
-BROADCAST_STORED_BYTES = 16 * 1024 * 1024
-BROADCAST_MEASURED_BYTES = 64 * 1024 * 1024
+BROADCAST_STORED_BYTES = 8 * 1024 * 1024
+BROADCAST_MEASURED_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored lookup table for broadcast if the size of its files allows it."""
+    """Mark a stored lookup for broadcast if its files are small; otherwise measure its rows."""
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_STORED_BYTES else lookup
+    return F.broadcast(lookup) if size <= BROADCAST_STORED_BYTES else pin_for_join(lookup)
 
 
 def pin_for_join(rows: DataFrame) -> DataFrame:
     """Compute a derived table once, and mark it for broadcast if it measures small enough.
 
-    Spark would find that out too, but only after shuffling the other side of the join.
+    Spark would find that out too, but only after shuffling the other side of the join. A large
+    table gains from being pinned as well: Spark cannot split a hot key's partition when the other
+    side of the join comes straight out of an aggregate.
     """
     rows = pin(rows)
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

@@ -20,8 +20,9 @@ from labqc.schemas import ROW_ORDER
 REPORTED_ASSAYS = ("EID", "EID/VL", "VL")
 # The analysers that the sample report covers have this pattern in their model name.
 MODEL_FAMILY_PATTERN = "00"
-# The supplier whose catalogue describes the codes of the sample feed.
+# The suppliers of the two feeds, as the catalogue of error codes numbers them.
 SAMPLE_SUPPLIER_ID = 1000
+PLATE_SUPPLIER_ID = 2000
 
 
 def attach_all(

@@ -1,7 +1,6 @@
 """Order-dependent steps that stay parallel when one key holds much of the table."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ BLOCK_BITS = 16
 REGION_BITS = 40
 
 Aggregate = Callable[[str], Column]
-Combine = Callable[[str, str], Column]
+Combine = Callable[..., Column]
 
 
 def first_per_key(
@@ -42,8 +41,8 @@ def top_per_key(
 
     Spark applies the limit before the shuffle as well, so a large group never reaches one task.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    ranking = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
 
 
 def number_rows(rows: DataFrame, name: str, then_by: Sequence[str] = ()) -> DataFrame:
@@ -78,8 +77,8 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable) -> DataFr
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
-def _add(left: str, right: str) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+def _add(*terms: ColumnOrName) -> Column:
+    return sum(F.zeroifnull(term) for term in terms)
 
 
 def _running(
@@ -94,39 +93,35 @@ def _running(
 ) -> DataFrame:
     """A running aggregate in which no window holds more than one block, region or region list.
 
-    The groups follow from the rows alone, not from sampling or partitioning, so a recomputed task
-    always arrives at the same result.
+    What precedes a row is the earlier regions, the earlier blocks of its region and the earlier
+    rows of its block. The groups follow from the rows alone, not from sampling or partitioning, so
+    a recomputed task always arrives at the same result.
     """
-    blocked = rows.withColumns(
+    region = [*keys, *first_by, "_region"]
+    block = [*region, "_block"]
+
+    def earlier(group: Sequence[str], *order: str) -> Column:
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        return aggregate("_value").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+    # Spark shares the block totals between their two readers only if it knows this is never null.
+    position = F.coalesce(ROW_ORDER, F.lit(0)).cast("bigint")
+    placed = rows.withColumns(
         {
-            "_region": F.shiftright(ROW_ORDER, REGION_BITS),
-            "_block": F.shiftright(ROW_ORDER, BLOCK_BITS),
+            "_region": F.shiftright(position, REGION_BITS),
+            "_block": F.shiftright(position, BLOCK_BITS),
             "_value": as_column(value),
         }
     )
-    levels = [[*first_by, "_region"], ["_block"], [ROW_ORDER, *then_by]]
-    scanned = _with_earlier(blocked, keys, levels, aggregate, combine)
-    return scanned.select(*rows.columns, combine("_earlier", "_value").alias(name))
-
-
-def _with_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    levels: Sequence[Sequence[str]],
-    aggregate: Aggregate,
-    combine: Combine,
-) -> DataFrame:
-    """Add ``_earlier``: the aggregate over earlier rows of the group and all earlier groups."""
-    *outer, inner = levels
-    group = [*keys, *chain(*outer)]
-    frame = Window.partitionBy(*group).orderBy(*inner).rowsBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumn("_earlier", aggregate("_value").over(frame))
-    if not outer:
-        return within
-    totals = rows.groupBy(*group).agg(aggregate("_value").alias("_value"))
-    carried = _with_earlier(totals, keys, outer, aggregate, combine)
+    blocks = placed.groupBy(*block).agg(aggregate("_value").alias("_value"))
+    regions = blocks.groupBy(*region).agg(aggregate("_value").alias("_value"))
+    carried = (
+        blocks.select(*block, earlier(region, "_block").alias("_blocks"))
+        .join(regions.select(*region, earlier(keys, *region).alias("_regions")), region)
+        .select(*block, combine("_regions", "_blocks").alias("_carried"))
+    )
     return (
-        within.join(carried.select(*group, F.col("_earlier").alias("_carried")), group, "left")
-        .withColumn("_earlier", combine("_earlier", "_carried"))
-        .drop("_carried")
+        placed.withColumn("_rows", earlier(block, ROW_ORDER, *then_by))
+        .join(carried, block, "left")
+        .select(*rows.columns, combine("_carried", "_rows", "_value").alias(name))
     )

@@ -20,7 +20,7 @@ def near_spellings(texts: DataFrame) -> DataFrame:
     texts = texts.toDF("text")
     text, head, tail = F.col("text"), F.col("head"), F.col("tail")
     rest = F.length(text) - head
-    # Where the shared start and shared end of two texts overlap, both cuts fall just after the head.
+    # Where two texts' shared start and shared end overlap, both cuts fall just after the head.
     tails = F.array_union("tails", F.array(rest, rest - 1, rest - 2))
     middle_length = rest - tail - F.col("skip_first") - F.col("skip_last")
     pieces = F.struct(

@@ -32,7 +32,7 @@ def transposed(vectors: DataFrame) -> DataFrame:
 
 
 def product(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The matrix product: each feature of ``left`` is replaced by that item's vector in ``right``."""
+    """The matrix product: each feature of ``left`` becomes that item's vector in ``right``."""
     steps = left.select("item", F.col("feature").alias("via"), F.col("weight").alias("factor"))
     return (
         steps.join(right.withColumnRenamed("item", "via"), "via")
@@ -50,14 +50,16 @@ def assign_clusters(vectors: DataFrame, count: int) -> DataFrame:
     """
     content = F.sort_array(F.collect_list(F.struct("feature", "weight")))
     items = pin(vectors.groupBy("item").agg(F.sha2(F.to_json(content), 256).alias("digest")))
-    distinct = items.groupBy("digest").agg(F.min("item").alias("item"), F.count("*").alias("copies"))
+    distinct = items.groupBy("digest").agg(
+        F.min("item").alias("item"), F.count("*").alias("copies")
+    )
     point_count = distinct.count()
     if point_count <= count or count == 1:
         grouped = distinct.withColumn("cluster", F.col("digest") if count > 1 else F.lit(""))
     else:
-        points = distinct.join(_hashed(vectors), "item")
         tasks = max(MIN_TASKS, point_count // ITEMS_PER_TASK)
-        grouped = _kmeans(pin(points.repartition(tasks, "item").sortWithinPartitions("item")), count)
+        points = distinct.join(_hashed(vectors), "item").repartition(tasks, "item")
+        grouped = _kmeans(pin(points.sortWithinPartitions("item")), count)
     # This window and this broadcast hold one row per cluster.
     numbers = grouped.groupBy("cluster").agg(
         F.row_number().over(Window.orderBy(F.min("item"))).alias("cluster_no")
@@ -66,6 +68,35 @@ def assign_clusters(vectors: DataFrame, count: int) -> DataFrame:
     return items.join(numbered, "digest").select("item", "cluster_no")
 
 
+def centre_distances(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``cluster_no`` and its Euclidean ``centre_distance`` from the mean.
+
+    The distances are exact. A centre's features that an item lacks are accounted for through the
+    centre's squared length, so the sparse vectors need no filling in.
+    """
+    members = vectors.join(clusters, "item")
+    centres = pin(
+        members.join(clusters.groupBy("cluster_no").count(), "cluster_no")
+        .groupBy("cluster_no", "feature")
+        .agg((F.sum("weight") / F.max("count")).alias("centre"))
+    )
+    # Squares are summed in decimals, so that what cancels leaves no floating-point residue.
+    centre_square = F.sum((F.col("centre") ** 2).cast("decimal(27,26)"))
+    lengths = centres.groupBy("cluster_no").agg(centre_square.alias("whole_centre"))
+    on_other_features = (F.col("whole_centre") - F.col("centre_on_own_features")).cast("double")
+    distance = F.sqrt(F.col("on_own_features") + on_other_features)
+    return (
+        members.join(centres, ["cluster_no", "feature"])
+        .groupBy("item", "cluster_no")
+        .agg(
+            F.sum((F.col("weight") - F.col("centre")) ** 2).alias("on_own_features"),
+            centre_square.alias("centre_on_own_features"),
+        )
+        .join(lengths, "cluster_no")
+        .select("item", "cluster_no", distance.alias("centre_distance"))
+    )
+
+
 def _scaled(vectors: DataFrame, per: str, size: Column) -> DataFrame:
     sized = vectors.join(vectors.groupBy(per).agg(size.alias("size")), per)
     return sized.select("item", "feature", (F.col("weight") / F.col("size")).alias("weight"))
@@ -106,7 +137,7 @@ def _kmeans(points: DataFrame, count: int) -> DataFrame:
     anchors = [row[1] for row in grouped.groupBy("cluster").agg(F.min("digest")).collect()]
     if len(anchors) == count:
         return grouped
-    # Points that hash alike can leave clusters empty. Giving a point its own never adds to the cost.
+    # Points that hash alike can leave clusters empty. Giving a point its own never adds cost.
     spare = grouped.where(~F.col("digest").isin(anchors)).orderBy("digest")
     moved = F.col("digest").isin([row.digest for row in spare.take(count - len(anchors))])
     return grouped.withColumn("cluster", F.when(moved, F.col("digest")).otherwise(F.col("cluster")))

@@ -11,10 +11,10 @@ from labqc.sources.workspace import pin
 def value_versions(
     rows: DataFrame, key: str, values: Sequence[str], time: str, tie_break: str
 ) -> DataFrame:
-    """One row per stretch in which a non-null ``key`` keeps the same ``values``, null equalling null.
+    """One row per stretch in which a non-null ``key`` keeps the same ``values``.
 
     The result adds ``version_no``, ``valid_from`` and ``valid_to``, which is null for the last
-    version. Only a key's first observation may have a null ``time``.
+    version. Null values equal each other. Only a key's first observation may have a null ``time``.
 
     The observations are cut into sorted slices of equal size, so a key with very many is spread
     over several tasks. Changes are found within each slice, and the slices of a key are then
@@ -23,7 +23,8 @@ def value_versions(
     order, piece = [time, tie_break], [key, "slice"]
     observed = rows.select(key, *order, F.struct(*values).alias("value"))
     # Range bounds come from a sample, so the slices are pinned before anything relies on them.
-    sliced = pin(observed.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id()))
+    ranges = observed.repartitionByRange(key, *order)
+    sliced = pin(ranges.withColumn("slice", F.spark_partition_id()))
 
     in_slice = Window.partitionBy(*piece).orderBy(*order)
     starts = (
@@ -63,7 +64,8 @@ def _stitch(summaries: DataFrame, key: str, time: str) -> DataFrame:
     first_true_start = F.when(F.col("continues"), F.col("head.next_start")).otherwise(
         F.col(f"head.{time}")
     )
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return summaries.withColumn("continues", continues).select(
         key,
         "slice",

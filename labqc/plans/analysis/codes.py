@@ -12,7 +12,7 @@ from labqc.sources.tables import Tables
 
 
 def rank_codes(wells: DataFrame, instruments: DataFrame, vital_percent: int = 80) -> DataFrame:
-    """Rank each model's codes by failed wells. Those needed to reach the percentage are ``vital``."""
+    """Rank each model's codes by failed wells. Those that reach the percentage are ``vital``."""
     per_instrument = (
         wells.where(well_failed() & well_has_code())
         .groupBy("instrument_id", "error_type_id")

@@ -1,4 +1,4 @@
-"""Answers from sketches and samples, for questions whose exact answer costs more than it is worth."""
+"""Answers from sketches and samples, where an exact answer costs more than it is worth."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 
 def failure_share_quantiles(wells: DataFrame) -> DataFrame:
     """Per country, count the plates and estimate quantiles of their shares of failed wells."""
-    shares = F.percentile_approx(ratio("failed", "wells"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    share = ratio("failed", "wells")
+    shares = F.percentile_approx(share, list(QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = (shares[index].alias(name) for index, name in enumerate(QUANTILES))
     plates = plate_totals(wells, ["country_code"])
     return plates.groupBy("country_code").agg(F.count("*").alias("plates"), *quantiles)
@@ -98,7 +99,8 @@ def approx_plates_affected(
 ) -> DataFrame:
     """Store monthly sketches of the plates hit by each code, and total longer periods from them."""
     sketches = monthly_plate_sketches(Tables(spark, data_dir).wells)
-    return estimate_periods(store_table(sketches, f"{work_folder(spark, output_dir)}/plate_sketches"))
+    stored = store_table(sketches, f"{work_folder(spark, output_dir)}/plate_sketches")
+    return estimate_periods(stored)
 
 
 def approx_plate_failure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def bad_plate_streaks(wells: DataFrame, min_plates: int = 2) -> DataFrame:
 
 
 def idle_periods(wells: DataFrame, min_idle_days: int = 14) -> DataFrame:
-    """The long pauses between an instrument's active days, with the last code raised before each."""
+    """The long pauses between an instrument's active days, with the last code before each."""
     coded = F.when(well_has_code(), F.struct("test_date", ROW_ORDER, "error_type_id"))
     days = (
         dated_on_instrument(wells)

@@ -47,7 +47,8 @@ def role_error_rates(feed: DataFrame, assays: DataFrame, excluded_flag: str) ->
         conditions[tests] = ~excluded & F.col(f"is_{role}_test")
         conditions[errors] = conditions[tests] & F.col(f"{role}_test_error_flag")
         results += [*sums(tests, errors), ratio(F.sum(errors), F.sum(tests)).alias(f"{role}_rate")]
-    per_assay = feed.groupBy("test_type_id", "country_code", month_start()).agg(*counts(**conditions))
+    groups = feed.groupBy("test_type_id", "country_code", month_start())
+    per_assay = groups.agg(*counts(**conditions))
     classified = attach_first(per_assay, assays, "test_type_id", ["test_type_psm"])
     return classified.groupBy("test_type_psm", "country_code", "month_start").agg(*results)
 

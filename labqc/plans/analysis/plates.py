@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_start
 from labqc.functions.rates import ratio, well_failed, well_has_code
-from labqc.functions.records import plate_of, position_of
+from labqc.functions.records import plate_of, position_of, suffix_of
 from labqc.operators.joins import join_null_safe, keep_matching
 from labqc.operators.lookups import attach_placement
 from labqc.operators.ordering import last_per_key
@@ -14,8 +14,8 @@ from labqc.schemas import ROW_ORDER
 from labqc.sources.tables import Tables, store_table
 from labqc.sources.workspace import work_folder
 
-# A well suffix that is the only spelling of its number: ASCII digits without a leading zero.
-_PLAIN_WELL_SUFFIX = r"\|([1-9][0-9]{0,8})\z"
+# The usual spelling of a well number: ASCII digits without a leading zero.
+_PLAIN_WELL_NUMBER = r"\A[1-9][0-9]{0,8}\z"
 _BITS_PER_WORD = 64
 
 
@@ -54,7 +54,7 @@ def _count_record_ids(wells: DataFrame) -> DataFrame:
     words before the shuffle. Any other id gets a word to itself.
     """
     record_id = F.col("test_record_id")
-    number = F.regexp_extract(record_id, _PLAIN_WELL_SUFFIX, 1).try_cast("int")
+    number = suffix_of(record_id, _PLAIN_WELL_NUMBER).cast("int")
     bit_index = F.coalesce(F.col("number") % _BITS_PER_WORD, F.lit(0))
     bit = F.call_function("shiftleft", record_id.isNotNull().cast("bigint"), bit_index)
     return (
@@ -142,6 +142,7 @@ def summarise_retests(wells: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("test_record_id").orderBy("test_date")
     retest = F.lead(F.struct("test_date", "error_type_id", "failed")).over(by_date)
     days = F.datediff("retest.test_date", "test_date").cast("bigint")
+    failed_again = F.col("retest.failed")
     same_code = F.col("retest.error_type_id").eqNullSafe(F.col("error_type_id"))
     return (
         attempts.withColumn("retest", retest)
@@ -150,7 +151,7 @@ def summarise_retests(wells: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("failures"),
             F.count("retest").alias("retested"),
-            *counts(recovered=~F.col("retest.failed"), same_error=F.col("retest.failed") & same_code),
+            *counts(recovered=~failed_again, same_error=failed_again & same_code),
             F.avg(days).alias("mean_days"),
             F.max(days).alias("max_days"),
         )

@@ -34,7 +34,9 @@ def cluster_site_names(sites: DataFrame) -> DataFrame:
     )
 
 
-def with_cluster_totals(clustered: DataFrame, wells: DataFrame, instruments: DataFrame) -> DataFrame:
+def with_cluster_totals(
+    clustered: DataFrame, wells: DataFrame, instruments: DataFrame
+) -> DataFrame:
     """Add the sites, wells and failed wells of each site's whole cluster."""
     per_instrument = attach_placement(well_totals(wells, "instrument_id"), instruments)
     per_site = per_instrument.groupBy(SITE).agg(*sums("wells", "failed"))

@@ -99,7 +99,8 @@ def rates_within_sites(wells: DataFrame, instruments: DataFrame, sites: DataFram
     def count_plates(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         return rows.select(*keys, "plate").distinct().groupBy(*keys).agg(F.count("*").alias(name))
 
-    hit = count_plates(placed.where(well_failed()), [*site_month, "error_type_id"], "plates_affected")
+    failures = placed.where(well_failed())
+    hit = count_plates(failures, [*site_month, "error_type_id"], "plates_affected")
     paired = join_null_safe(hit, count_plates(placed, site_month, "site_plates"), site_month)
     return attach_first(paired, sites, SITE, ["supplier_site_name"]).select(
         SITE,
@@ -138,7 +139,7 @@ def leading_codes(
 
 
 def site_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each site's failure rate against the month before, the year before and the year so far."""
+    """Track each site's failure rate against last month, last year and the year so far."""
     tables = Tables(spark, data_dir)
     return monthly_trend(site_months(tables.wells, tables.samples, tables.instruments))
 

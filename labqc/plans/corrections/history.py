@@ -22,7 +22,8 @@ def result_history(wells: DataFrame, staged: DataFrame) -> DataFrame:
     has_id = F.col("test_record_id").isNotNull()
     loads = staged.where(has_id).select("test_record_id", "loaded_at", "stage_id", *RESULT_COLUMNS)
     in_feed = wells.where(has_id).select("test_record_id", ROW_ORDER, *RESULT_COLUMNS)
-    opening = last_per_key(keep_matching(in_feed, loads.select("test_record_id")), ["test_record_id"])
+    superseded = keep_matching(in_feed, loads.select("test_record_id"))
+    opening = last_per_key(superseded, ["test_record_id"])
     # Copies of one delivery tie in every column, so no sort could spread them over tasks.
     observed = loads.distinct().unionByName(opening.drop(ROW_ORDER), allowMissingColumns=True)
     versions = value_versions(observed, "test_record_id", RESULT_COLUMNS, "loaded_at", "stage_id")

@@ -1,10 +1,10 @@
 """Upserting staged wells into the stored plate feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labqc.functions.dates import month_folder
-from labqc.operators.joins import pin_for_join
+from labqc.functions.dates import month_folder, month_start
+from labqc.operators.joins import keep_matching, pin_for_join
 from labqc.plans.corrections.staging import invalid_wells, latest_wells, load_order, valid_wells
 from labqc.schemas import PLATE_FEED, ROW_ORDER, STAGED_WELLS, WELL_COLUMNS, table_ddl
 from labqc.sources.stored import BatchLog, VersionedTable
@@ -15,30 +15,30 @@ QUARANTINE_SCHEMA = f"{table_ddl(STAGED_WELLS)}, status string"
 _STORED_FEED_SCHEMA = f"{table_ddl(PLATE_FEED)}, stage_id bigint, loaded_at timestamp_ntz"
 
 
-def merged_order() -> Column:
-    """The order of a merged feed: its own rows first, then the added wells as they were received."""
-    return F.struct(F.col(ROW_ORDER).isNull(), F.coalesce(ROW_ORDER, "stage_id"))
+def effective_changes(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections that are newer than what is stored under their ids.
 
-
-def resolve_versions(replaced: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Reduce feed rows and their corrections to the latest version per id, in the first one's place.
-
-    Only a minimum and a maximum are taken, so neither the order of loads nor a repeated load can
-    change the outcome.
+    Each gets the ``src_row`` of the first row that it replaces, or null for a new id, and the
+    ``months`` that it changes. Only a minimum and a maximum decide this, so neither the order of
+    loads nor a repeated load can alter the outcome.
     """
-    versions = replaced.unionByName(corrections, allowMissingColumns=True)
-    values = F.struct(*versions.drop(ROW_ORDER, "test_record_id").columns)
-    resolved = versions.groupBy("test_record_id").agg(
-        F.min(ROW_ORDER).alias(ROW_ORDER), F.max_by(values, load_order()).alias("latest")
+    # Wrapped in a struct, because a set would leave out the null month.
+    month = F.struct(month_start().alias("test_date"))
+    replaced = (
+        keep_matching(stored, corrections.select("test_record_id"))
+        .groupBy("test_record_id")
+        .agg(
+            F.min(ROW_ORDER).alias(ROW_ORDER),
+            F.max(load_order()).alias("stored_order"),
+            F.collect_set(month).alias("months"),
+        )
+    )
+    return (
+        corrections.join(replaced, "test_record_id", "left")
+        .where(F.col("stored_order").isNull() | (load_order() > F.col("stored_order")))
+        .withColumn("months", F.array_append(F.coalesce("months", F.array()), month))
+        .drop("stored_order")
     )
-    return resolved.select(ROW_ORDER, "test_record_id", "latest.*")
-
-
-def apply_corrections(wells: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The feed with each corrected id reduced to its latest version, and new ids added."""
-    ids = pin_for_join(corrections.select("test_record_id").distinct())
-    resolved = resolve_versions(wells.join(ids, "test_record_id", "semi"), corrections)
-    return resolved.unionByName(wells.join(ids, "test_record_id", "anti"), allowMissingColumns=True)
 
 
 class StoredFeed:
@@ -57,11 +57,11 @@ class StoredFeed:
         load_no = self.table.version() + 1
         self._quarantine.write(load_no, invalid_wells(staged))
         corrections = pin(latest_wells(valid_wells(staged)))
-        ids = pin_for_join(corrections.select("test_record_id"))
-        old_dates = self.table.read().join(ids, "test_record_id", "semi").select("test_date")
-        months = self.table.partitions_of(old_dates.union(corrections.select("test_date")))
-        merged = apply_corrections(self.table.read(months), corrections)
-        self.table.replace(load_no, months, merged, regroup=False)
+        changes = pin(effective_changes(self.table.read(), corrections))
+        months = self.table.partitions_of(changes.select(F.inline("months")))
+        changed_ids = pin_for_join(changes.select("test_record_id"))
+        kept = self.table.read(months).join(changed_ids, "test_record_id", "anti")
+        self.table.replace(load_no, months, kept.unionByName(changes.drop("months")), regroup=False)
 
     def read(self) -> DataFrame:
         """The current feed. ``merge_action`` says whether a row was kept, updated or inserted."""
@@ -75,7 +75,7 @@ class StoredFeed:
 
     def quarantined(self) -> DataFrame:
         """The invalid rows of all loads, once each, with the reason in ``status``."""
-        return self._quarantine.read().dropDuplicates(["stage_id"])
+        return self._quarantine.read().distinct()
 
 
 def merge_staged_wells(

@@ -1,69 +1,110 @@
-"""What staged corrections do to the monthly rates, worked out from the corrected plates alone."""
+"""What staged corrections do to the monthly rates, worked out without rewriting the feed."""
 
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labqc.operators.joins import join_null_safe, keep_matching, pin_for_join
-from labqc.plans.corrections.merge import apply_corrections, merged_order
-from labqc.plans.corrections.staging import latest_wells, valid_wells
+from labqc.functions.dates import month_start
+from labqc.functions.rates import well_failed
+from labqc.operators.joins import join_null_safe, keep_matching
+from labqc.operators.ordering import first_per_key
+from labqc.plans.corrections.staging import latest_wells, load_order, valid_wells
 from labqc.plans.reports.plate_rates import (
     RATE_KEYS,
     RATED_COLUMNS,
-    PlateTallies,
+    tally_change,
     tally_plates,
     with_plate,
 )
 from labqc.plans.reports.stored_rates import StoredRates
-from labqc.schemas import ROW_ORDER, WELL_COLUMNS
+from labqc.schemas import ROW_ORDER, WELL_COLUMNS, ddl
 from labqc.sources.stored import BatchLog
 from labqc.sources.tables import Tables
-from labqc.sources.tasks import concurrently
 from labqc.sources.workspace import pin, work_folder
 
-_WELL_VALUES = ("test_record_id", *RATED_COLUMNS)
-_CORRECTIONS_SCHEMA = ", ".join(
-    [
-        "stage_id bigint, loaded_at timestamp_ntz, plate string",
-        *(f"{name} {WELL_COLUMNS[name]}" for name in _WELL_VALUES),
-    ]
+_WELL_VALUES = {name: WELL_COLUMNS[name] for name in ("test_record_id", *RATED_COLUMNS)}
+_VERSIONS_SCHEMA = (
+    f"src_row bigint, stage_id bigint, loaded_at timestamp_ntz, plate string, {ddl(_WELL_VALUES)}"
 )
 _MEASURES = ("plates_affected", "plates", "percentage")
 
 
+def merged_order() -> Column:
+    """The order of a corrected feed: its own rows, then the added wells as they were received."""
+    return F.struct(F.col(ROW_ORDER).isNull(), F.coalesce(ROW_ORDER, "stage_id"))
+
+
+def deciding_wells(wells: DataFrame) -> DataFrame:
+    """The few rows of a feed that give the same rates as all of it, under any corrections.
+
+    Those are each plate's first row, and one row for each way in which a record id failed. The
+    correction of any other row may pass for an added well, since its plate has an earlier row.
+    """
+    dated = with_plate(wells.select(ROW_ORDER, "test_record_id", "test_date"))
+    failures = (
+        wells.where(well_failed())
+        .withColumns({"test_date": month_start(), "error_count": F.lit(1).cast("bigint")})
+        .groupBy(*_WELL_VALUES)
+        .agg(F.min(ROW_ORDER).alias(ROW_ORDER))
+    )
+    first_rows = first_per_key(dated, ["plate"])
+    return with_plate(failures).unionByName(first_rows, allowMissingColumns=True)
+
+
+def deciding_corrections(staged: DataFrame) -> DataFrame:
+    """The latest valid version of each staged well, with the columns that the rates need."""
+    versions = valid_wells(staged).select("stage_id", "loaded_at", *_WELL_VALUES)
+    return with_plate(latest_wells(versions))
+
+
+def before_and_after(known: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wells that stand among the ``known`` versions, and those that do once ``load`` is in.
+
+    An id's feed rows all stand until it has a correction, and from then on only its latest
+    correction does, in the place of the first. Both inputs are free of copies, so a window holds
+    one row per load and kind of failure, however often the id was sent.
+    """
+    well, is_known = Window.partitionBy("test_record_id"), F.col("is_known")
+    versions = known.withColumn("is_known", F.lit(True)).unionByName(load, allowMissingColumns=True)
+    latest_known = F.max(F.when(is_known, load_order())).over(well)
+    marks = {
+        "stood": is_known & (load_order() == latest_known),
+        "stands": load_order() == F.max(load_order()).over(well),
+        ROW_ORDER: F.coalesce(ROW_ORDER, F.min(ROW_ORDER).over(well)),
+    }
+    marked = pin(versions.withColumns(marks))
+    return marked.where("stood"), marked.where("stands")
+
+
 class RefreshedRates:
     """The stored rates of a feed, kept up to date with loads of corrections.
 
-    The feed itself is never rewritten. The corrections are logged beside the report, and each load
-    tallies its own plates twice: with the earlier corrections, and with all of them.
+    The feed is read only at the start. Its deciding wells and all corrections are logged beside
+    the report, and each load tallies just its own plates from that log, before and after.
     """
 
     def __init__(self, folder: str, wells: DataFrame, instruments: DataFrame, sites: DataFrame):
         self.rates = StoredRates(wells.sparkSession, folder)
-        self._log = BatchLog(wells.sparkSession, f"{folder}/corrections", _CORRECTIONS_SCHEMA)
-        self._wells = _rated_wells(wells)
+        self._versions = BatchLog(wells.sparkSession, f"{folder}/well_versions", _VERSIONS_SCHEMA)
+        self._wells = wells
         self._lookups = (instruments, sites)
 
     def initialise(self) -> None:
         """Store the report of the uncorrected feed, unless an earlier run has done so."""
-        self.rates.add(0, tally_plates(self._wells, *self._lookups))
+        if self.rates.table.version() < 0:
+            wells = self._versions.write(0, deciding_wells(self._wells))
+            self.rates.add(0, tally_plates(wells, *self._lookups))
 
     def apply(self, staged: DataFrame) -> None:
         """Apply one load. A load that has been applied before changes no count and no month."""
         self.initialise()
         load_no = self.rates.table.version() + 1
-        load = pin(_rated_corrections(staged))
-        plates = pin_for_join(load.select("plate").distinct())
-        wells = pin(self._wells.join(plates, "plate", "semi"))
-        earlier = self._log.read(before=load_no).join(plates, "plate", "semi")
-        self._log.write(load_no, load)
-        change = self._tally(wells, earlier.unionByName(load)) - self._tally(wells, earlier)
-        self.rates.add(load_no, change)
-
-    def _tally(self, wells: DataFrame, corrections: DataFrame) -> PlateTallies:
-        return tally_plates(apply_corrections(wells, corrections), *self._lookups, merged_order())
+        load = self._versions.write(load_no, deciding_corrections(staged))
+        known = keep_matching(self._versions.read(before=load_no), load.select("plate"))
+        before, after = before_and_after(known, load)
+        self.rates.add(load_no, tally_change(before, after, *self._lookups, merged_order()))
 
 
 def successive_loads(staged: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -76,7 +117,7 @@ def successive_loads(staged: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that were ``added``, ``removed`` or ``changed`` between two editions of the rates."""
+    """The rows ``added``, ``removed`` or ``changed`` between two editions of the rates."""
     old = old.withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
     new = new.withColumnsRenamed({name: f"new_{name}" for name in _MEASURES})
     revision = (
@@ -94,25 +135,12 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
 def rate_revisions(
     wells: DataFrame, staged: DataFrame, instruments: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    """Compare the rates before and after the corrections. The whole feed is tallied only once."""
-    wells, corrections = _rated_wells(wells), pin(_rated_corrections(staged))
-    whole = tally_plates(wells, instruments, sites)
-    touched = keep_matching(wells, corrections.select("plate"))
-    affected, monthly, touched = concurrently(
-        wells.sparkSession, pin, [whole.affected, whole.monthly, touched]
+    """Compare the rates of a feed with those that it will have once it is corrected."""
+    before, after = before_and_after(deciding_wells(wells), deciding_corrections(staged))
+    return compare_editions(
+        tally_plates(before, instruments, sites).rates(),
+        tally_plates(after, instruments, sites, merged_order()).rates(),
     )
-    old = PlateTallies(affected, monthly)
-    before = tally_plates(touched, instruments, sites)
-    after = tally_plates(apply_corrections(touched, corrections), instruments, sites, merged_order())
-    return compare_editions(old.rates(), (old + (after - before)).rates())
-
-
-def _rated_wells(wells: DataFrame) -> DataFrame:
-    return with_plate(wells.select(ROW_ORDER, *_WELL_VALUES))
-
-
-def _rated_corrections(staged: DataFrame) -> DataFrame:
-    return with_plate(latest_wells(valid_wells(staged).select("stage_id", "loaded_at", *_WELL_VALUES)))
 
 
 def refresh_plate_error_rates(

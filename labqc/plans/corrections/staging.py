@@ -30,7 +30,7 @@ def staged_status() -> Column:
 
 
 def load_order() -> Column:
-    """Later loads win, and later receipts within a load. A row that was never staged is earliest."""
+    """Later loads win, then later receipts. A row that was never staged is the earliest."""
     return F.struct("loaded_at", "stage_id")
 
 
@@ -41,8 +41,7 @@ def valid_wells(staged: DataFrame) -> DataFrame:
 
 def invalid_wells(staged: DataFrame) -> DataFrame:
     """The other staged rows, once each, with their raw values and ``status``."""
-    invalid = staged.select("*", staged_status()).where(F.col("status") != VALID)
-    return invalid.dropDuplicates(["stage_id"])
+    return staged.select("*", staged_status()).where(F.col("status") != VALID).distinct()
 
 
 def latest_wells(versions: DataFrame) -> DataFrame:

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labqc.functions.cells import (
-    DECIMAL,
-    FALSE_WORDS,
-    TRUE_WORDS,
-    cell_text,
-    parse_separated_date,
-)
+from labqc.functions.cells import DECIMAL, FLAG_WORDS, cell_text, parse_separated_date
+from labqc.functions.csv_text import csv_cells, csv_records
 from labqc.operators.joins import pin_for_join
 from labqc.operators.totals import counts, sums, union_all
 from labqc.schemas import FEED_COLUMNS
@@ -22,40 +17,40 @@ from labqc.sources.deliveries import (
     typed_cell,
 )
 from labqc.sources.tables import Tables
+from labqc.sources.workspace import pin
 
 # What a cell of each declared type is expected to hold, in the words of the problem list.
 EXPECTED = {"bigint": "integer", "double": "number", "date": "date", "boolean": "flag"}
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """One row per file: its status, record counts, and the first file with the same content."""
-    inspected = inspect_headers(files)
-    is_ragged = F.array_size("cells") != F.array_size("header")
-    sizes = (
-        split_records(inspected)
-        .groupBy("file_id")
-        .agg(F.count("*").alias("records"), *counts(ragged_records=is_ragged))
-    )
-    repeated = (
-        files.groupBy("table_name", content_digest())
-        .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    return (
-        inspected.select("*", content_digest())
-        .join(pin_for_join(repeated), ["table_name", "digest"], "left")
-        .join(sizes, "file_id", "left")
+    """One row per file: its status, record counts, and the first file with the same content.
+
+    Each file is read once, and only its digest is shuffled.
+    """
+    records = F.greatest(F.array_size("lines") - 1, F.lit(0))
+    ragged = F.filter("lines", lambda line: F.array_size(csv_cells(line)) != F.array_size("header"))
+    checked = pin(
+        inspect_headers(files)
+        .withColumn("lines", F.coalesce(csv_records("content"), F.array()))
         .select(
             "file_id",
             "table_name",
             "status",
             "missing_columns",
             "extra_columns",
-            "records",
-            "ragged_records",
-            F.nullif("original", "file_id").alias("duplicate_of"),
+            records.cast("bigint").alias("records"),
+            F.array_size(ragged).cast("bigint").alias("ragged_records"),
+            content_digest(),
         )
-        .fillna(0, ["records", "ragged_records"])
+    )
+    repeated = (
+        checked.groupBy("table_name", "digest")
+        .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return checked.join(pin_for_join(repeated), ["table_name", "digest"], "left").select(
+        *checked.drop("digest").columns, F.nullif("original", "file_id").alias("duplicate_of")
     )
 
 
@@ -77,29 +72,25 @@ def unreadable_cells(files: DataFrame, table: str) -> DataFrame:
 
 def guess_column_types(files: DataFrame) -> DataFrame:
     """The type that a reader would guess for each column of each file, from its filled cells."""
-    inspected = inspect_headers(files)
-    per_file = ["file_id", "table_name"]
-    cells = (
-        split_records(inspected)
-        .select(*per_file, "cells", F.posexplode("header").alias("index", "column_name"))
-        .select(*per_file, "column_name", cell_text(F.get("cells", "index")).alias("text"))
-    )
-    # Files without records have columns too.
-    columns = inspected.select(*per_file, F.explode("header").alias("column_name"))
+    column = ["file_id", "table_name", "column_name"]
     text = F.col("text")
-    fits = {
-        "flag": F.lower(text).isin(*TRUE_WORDS, *FALSE_WORDS),
-        "number": text.rlike(DECIMAL),
-        "date": parse_separated_date(text).isNotNull(),
-    }
+    looks_like = (
+        F.when(F.lower(text).isin(*FLAG_WORDS), "flag")
+        .when(text.rlike(DECIMAL), "number")
+        .when(parse_separated_date(text).isNotNull(), "date")
+    )
+    fitting = {kind: F.col("looks_like") == kind for kind in ("flag", "number", "date")}
     guess = F.when(F.col("cells") == 0, "none")
-    for kind in fits:
+    for kind in fitting:
         guess = guess.when(F.col(kind) == F.col("cells"), kind)
     return (
-        cells.unionByName(columns, allowMissingColumns=True)
-        .groupBy(*per_file, "column_name")
-        .agg(F.count(text).alias("cells"), *counts(**fits))
-        .select(*per_file, "column_name", guess.otherwise("text").alias("guessed_type"), "cells")
+        split_records(inspect_headers(files), "table_name", "header")
+        .select("*", F.posexplode("header").alias("index", "column_name"))
+        .select(*column, cell_text(F.get("cells", "index")).alias("text"))
+        .withColumn("looks_like", looks_like)
+        .groupBy(*column)
+        .agg(F.count(text).alias("cells"), *counts(**fitting))
+        .select(*column, guess.otherwise("text").alias("guessed_type"), "cells")
     )
 
 

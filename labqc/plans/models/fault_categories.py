@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.rates import ratio, well_failed
 from labqc.operators.joins import pin_for_join
-from labqc.operators.lookups import SAMPLE_SUPPLIER_ID
+from labqc.operators.lookups import PLATE_SUPPLIER_ID, SAMPLE_SUPPLIER_ID, supplier_codes
 from labqc.operators.ordering import first_per_key, top_per_key
 from labqc.operators.totals import code_set_totals, counts, sums, union_labelled
 from labqc.operators.vectors import (
@@ -26,8 +26,6 @@ from labqc.schemas import ROW_ORDER
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin
 
-PLATE_SUPPLIER_ID = 2000
-FEED_SUPPLIERS = {"plate": PLATE_SUPPLIER_ID, "sample": SAMPLE_SUPPLIER_ID}
 # Failures without a code, or with one that the catalogue does not describe.
 UNCATEGORISED = 0
 # A word of a code's name counts this many times a word of its description.
@@ -43,7 +41,8 @@ def feed_catalogue(error_types: DataFrame) -> DataFrame:
     """The first entry for each code of the two feeds' suppliers, identified as ``item``."""
     entries = union_labelled(
         "feed",
-        **{feed: error_types.where(F.col("supplier_id") == n) for feed, n in FEED_SUPPLIERS.items()},
+        plate=supplier_codes(error_types, PLATE_SUPPLIER_ID),
+        sample=supplier_codes(error_types, SAMPLE_SUPPLIER_ID),
     )
     first = first_per_key(entries.dropna(subset="error_type_id"), ["feed", "error_type_id"])
     return first.withColumnsRenamed({ROW_ORDER: "item", "error_type_id": "error_code"})
@@ -56,7 +55,8 @@ def word_vectors(catalogue: DataFrame) -> DataFrame:
         return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0))
 
     def weighted(text: str, weight: Column) -> DataFrame:
-        return catalogue.select("item", F.explode(words(text)).alias("feature"), weight.alias("weight"))
+        word = F.explode(words(text)).alias("feature")
+        return catalogue.select("item", word, weight.alias("weight"))
 
     length = F.greatest(F.array_size(words("error_type_description")), F.lit(DESCRIPTION_WORDS))
     used = (
@@ -125,9 +125,13 @@ def compare_categories(wells: DataFrame, samples: DataFrame, error_types: DataFr
     """
     code_sets = pin(code_set_totals(samples))
     categories = pin_for_join(categorise_codes(error_types, code_sets))
-    failed_wells = wells.where(well_failed()).groupBy(F.array("error_type_id").alias("codes"))
+    failed_wells = (
+        wells.where(well_failed())
+        .groupBy(F.array("error_type_id").alias("codes"))
+        .agg(F.count("*").alias("tests"))
+    )
     hits = (
-        union_labelled("feed", plate=failed_wells.agg(F.count("*").alias("tests")), sample=code_sets)
+        union_labelled("feed", plate=failed_wells, sample=code_sets)
         .withColumn("error_code", F.explode("codes"))
         .join(categories, ["feed", "error_code"], "left")
         .fillna(UNCATEGORISED, ["category_no"])

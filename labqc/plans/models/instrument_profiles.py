@@ -8,11 +8,11 @@ from labqc.operators.lookups import attach_placement
 from labqc.operators.ordering import first_per_key
 from labqc.operators.slots import explode_first_slots
 from labqc.operators.totals import counts
-from labqc.operators.vectors import assign_clusters, scaled_to_sum
+from labqc.operators.vectors import assign_clusters, centre_distances, scaled_to_sum
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin
 
-# Each model's code mix is topped up with this much of the fleet's, so a rare model is not overrated.
+# Each model's code mix is topped up with this much of the fleet's, lest a rare one be overrated.
 SMOOTHING_WEIGHT = 300
 
 
@@ -31,36 +31,14 @@ def code_mixes(samples: DataFrame, min_failed_tests: int = 10) -> DataFrame:
 
 
 def cluster_by_code_mix(mixes: DataFrame, count: int = 6) -> DataFrame:
-    """Cluster the instruments by their codes' shares, with each one's distance from its centre.
-
-    The distances are exact. A centre's codes that an instrument never raised are accounted for
-    through the centre's squared length, so the sparse profiles need no filling in.
-    """
+    """Cluster the instruments by their codes' shares, with each one's distance from its centre."""
     vectors = mixes.select("instrument_id", "error_code", "tests").toDF("item", "feature", "weight")
     profiles = pin(scaled_to_sum(vectors))
-    clusters = pin(assign_clusters(profiles, count))
-    members = profiles.join(clusters, "item")
-    centres = (
-        members.join(clusters.groupBy("cluster_no").count(), "cluster_no")
-        .groupBy("cluster_no", "feature")
-        .agg((F.sum("weight") / F.max("count")).alias("centre"))
-    )
-    # Squares are summed in decimals, so that what cancels leaves no floating-point residue.
-    centre_square = F.sum((F.col("centre") ** 2).cast("decimal(27,26)"))
-    shared = (
-        members.join(centres := pin(centres), ["cluster_no", "feature"])
-        .groupBy(F.col("item").alias("instrument_id"), "cluster_no")
-        .agg(
-            F.sum((F.col("weight") - F.col("centre")) ** 2).alias("on_own_codes"),
-            centre_square.alias("centre_on_own_codes"),
-        )
-    )
-    on_other_codes = (F.col("whole_centre") - F.col("centre_on_own_codes")).cast("double")
-    distance = F.sqrt(F.col("on_own_codes") + on_other_codes).alias("centre_distance")
+    measured = centre_distances(profiles, pin(assign_clusters(profiles, count)))
     return (
-        shared.join(centres.groupBy("cluster_no").agg(centre_square.alias("whole_centre")), "cluster_no")
-        .join(_instruments(mixes), "instrument_id")
-        .select("instrument_id", "failed_tests", "cluster_no", distance)
+        mixes.select("instrument_id", "failed_tests")
+        .distinct()
+        .join(measured.withColumnRenamed("item", "instrument_id"), "instrument_id")
     )
 
 
@@ -89,9 +67,9 @@ def infer_models(mixes: DataFrame, instruments: DataFrame) -> DataFrame:
         .groupBy(F.col("registered_model").alias("model"))
         .agg(F.count("*").alias("members"), F.sum("own_weight").alias("model_weight"))
     )
-    best = _likeliest_models(_code_scores(evidence).join(fleet, "instrument_id").join(models, "model"))
+    candidates = _code_scores(evidence).join(fleet, "instrument_id").join(models, "model")
     predicted = F.coalesce("model", _commonest_other(models))
-    return fleet.join(best, "instrument_id", "left").select(
+    return fleet.join(_likeliest_models(candidates), "instrument_id", "left").select(
         "instrument_id",
         "failed_tests",
         "registered_model",
@@ -100,16 +78,12 @@ def infer_models(mixes: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def _instruments(mixes: DataFrame) -> DataFrame:
-    return mixes.select("instrument_id", "failed_tests").distinct()
-
-
 def _without_own(total: Column, own: Column, model: Column) -> Column:
     return total - F.when(model == F.col("registered_model"), own).otherwise(0)
 
 
 def _code_scores(evidence: DataFrame) -> DataFrame:
-    """Per instrument and model, the ``code_score`` of the codes that its other members raised too."""
+    """Per instrument and model, the ``code_score`` of codes that other members raised too."""
     fleet_weight = evidence.agg(F.sum("weight")).scalar()
     fleet_mix = evidence.groupBy("error_code").agg(F.sum("weight").alias("fleet_weight"))
     model_mixes = (
@@ -132,14 +106,15 @@ def _likeliest_models(candidates: DataFrame) -> DataFrame:
     """Each instrument's best ``model``, with its posterior probability as ``confidence``."""
     members = _without_own(F.col("members"), F.lit(1), F.col("model"))
     weight = _without_own(F.col("model_weight"), F.col("own_weight"), F.col("model"))
-    score = F.log(members) + F.col("code_score") - F.col("own_weight") * F.log(weight + SMOOTHING_WEIGHT)
+    likelihood = F.col("code_score") - F.col("own_weight") * F.log(weight + SMOOTHING_WEIGHT)
+    score = F.log(members) + likelihood
     instrument = Window.partitionBy("instrument_id")
     weighed = (
         # Cut to six decimals, so that the order of a sum cannot decide between two equal scores.
         candidates.withColumn("score", score.cast("decimal(24,6)"))
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(instrument)))
-        .select("instrument_id", "model", (F.col("odds") / F.sum("odds").over(instrument)))
-        .toDF("instrument_id", "model", "confidence")
+        .withColumn("confidence", F.col("odds") / F.sum("odds").over(instrument))
+        .select("instrument_id", "model", "confidence")
     )
     return first_per_key(weighed, ["instrument_id"], F.struct(-F.col("confidence"), "model"))
 

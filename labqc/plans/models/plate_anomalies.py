@@ -42,7 +42,8 @@ def score_anomalies(wells: DataFrame, instruments: DataFrame) -> DataFrame:
         ratio(F.sum("failed_controls"), F.sum("controls")).alias("control_rate"),
     )
     hit = F.array_size("positions")
-    neighbours = F.array_size(F.array_intersect("positions", F.transform("positions", lambda p: p + 1)))
+    next_positions = F.transform("positions", lambda position: position + 1)
+    neighbours = F.array_size(F.array_intersect("positions", next_positions))
     signals = {
         "failures_score": excess_evidence(failed_others, others * F.col("other_rate")),
         "controls_score": excess_evidence(

@@ -68,7 +68,8 @@ def _own_history(plates: DataFrame, parts: DataFrame) -> DataFrame:
         F.sum(F.when(age <= days, F.col(count))).alias(f"own_{count}_{days}d")
         for count, days in _COUNTS
     ]
-    return parts.join(dates, ["plate", "instrument_id"]).where(age > 0).groupBy("plate").agg(*totals)
+    earlier_parts = parts.join(dates, ["plate", "instrument_id"]).where(age > 0)
+    return earlier_parts.groupBy("plate").agg(*totals)
 
 
 def _relative_rate(days: int, name: str) -> Column:
@@ -105,7 +106,7 @@ def score_plates(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def predict_from(wells: DataFrame, first_day: date, model_dir: str) -> DataFrame:
-    """Train on the wells before ``first_day``, save the model, and score the later plates with it."""
+    """Train on the wells before ``first_day``, save the model, and score later plates with it."""
     parts = pin(plate_parts(wells, PLATE_VALUES))
     past = plate_features(parts.where(F.col("test_date") < first_day))
     train_risk_model(past).write().overwrite().save(model_dir)

@@ -62,7 +62,7 @@ def _fitted() -> Column:
 
 
 def _sweep(fit: DataFrame) -> DataFrame:
-    """Match the site totals, then the assay totals. A window holds one row per site or per assay."""
+    """Match the site totals, then the assay totals. A window holds one row per site or assay."""
 
     def matching(key: str, other_effect: str) -> Column:
         group = Window.partitionBy(key)

@@ -70,4 +70,5 @@ def forecast_site_volume(
 ) -> DataFrame:
     """Forecast each site's tests for a quarter, for reagent planning, beside what happened."""
     tables = Tables(spark, data_dir)
-    return forecast_volumes(site_months(tables.wells, tables.samples, tables.instruments), first_month)
+    months = site_months(tables.wells, tables.samples, tables.instruments)
+    return forecast_volumes(months, first_month)

@@ -19,7 +19,7 @@ def entries_in_use(lookup: DataFrame, key: str, referring: DataFrame, column: st
 
 
 def missing_keys(referring: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` that the lookup lacks, with their row counts and first rows."""
+    """The non-null values of ``key`` that the lookup lacks, with row counts and first rows."""
     used = (
         referring.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -75,7 +75,7 @@ def observed_error_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the instruments, assays, codes and sites that are used but missing from their lookups."""
+    """Find the instruments, assays, codes and sites that are used but not listed."""
     tables = Tables(spark, data_dir)
     wells, samples, instruments = tables.wells, tables.samples, tables.instruments
     sample_codes = explode_codes(samples).withColumnRenamed("error_code", "error_type_id")

@@ -40,7 +40,10 @@ def measure_code_losses(samples: DataFrame) -> DataFrame:
 def audit_model_filter(samples: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per instrument in the feed, count its register entries and those in the reported family."""
     rows = sample_totals(samples, "instrument_id").withColumnRenamed("failed", "failed_tests")
-    entries = {"master_rows": with_numeric_ids(instruments), "family_rows": model_family(instruments)}
+    entries = {
+        "master_rows": with_numeric_ids(instruments),
+        "family_rows": model_family(instruments),
+    }
     for name, register in entries.items():
         listed = register.groupBy("instrument_id").agg(F.count("*").alias(name))
         rows = join_null_safe(rows, listed, ["instrument_id"]).fillna(0, [name])
@@ -60,6 +63,6 @@ def code_list_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the sample report keeps, drops or multiplies each instrument's tests, and why."""
+    """Show whether the sample report keeps, drops or multiplies each instrument's tests."""
     tables = Tables(spark, data_dir)
     return audit_model_filter(tables.samples, tables.instruments)

@@ -1,6 +1,7 @@
 """One table of error events from both feeds, for questions that cut across suppliers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_start
 from labqc.functions.rates import well_has_code
@@ -13,6 +14,8 @@ from labqc.sources.tables import Tables, store_table
 from labqc.sources.workspace import work_folder
 
 EVENT_PARTITIONS = ("feed", "month_start")
+# A month's events are written in pieces that each span at most 2^24 positions of the feed.
+_PIECE_BITS = 24
 
 
 def error_events(
@@ -62,6 +65,7 @@ def unified_error_events(
     events = error_events(
         tables.wells, tables.samples, tables.instruments, tables.sites, tables.error_types
     )
-    # Rebalancing avoids a small file per task and month, and still splits a large month.
-    events = events.hint("rebalance", *EVENT_PARTITIONS)
+    # Regrouping avoids a small file per task and month, and the pieces spread a crowded month.
+    pieces = events.withColumn("piece", F.shiftright(ROW_ORDER, _PIECE_BITS))
+    events = pieces.hint("rebalance", *EVENT_PARTITIONS, "piece").drop("piece")
     return store_table(events, f"{work_folder(spark, output_dir)}/error_events", EVENT_PARTITIONS)

@@ -7,7 +7,7 @@ month that it spans. A percentage may therefore exceed 100 or be missing.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc import schemas
@@ -37,36 +37,25 @@ RATED_COLUMNS = ("instrument_id", "country_code", "error_type_id", "error_count"
 
 @dataclass(frozen=True)
 class PlateTallies:
-    """The two plate counts behind the rates.
-
-    Each plate adds to them on its own account. So the tallies of a changed feed are the old ones,
-    less those of the changed plates as they were, plus those of the same plates as they are.
-    """
+    """The two plate counts behind the rates, or a change in them."""
 
     affected: DataFrame
     monthly: DataFrame
 
-    def __add__(self, other: "PlateTallies") -> "PlateTallies":
-        return self._combined(other, 1)
-
-    def __sub__(self, other: "PlateTallies") -> "PlateTallies":
-        return self._combined(other, -1)
+    def plus(self, change: "PlateTallies") -> "PlateTallies":
+        """The counts after ``change``. Groups that are left without plates disappear."""
+        affected = self.affected.unionByName(change.affected).groupBy(*RATE_KEYS)
+        monthly = self.monthly.unionByName(change.monthly).groupBy("test_month_year")
+        return _nonzero(affected.agg(*sums("plates_affected")), monthly.agg(*sums("plates")))
 
     def rates(self) -> DataFrame:
         """The report's rows. ``monthly`` is broadcast: it has one row per calendar month."""
         paired = join_natural(self.affected, F.broadcast(self.monthly))
         return paired.select("*", percent("plates_affected", "plates"))
 
-    def _combined(self, other: "PlateTallies", sign: int) -> "PlateTallies":
-        return PlateTallies(
-            _net(self.affected, other.affected, "plates_affected", sign),
-            _net(self.monthly, other.monthly, "plates", sign),
-        )
 
-
-def _net(left: DataFrame, right: DataFrame, count: str, sign: int) -> DataFrame:
-    both = left.unionByName(right.withColumn(count, F.col(count) * sign))
-    return both.groupBy(*both.drop(count).columns).agg(*sums(count)).where(F.col(count) != 0)
+def _nonzero(affected: DataFrame, monthly: DataFrame) -> PlateTallies:
+    return PlateTallies(affected.where("plates_affected <> 0"), monthly.where("plates <> 0"))
 
 
 def with_plate(wells: DataFrame) -> DataFrame:
@@ -83,17 +72,22 @@ def with_model_and_site(wells: DataFrame, instruments: DataFrame, sites: DataFra
     return attach_all(wells, sites, "supplier_site_id", ["supplier_site_name"])
 
 
-def count_affected(plated: DataFrame, instruments: DataFrame, sites: DataFrame) -> DataFrame:
+def count_affected(
+    plated: DataFrame, instruments: DataFrame, sites: DataFrame, weight: Column | int = 1
+) -> DataFrame:
     """Count the distinct plates with a failed well per month, code, model, site and country."""
-    failures = plated.where(well_failed()).select("*", month_label())
-    hits = with_model_and_site(failures, instruments, sites).select("plate", *RATE_KEYS).distinct()
-    return hits.groupBy(*RATE_KEYS).agg(F.count("*").alias("plates_affected"))
+    failures = plated.where(well_failed()).select("*", month_label(), F.lit(weight).alias("weight"))
+    hits = with_model_and_site(failures, instruments, sites).select("plate", "weight", *RATE_KEYS)
+    return hits.distinct().groupBy(*RATE_KEYS).agg(F.sum("weight").alias("plates_affected"))
 
 
-def count_monthly(plated: DataFrame, order: ColumnOrName = ROW_ORDER) -> DataFrame:
+def count_monthly(
+    plated: DataFrame, order: ColumnOrName = ROW_ORDER, weight: Column | int = 1
+) -> DataFrame:
     """Count each plate in the month of its first row, which need not have its earliest date."""
-    first_dates = plated.groupBy("plate").agg(F.min_by("test_date", order).alias("test_date"))
-    return first_dates.groupBy(month_label()).agg(F.count("*").alias("plates"))
+    plates = plated.withColumn("weight", F.lit(weight)).groupBy("plate", "weight")
+    first_dates = plates.agg(F.min_by("test_date", order).alias("test_date"))
+    return first_dates.groupBy(month_label()).agg(F.sum("weight").alias("plates"))
 
 
 def tally_plates(
@@ -103,6 +97,25 @@ def tally_plates(
     return PlateTallies(count_affected(plated, instruments, sites), count_monthly(plated, order))
 
 
+def tally_change(
+    before: DataFrame,
+    after: DataFrame,
+    instruments: DataFrame,
+    sites: DataFrame,
+    order: ColumnOrName = ROW_ORDER,
+) -> PlateTallies:
+    """How the tallies change when the wells of some whole plates go from ``before`` to ``after``.
+
+    Each plate adds to the tallies on its own account, so no other plate needs looking at: the
+    changed ones count as minus one as they were, and as plus one as they are.
+    """
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    return _nonzero(
+        count_affected(signed, instruments, sites, F.col("sign")),
+        count_monthly(signed, order, F.col("sign")),
+    )
+
+
 def error_rates(
     wells: DataFrame, instruments: DataFrame, sites: DataFrame, ordered: bool = False
 ) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from labqc.functions.dates import UNDATED
 from labqc.plans.reports.plate_rates import RATE_KEYS, PlateTallies
+from labqc.schemas import ddl
 from labqc.sources.stored import BatchLog, VersionedTable
 from labqc.sources.tasks import concurrently
 from labqc.sources.workspace import pin
 
 _MONTHLY_SCHEMA = "test_month_year string, plates bigint"
-_REPORT_SCHEMA = ", ".join(
-    [*(f"{key} string" for key in RATE_KEYS), "plates_affected bigint, plates bigint, percentage double"]
-)
+_MEASURES = {"plates_affected": "bigint", "plates": "bigint", "percentage": "double"}
+_REPORT_SCHEMA = ddl({**dict.fromkeys(RATE_KEYS, "string"), **_MEASURES})
 
 
 class StoredRates:
@@ -37,7 +37,7 @@ class StoredRates:
             self._monthly_changes.read(before=batch_id),
         )
         self._monthly_changes.write(batch_id, monthly)
-        self.table.replace(batch_id, months, (stored + PlateTallies(affected, monthly)).rates())
+        self.table.replace(batch_id, months, stored.plus(PlateTallies(affected, monthly)).rates())
 
     def read(self) -> DataFrame:
         """The current report."""

@@ -20,20 +20,21 @@ def conversion_table(rows: DataFrame, column: str, converted: Column) -> DataFra
     return counted.select(column, converted, "row_count")
 
 
-def _models_of_wells(tables: Tables) -> DataFrame:
-    return attach_all(tables.wells, tables.instruments, "instrument_id", ["instrument_model"])
+def _model_conversions(tables: Tables, converted: Column) -> DataFrame:
+    wells = attach_all(tables.wells, tables.instruments, "instrument_id", ["instrument_model"])
+    return conversion_table(wells, "instrument_model", converted)
 
 
 def upper_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored models of the plate feed fall together once they are upper-cased."""
     converted = F.upper("instrument_model").alias("upper_cased")
-    return conversion_table(_models_of_wells(Tables(spark, data_dir)), "instrument_model", converted)
+    return _model_conversions(Tables(spark, data_dir), converted)
 
 
 def strip_trademark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored models of the plate feed fall together once ``®`` is removed."""
     converted = without_trademark("instrument_model").alias("without_trademark")
-    return conversion_table(_models_of_wells(Tables(spark, data_dir)), "instrument_model", converted)
+    return _model_conversions(Tables(spark, data_dir), converted)
 
 
 def extract_well(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def id_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     register = with_numeric_ids(tables.instruments, "instrument_number")
     used = tables.samples.groupBy(F.col("instrument_id").alias("instrument_number"))
     matched = join_null_safe(register, used.agg(F.count("*").alias("tests")), ["instrument_number"])
-    return matched.select(ROW_ORDER, "instrument_id", "instrument_number", "tests").fillna(0, "tests")
+    tests = F.zeroifnull("tests").alias("tests")
+    return matched.select(ROW_ORDER, "instrument_id", "instrument_number", tests)
 
 
 def code_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

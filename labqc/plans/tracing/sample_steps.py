@@ -79,7 +79,8 @@ def filter_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     raised = explode_codes(tables.samples).groupBy(F.col("error_code").alias("error_type_id"))
     entries = supplier_codes(tables.error_types)
     counted = entries.join(raised.agg(F.count("*").alias("tests")), "error_type_id", "left")
-    return counted.select(ROW_ORDER, "error_type_id", "error_type_name", "tests").fillna(0, ["tests"])
+    tests = F.zeroifnull("tests").alias("tests")
+    return counted.select(ROW_ORDER, "error_type_id", "error_type_name", tests)
 
 
 def attach_code_description(spark: SparkSession, data_dir: str) -> DataFrame:

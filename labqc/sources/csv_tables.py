@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labqc.functions.cells import MISSING_TEXT, cell_text, parse_as
 from labqc.operators.joins import pin_for_join
 from labqc.schemas import ROW_ORDER
+from labqc.session import shuffle_partitions
 from labqc.sources.workspace import pin
 
 DIALECT = {
@@ -37,7 +38,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv_in_order(rows: DataFrame, path: str, parts: int | None = None) -> None:
     """Write a table so that file names and line order carry its ``src_row``, which is left out."""
-    parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or shuffle_partitions(rows.sparkSession)
     ranges = rows.repartitionByRange(min(parts, MAX_ORDERED_PARTS), ROW_ORDER)
     write_csv(ranges.sortWithinPartitions(ROW_ORDER).drop(ROW_ORDER), path)
 
@@ -51,7 +52,7 @@ def read_csv_text(
     """
     reader = spark.read.options(**DIALECT, **options, multiLine=line_breaks, enforceSchema=False)
     rows = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return rows.toDF(*(name.lstrip("﻿").strip(" ") for name in rows.columns))
+    return rows.toDF(*(name.lstrip("\ufeff").strip(" ") for name in rows.columns))
 
 
 def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labqc.functions.cells import cell_text, parse_as
 from labqc.functions.csv_text import csv_cells, csv_header, csv_records
 from labqc.schemas import FEED_COLUMNS, TABLES_WITH_TIMED_DATES
+from labqc.session import shuffle_partitions
 
 ACCEPTED = "ok"
 RECORD_KEY = ("file_id", "record_no")
@@ -19,7 +20,7 @@ RECORDS_PER_CHUNK = 500
 def inspect_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, ``missing_columns``, ``extra_columns`` and ``status``.
 
-    The status is the first that applies of ``unknown_table``, ``empty``, ``missing_columns``, ``ok``.
+    The first status that applies counts: ``unknown_table``, ``empty``, ``missing_columns``, ``ok``.
     """
     no_names = F.array().cast("array<string>")
     expected = no_names
@@ -45,42 +46,45 @@ def content_digest() -> Column:
     return F.sha2("content", 256).alias("digest")
 
 
-def split_records(inspected: DataFrame) -> DataFrame:
-    """One row per record after the header, with its ``record_no``, ``cells`` and ``header``.
+def split_records(files: DataFrame, *per_file: str) -> DataFrame:
+    """One row per record after the header: ``file_id``, ``record_no``, ``cells`` and ``per_file``.
+
+    A file without records keeps one row, whose ``record_no`` and ``cells`` are null.
 
     Finding the record boundaries is the only step that sees a file whole. The records are then
     dealt out to all tasks in chunks, so a very large file does not hold up the rest.
     """
-    per_file = ["file_id", "table_name", "header"]
-    chunk_starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(RECORDS_PER_CHUNK))
+    kept = ["file_id", *per_file]
+    last_no = F.greatest(F.array_size("lines") - 1, F.lit(1))
+    chunk_starts = F.sequence(F.lit(1), last_no, F.lit(RECORDS_PER_CHUNK))
     chunk = F.slice("lines", F.col("first_no") + 1, RECORDS_PER_CHUNK)
-    tasks = int(inspected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    record_no = (F.col("first_no") + F.col("offset")).cast("bigint")
     return (
-        inspected.select(*per_file, csv_records("content").alias("lines"))
-        .where(F.col("header").isNotNull())
+        files.select(*kept, csv_records("content").alias("lines"))
         .withColumn("first_no", F.explode_outer(chunk_starts))
-        .select(*per_file, "first_no", chunk.alias("chunk"))
-        .repartition(tasks, "file_id", "first_no")
-        .select(*per_file, "first_no", F.posexplode_outer("chunk").alias("offset", "line"))
-        .where(F.col("line").isNotNull())
-        .select(
-            *per_file,
-            (F.col("first_no") + F.col("offset")).cast("bigint").alias("record_no"),
-            csv_cells("line").alias("cells"),
-        )
+        .select(*kept, "first_no", chunk.alias("chunk"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "first_no")
+        .select(*kept, "first_no", F.posexplode_outer("chunk").alias("offset", "line"))
+        .select(*kept, record_no.alias("record_no"), csv_cells("line").alias("cells"))
     )
 
 
 def feed_texts(files: DataFrame, table: str) -> DataFrame:
     """The records of the files accepted for ``table``, as trimmed text under the feed's columns."""
+    names = list(FEED_COLUMNS[table])
+    # Each column is looked up in the header once per file, not once per record.
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
     inspected = inspect_headers(files.where(F.col("table_name") == table))
-    records = split_records(inspected.where(F.col("status") == ACCEPTED))
-
-    def cell(name: str) -> Column:
-        return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-
-    return records.select(
-        *RECORD_KEY, *(cell_text(cell(name)).alias(name) for name in FEED_COLUMNS[table])
+    accepted = inspected.where(F.col("status") == ACCEPTED).withColumn("places", places)
+    cells = (
+        F.try_element_at("cells", F.col("places")[index]).alias(name)
+        for index, name in enumerate(names)
+    )
+    return (
+        split_records(accepted, "places")
+        .where(F.col("record_no").isNotNull())
+        .select(*RECORD_KEY, *cells)
+        .withColumns({name: cell_text(name) for name in names})
     )
 
 

@@ -9,7 +9,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labqc.operators.joins import join_null_safe, pin_for_join
 from labqc.sources.storage import Storage
@@ -28,9 +27,11 @@ class BatchLog:
     path: str
     schema: str
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of one batch."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of one batch, and return them as stored."""
+        folder = f"{self.path}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(folder)
+        return _read_folders(self.spark, self.schema, [folder])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below ``before``."""
@@ -68,7 +69,9 @@ class VersionedTable:
     def folders(self) -> dict[str, str]:
         """Each partition with its current folder, relative to the table."""
         version = self.version()
-        return json.loads(Storage(self.spark).read_text(self._index(version))) if version >= 0 else {}
+        if version < 0:
+            return {}
+        return json.loads(Storage(self.spark).read_text(self._index(version)))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
@@ -112,9 +115,10 @@ class VersionedTable:
         """
         rows = pin_for_join(rows)
         new_keys = rows.select(*keys)
-        partitions = self.partitions_of(rows)
+        concerned = rows
         if keys_move:
-            partitions |= self.partitions_of(join_null_safe(self.read(), new_keys, keys, "semi"))
+            concerned = join_null_safe(self.read(), new_keys, keys, "semi").unionByName(rows)
+        partitions = self.partitions_of(concerned)
         kept = join_null_safe(self.read(partitions), new_keys, keys, "anti")
         self.replace(batch_id, partitions, kept.unionByName(rows))
         return partitions

@@ -49,3 +49,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in jobs]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The same for a few different actions that do not depend on each other."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -20,6 +20,7 @@ from labqc.streaming.job import StreamJob
 
 REPEATED = "repeated"
 
+_VERSIONS_SCHEMA = f"stage_id bigint, loaded_at timestamp_ntz, {ddl(WELL_COLUMNS)}"
 _LATEST_SCHEMA = f"stage_id bigint, loaded_at timestamp_ntz, versions bigint, {ddl(WELL_COLUMNS)}"
 _RECEIPTS_SCHEMA = (
     "file_id bigint, table_name string, digest string, status string, missing_columns array<string>"
@@ -29,8 +30,9 @@ _RECEIPTS_SCHEMA = (
 class StagedWellStream(StreamJob):
     """Keeps the latest version of each staged well, and a quarantine of the invalid rows.
 
-    Spark's state remembers the receipts seen and each well's winner so far, so neither a repeated
-    delivery nor an older version that arrives late changes the table.
+    Every valid version is logged, and a batch works out its own wells afresh from that log. So
+    neither a repeated delivery nor an older version that arrives late changes the table. Spark's
+    streaming deduplication is not used, because it sends all copies of a row to one task.
     """
 
     source_table = schemas.STAGED_WELLS
@@ -38,31 +40,32 @@ class StagedWellStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._latest = VersionedTable(spark, f"{folder}/latest", _LATEST_SCHEMA, month_folder())
-        self._quarantine = f"{folder}/quarantine"
+        self._versions = BatchLog(spark, f"{folder}/well_versions", _VERSIONS_SCHEMA)
+        self._quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        version = F.struct(*stream.drop("test_record_id").columns)
-        latest = (
-            valid_wells(stream)
-            .dropDuplicates(["stage_id"])
-            .groupBy("test_record_id")
-            .agg(F.max_by(version, load_order()).alias("winner"), F.count("*").alias("versions"))
-            .select("test_record_id", "versions", "winner.*")
-        )
-        invalid = invalid_wells(stream).writeStream.format("parquet")
-        return {
-            "latest": latest.writeStream.outputMode("update").foreachBatch(self._store),
-            "quarantine": invalid.option("path", self._quarantine),
-        }
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
         return self._latest.read()
 
     def quarantined(self) -> DataFrame:
         """The invalid rows, once each, with their raw values and ``status``."""
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine)
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        return self._quarantine.read().distinct()
+
+    def _add_batch(self, staged: DataFrame, batch_id: int) -> None:
+        self._quarantine.write(batch_id, invalid_wells(staged))
+        arrived = self._versions.write(batch_id, valid_wells(staged).distinct())
+        logged = self._versions.read(before=batch_id)
+        version = F.struct(*arrived.drop("test_record_id").columns)
+        changed = (
+            keep_matching(logged, arrived.select("test_record_id"))
+            .unionByName(arrived)
+            .distinct()
+            .groupBy("test_record_id")
+            .agg(F.max_by(version, load_order()).alias("winner"), F.count("*").alias("versions"))
+            .select("test_record_id", "versions", "winner.*")
+        )
         self._latest.upsert(batch_id, changed, ["test_record_id"], keys_move=True)
 
 
@@ -85,8 +88,8 @@ class DeliveryStream(StreamJob):
             for table, columns in FEED_COLUMNS.items()
         }
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"deliveries": stream.writeStream.foreachBatch(self._load_batch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._load_batch)
 
     def result(self) -> DataFrame:
         """The loaded files, records and failures per feed, country and month."""

@@ -23,34 +23,29 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries over ``stream``, each under the name of its checkpoint."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's query over ``stream``, which may come from any streaming source."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
     def watch(self, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
-        """Stream the Parquet files that land in a folder, with the source table's declared schema."""
+        """Stream the Parquet files that land in a folder, with the table's declared schema."""
         reader = self.spark.readStream.schema(table_ddl(self.source_table))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` goes to :meth:`DataStreamWriter.trigger`."""
         shared_folder(self.spark)
-        queries = []
-        for name, writer in self.writers(stream).items():
-            writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
-        return queries
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""
-        queries = self.start(stream, availableNow=True)
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()

@@ -10,7 +10,7 @@ from labqc.functions.records import plate_of
 from labqc.operators.joins import keep_matching
 from labqc.operators.totals import dated_on_instrument, sums, well_totals
 from labqc.plans.reports.plate_details import error_details
-from labqc.plans.reports.plate_rates import tally_plates
+from labqc.plans.reports.plate_rates import tally_change
 from labqc.plans.reports.stored_rates import StoredRates
 from labqc.schemas import PLATE_FEED, ROW_ORDER, table_ddl
 from labqc.sources.stored import BatchLog, VersionedTable, no_rows
@@ -44,9 +44,9 @@ class DetailsStream(StreamJob):
         self._lookups = (lookups.instruments, lookups.assays, lookups.error_types, lookups.sites)
         self._path = f"{folder}/details"
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         details = error_details(stream, *self._lookups)
-        return {"details": details.writeStream.format("parquet").option("path", self._path)}
+        return details.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
         schema = error_details(no_rows(self.spark, table_ddl(PLATE_FEED)), *self._lookups).schema
@@ -69,18 +69,16 @@ class RatesStream(StreamJob):
         self._digests = BatchLog(spark, f"{folder}/digests", _DIGEST_SCHEMA)
         self._rates = StoredRates(spark, folder)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"rates": stream.writeStream.foreachBatch(self._add_batch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
         return self._rates.read()
 
     def _add_batch(self, wells: DataFrame, batch_id: int) -> None:
-        arrived = pin(digest_wells(wells))
-        self._digests.write(batch_id, arrived)
+        arrived = self._digests.write(batch_id, digest_wells(wells))
         known = pin(keep_matching(self._digests.read(before=batch_id), arrived.select("plate")))
-        after = tally_plates(known.unionByName(arrived), *self._lookups)
-        self._rates.add(batch_id, after - tally_plates(known, *self._lookups))
+        self._rates.add(batch_id, tally_change(known, known.unionByName(arrived), *self._lookups))
 
 
 def digest_wells(wells: DataFrame) -> DataFrame:
@@ -112,9 +110,8 @@ class AlertStream(StreamJob):
         self._counts = VersionedTable(spark, f"{folder}/days", _DAY_COUNTS_SCHEMA, month_folder())
         self._alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, month_folder())
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        updates = count_days(stream).writeStream.outputMode("update")
-        return {"alerts": updates.foreachBatch(self._store)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return count_days(stream).writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

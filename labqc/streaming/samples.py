@@ -36,13 +36,13 @@ class CodeCountStream(StreamJob):
         month = month_folder("week_start")
         self._counts = VersionedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, month)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         weekly = (
             explode_codes(stream)
             .groupBy(week_start(), "country_code", "error_code")
             .agg(F.count("*").alias("tests"), *counts(control_tests=F.col("is_control_test")))
         )
-        return {"counts": weekly.writeStream.outputMode("update").foreachBatch(self._store)}
+        return weekly.writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -65,9 +65,9 @@ class EpisodeStream(StreamJob):
         month = month_folder("start_date")
         self._episodes = VersionedTable(spark, f"{folder}/episodes", _EPISODES_SCHEMA, month)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         raised = explode_codes(dated_on_instrument(stream)).select(*SERIES, "test_date")
-        return {"episodes": raised.writeStream.foreachBatch(self._add_batch)}
+        return raised.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
         return self._episodes.read().drop("days")

@@ -56,12 +56,15 @@ SAMPLE_INSTRUMENTS = [101.0, 101.0, 102.0, 103.0, 104.5, 31122977.0, 12.0, 10.0,
 ITEMS = ["K1", "K1", "K2", "k1", " K1", "412", "0412", "6282.36", "", " ", "NA", "é", "😀", "￮"]
 COUNTRIES = ["XA", "XA", "XA", "XB", "xa", "", None]
 FLAGS = [True, True, False, False, False, None]
+GOOD_DATES = ["2023-01-05", "2023/1/5", "20240229"]
 ODD_DATES = ["", "NA", " NA ", "pending", "2023-02-30", "05/01/2023", "2023-1/5", "2023115", None]
+BUSY_FORTNIGHTS = [date(2022, 12, 20), date(2023, 1, 25), date(2023, 2, 8), date(2024, 1, 28)]
+NO_CONTENT = [None, "", "\ufeff", "\n\n"]
 CELLS = {
     "string": ["0412", " x ", "a,b", 'say "hi"', "two\nlines", "a\r\n\r\nb", "123,456", "\tt", "®"],
     "bigint": ["1", "+2", "-3", "007", " 4 ", "1.0", "1e2", "٣", str(2**63), str(-(2**63))],
     "double": ["101", "1.5", ".5", "5.", "-7E3", "12F", "1d", "1_0", "NaN", "Infinity", "0x10"],
-    "date": ["2023-01-05", "2023/1/5", "20240229", "20230229", "2023-1-5 10:00:00", "2023", "1/2/23"],
+    "date": [*GOOD_DATES, "20230229", "2023-1-5 10:00:00", "2023", "1/2/23"],
     "boolean": ["true", "FALSE", "T", "f", "1", "0", " True ", "yes", "2"],
 }
 
@@ -100,8 +103,7 @@ def _in_feed_order(dice: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _date(dice: random.Random) -> date:
-    start = dice.choice([date(2022, 12, 20), date(2023, 1, 25), date(2023, 2, 8), date(2024, 1, 28)])
-    return start + timedelta(dice.randrange(14))
+    return dice.choice(BUSY_FORTNIGHTS) + timedelta(dice.randrange(14))
 
 
 def _common(dice: random.Random, excluded: str) -> dict:
@@ -159,7 +161,8 @@ def _staged(dice: random.Random, wells: list[dict]) -> list[dict]:
     staged = []
     for stage_id in range(400):
         when = _date(dice) + timedelta(dice.choice([0, 0, 0, 200]))
-        spellings = [f"{when}", f" {when} ", f"{when:%Y%m%d}", f"{when.year}/{when.month}/{when.day}"]
+        unpadded = f"{when.year}/{when.month}/{when.day}"
+        spellings = [f"{when}", f" {when} ", f"{when:%Y%m%d}", unpadded]
         text = dice.choice([*spellings, f"{when} 10:00:00", dice.choice(ODD_DATES)])
         well = _well(dice, dice.choice(ids), {"error_count": 1, "error_type_id": "412"}, 0.6)
         loaded_at = datetime(2024, 3, 10, 2, 30) + timedelta(hours=dice.randrange(12))
@@ -181,7 +184,7 @@ def _csv_file(dice: random.Random, table: str, records: int) -> str:
     for _ in range(records):
         cells = [dice.choice(habit) for habit in habits]
         writer.writerow(dice.choice([cells] * 7 + [cells[:3], [*cells, "more"], [], [""], [" "]]))
-    content = dice.choice(["", "﻿"]) + text.getvalue()
+    content = dice.choice(["", "\ufeff"]) + text.getvalue()
     return dice.choice([content, content.rstrip("\r\n")])
 
 
@@ -191,10 +194,11 @@ def _deliveries(dice: random.Random) -> list[dict]:
         for table in FEED_COLUMNS
         for records in (0, 0, 1, 1, 2, 5, 5, 9, 20, 20, 40, 1200)
     ]
-    files += [(table, content) for table in FEED_COLUMNS for content in (None, "", "﻿", "\n\n")]
+    files += [(table, content) for table in FEED_COLUMNS for content in NO_CONTENT]
     files += [("stock", files[3][1]), ("stock", None), (schemas.SAMPLE_FEED, files[3][1])]
     files += dice.choices(files, k=15)
+    arrival = datetime(2024, 1, 1)
     return [
-        {"file_id": 5 * n, "table_name": table, "delivered_at": datetime(2024, 1, 1), "content": text}
+        {"file_id": 5 * n, "table_name": table, "delivered_at": arrival, "content": text}
         for n, (table, text) in enumerate(files)
     ]

@@ -17,7 +17,7 @@ FLAGS = {"true": True, "t": True, "1": True, "false": False, "f": False, "0": Fa
 
 def parse_file(content):
     """The header and the records of a delivered file, trimmed, with missing cells as None."""
-    text = io.StringIO((content or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     lines = [[cell.strip(" ") for cell in line] for line in csv.reader(text) if line]
     records = [[None if cell in ("", "NA") else cell for cell in line] for line in lines[1:]]
     return (lines[0] if lines else []), records
@@ -183,7 +183,13 @@ def code_families(samples):
         if (both := len(tests[a] & tests[b])) >= 3 and both * 10 >= len(tests[a] | tests[b])
     ]
     return [
-        (code, len(tests[code]), min(family), len(family), len(set().union(*map(tests.get, family))))
+        (
+            code,
+            len(tests[code]),
+            min(family),
+            len(family),
+            len(set().union(*map(tests.get, family))),
+        )
         for code, family in components(tests, links).items()
     ]
 
@@ -194,7 +200,8 @@ def first_entries(lookup, key):
 
 
 def site_clusters(sites, instruments, wells):
-    names = {key: s["supplier_site_name"] for key, s in first_entries(sites, "supplier_site_id").items()}
+    entries = first_entries(sites, "supplier_site_id")
+    names = {key: site["supplier_site_name"] for key, site in entries.items()}
     forms = {key: "".join(filter(str.isalnum, (name or "").lower())) for key, name in names.items()}
     links = [
         (a, b)

@@ -22,6 +22,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # Small inputs spend most of their time compiling generated code and creating files.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-Djdk.lang.Process.launchMechanism=VFORK"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -67,7 +73,8 @@ def database(spark, example_dir, tmp_path_factory):
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     java.lang.System.setProperty("derby.stream.error.file", str(log))
     for table in EXAMPLE_TABLES:
-        Tables(spark, example_dir).read(table).write.jdbc(f"{url};create=true", f"reporting.{table}")
+        rows = Tables(spark, example_dir).read(table)
+        rows.write.jdbc(f"{url};create=true", f"reporting.{table}")
     odd_table = 'staging."../a ""b""*"'
     statements = [
         "CREATE VIEW reporting.all_sites AS SELECT * FROM reporting.site",

@@ -62,7 +62,7 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def csv_records(folder: Path) -> list[dict]:
-    """The records of a folder of CSV files in name order, as a program other than Spark sees them."""
+    """The records of a folder of CSV files in name order, read without Spark."""
     records = []
     for path in sorted(folder.glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
@@ -77,7 +77,8 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often, in any order, with doubles equal to nine digits."""
-    actual = sorted(map(tuple, tuples(actual) if isinstance(actual, DataFrame) else actual), key=_key)
+    actual = tuples(actual) if isinstance(actual, DataFrame) else actual
+    actual = sorted(map(tuple, actual), key=_key)
     expected = sorted(map(tuple, expected), key=_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"
@@ -90,8 +91,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         for table in TABLE_COLUMNS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         cursor = database.execute(sql)
-        columns = [(name, SPARK_TYPES.get(str(kind), kind)) for name, kind, *_ in cursor.description]
-        assert result.dtypes == columns
+        columns = [(name, str(kind)) for name, kind, *_ in cursor.description]
+        assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in columns]
         assert_same_rows(result, cursor.fetchall())
 
 

@@ -82,7 +82,9 @@ def test_a_refresh_rewrites_only_the_months_it_changes(spark, example_dir, tmp_p
     assert report.rates.table.folders() == after
 
 
-def test_a_refresh_survives_a_stop_and_loads_out_of_order(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_survives_a_stop_and_loads_out_of_order(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     tables = Tables(spark, awkward_dir)
     report = RefreshedRates(str(tmp_path), tables.wells, tables.instruments, tables.sites)
     first, second = successive_loads(tables.staged, 2)

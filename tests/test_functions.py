@@ -56,7 +56,8 @@ def test_flags_are_words_letters_or_digits(spark):
 
 
 def test_dates_are_real_days_with_the_year_first(spark):
-    readable = dict.fromkeys(["2024-02-29", "2024-2-29", "2024/2/29", "20240229"], day("2024-02-29"))
+    spellings = ["2024-02-29", "2024-2-29", "2024/2/29", "20240229"]
+    readable = dict.fromkeys(spellings, day("2024-02-29"))
     unreadable = ["2023-02-29", "2023-1/5", "05/01/2023", "2023", "2023115", "0000-01-01"]
     timed = {"2023-01-05 10:00:00": None}
     assert_maps(spark, cells.parse_date, readable | dict.fromkeys(unreadable) | timed)
@@ -116,10 +117,10 @@ def test_a_test_has_the_distinct_codes_of_its_nine_slots(spark):
 
 def test_csv_text_splits_into_records_and_cells(spark):
     cases = {
-        '﻿"a",b\r\n\r\n1,"x,""y""\r\nz"': [["a", "b"], ["1", 'x,"y"\r\nz']],
+        '\ufeff"a",b\r\n\r\n1,"x,""y""\r\nz"': [["a", "b"], ["1", 'x,"y"\r\nz']],
         '\n,\n""\n \n': [["", ""], [""], [" "]],
         ' "padded, quoted" ,5" tube\nnext': [["padded, quoted", '5" tube'], ["next"]],
-        "﻿": [],
+        "\ufeff": [],
         None: None,
     }
     assert_maps(spark, lambda v: F.transform(csv_text.csv_records(v), csv_text.csv_cells), cases)

@@ -45,6 +45,8 @@ def test_site_names_chain_but_blank_ones_stay_apart(spark):
         10: (f"a{long_name}z", 9),
         11: (long_name.replace("Regional", "Regionel", 3), 11),
     }
-    rows = [{"supplier_site_id": key, "supplier_site_name": name} for key, (name, _) in names.items()]
+    rows = [
+        {"supplier_site_id": key, "supplier_site_name": name} for key, (name, _) in names.items()
+    ]
     clusters = cluster_site_names(frame(spark, schemas.SITES, rows))
     assert_same_rows(clusters, [(key, *entry) for key, entry in names.items()])

@@ -54,7 +54,11 @@ def test_effects_reproduce_every_site_and_assay_total(spark, data_dir):
         pytest.param([(1, 1, 50, 5), (2, 2, 9, 3), (3, 3, 7, 0)], id="unconnected"),
         pytest.param([(1, 1, 90, 40), (1, 2, 900, 0), (2, 2, 50, 30)], id="no finite optimum"),
         pytest.param(
-            [(n, n + step, 9000 if step else 9, 1 + n * 99 * step) for n in range(5) for step in (0, 1)],
+            [
+                (n, n + step, 9000 if step else 9, 1 + n * 99 * step)
+                for n in range(5)
+                for step in (0, 1)
+            ],
             id="weakly linked chain",
         ),
     ],
@@ -67,7 +71,8 @@ def test_effects_are_found_for_difficult_tables(spark, cells):
 def test_plate_risk_is_calibrated_and_ranks_held_out_plates(spark, large_dir, tmp_path):
     scored = plate_risk.predict_plate_failure(spark, large_dir, str(tmp_path)).toPandas()
     bad, good = scored.is_bad.sum(), (~scored.is_bad).sum()
-    area_under_curve = (scored.risk.rank()[scored.is_bad].sum() - bad * (bad + 1) / 2) / (bad * good)
+    ranks_of_bad = scored.risk.rank()[scored.is_bad].sum()
+    area_under_curve = (ranks_of_bad - bad * (bad + 1) / 2) / (bad * good)
     assert area_under_curve > 0.68
     assert scored.risk.mean() == pytest.approx(scored.is_bad.mean(), abs=0.03)
     assert (tmp_path / "plate_risk_model" / "metadata").exists()
@@ -109,8 +114,11 @@ def instrument_code_counts(data_dir):
     for sample in read_rows(data_dir, schemas.SAMPLE_FEED):
         if sample["instrument_id"] is not None and sample["error_code_list"] is not None:
             tests[sample["instrument_id"]].append(brute_force.codes_of(sample))
-    listed = {key: rows for key, rows in tests.items() if len(rows) >= 10}
-    return {key: (len(rows), Counter(c for codes in rows for c in codes)) for key, rows in listed.items()}
+    return {
+        instrument: (len(rows), Counter(code for codes in rows for code in codes))
+        for instrument, rows in tests.items()
+        if len(rows) >= 10
+    }
 
 
 def test_instrument_clusters_are_tight_with_exact_distances(spark, data_dir):
@@ -224,8 +232,12 @@ def test_categories_follow_usage_from_one_supplier_to_the_other(spark):
     systems = [("lamp", "lens"), ("pump", "valve"), ("belt", "motor")]
     parts, faults = [part for system in systems for part in system], ("stuck", "worn", "loose")
     catalogue = [
-        {"error_type_id": f"{part}-{fault}", "supplier_id": n, "error_type_description": f"{part} {fault}"}
-        for n in (1000, 2000)
+        {
+            "error_type_id": f"{part}-{fault}",
+            "supplier_id": supplier,
+            "error_type_description": f"{part} {fault}",
+        }
+        for supplier in (1000, 2000)
         for part in parts
         for fault in faults
     ]
@@ -246,10 +258,13 @@ def test_category_rates_count_each_failed_test_once_per_category(spark, data_dir
     category = defaultdict(int, {(row.feed, row.error_code): row.category_no for row in assigned})
     wells, samples = (read_rows(data_dir, feed) for feed in schemas.FEED_COLUMNS)
     plate = Counter(category["plate", w["error_type_id"]] for w in wells if brute_force.fails(w))
-    sample = Counter(n for s in samples for n in {category["sample", c] for c in brute_force.codes_of(s)})
+    sample = Counter()
+    for test in samples:
+        sample.update({category["sample", code] for code in brute_force.codes_of(test)})
     compared = fault_categories.shared_error_categories(spark, data_dir)
+    measures = ["plate_failed", "plate_rate", "sample_failed", "sample_rate"]
     assert_same_rows(
-        compared.select("category_no", "plate_failed", "plate_rate", "sample_failed", "sample_rate"),
+        compared.select("category_no", *measures),
         [
             (n, plate[n], plate[n] / len(wells), sample[n], sample[n] / len(samples))
             for n in set(category.values())

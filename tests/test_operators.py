@@ -105,7 +105,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
 def _misspelt(dice, text, edits):
     for _ in range(edits):
         at = dice.randrange(len(text) + 1)
-        text = text[:at] + dice.choice(["", dice.choice(text or "a")]) + text[at + dice.randrange(2) :]
+        inserted = dice.choice(["", dice.choice(text or "a")])
+        text = text[:at] + inserted + text[at + dice.randrange(2) :]
     return text
 
 

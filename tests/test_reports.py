@@ -20,8 +20,9 @@ def example(spark, example_dir):
 
 
 def test_details_list_coded_wells_once_per_catalogue_entry(example):
-    shown = ["instrument_model", "supplier_site_name", "well_number", "error_type_name", "test_date"]
-    assert tuples(details_from(example, ordered=True).select(*shown, "test_month_year")) == [
+    shown = ["instrument_model", "supplier_site_name", "well_number", "error_type_name"]
+    report = details_from(example, ordered=True)
+    assert tuples(report.select(*shown, "test_date", "test_month_year")) == [
         ("Q2000", "North Lab", "1", "IC", "2023-01-05", "01-2023"),
         ("Q2000", "North Lab", "02", "IC", "2023-01-05", "01-2023"),
         ("TELMO M", "South Lab", "1", "LIQ", "2023-01-31", "01-2023"),
@@ -66,10 +67,11 @@ def test_tests_without_an_instrument_can_be_left_out(example):
 
 def test_the_reports_take_other_selections(example):
     lookups = (example.instruments, example.assays, example.error_types, example.sites)
-    assert [row.well_number for row in error_details(example.wells, *lookups, ["TB"]).collect()] == ["7"]
+    assert tuples(error_details(example.wells, *lookups, ["TB"]).select("well_number")) == [("7",)]
     lookups = (example.instruments, example.error_types, example.sites)
     report = sample_errors(example.samples, *lookups, "^DUO", overrides={"U06T": "Reworded"})
-    assert tuples(report.select("internal_id", "error_type_description")) == [("INTERNAL-1", "Reworded")]
+    described = report.select("internal_id", "error_type_description")
+    assert tuples(described) == [("INTERNAL-1", "Reworded")]
 
 
 def test_codes_stored_as_numbers_match_the_catalogue_as_text(spark, example, tmp_path):
@@ -90,7 +92,8 @@ def test_a_missing_column_is_named_only_if_the_report_needs_it(example):
         error_rates(example.wells.drop("error_count"), example.instruments, example.sites)
     with pytest.raises(InputError, match="site lacks .*: supplier_site_name"):
         error_rates(example.wells, example.instruments, example.sites.drop("supplier_site_name"))
-    assert error_rates(example.wells.drop("excluded_tests"), example.instruments, example.sites).count()
+    wells = example.wells.drop("excluded_tests")
+    assert error_rates(wells, example.instruments, example.sites).count() == 5
 
 
 def test_a_saved_report_keeps_order_and_spaces_and_equals_its_edition(spark, example_dir, tmp_path):

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, day, failing, read_rows, tuples
 def test_csv_is_read_by_name_with_declared_types(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_bytes(
-        '﻿when, code ,extra.column,n\r\n2023/1/5,"123,456",x, 7 \r\n\r\n'
+        '\ufeffwhen, code ,extra.column,n\r\n2023/1/5,"123,456",x, 7 \r\n\r\n'
         'NA," 0412 ",x,7.5\r\n,"",x\r\n20230105,"say ""hi""\nagain",x,1,surplus\r\n'.encode()
     )
     declared = {"src_row": "bigint", "code": "string", "n": "bigint", "when": "date"}
@@ -117,7 +117,11 @@ def test_the_manifest_measures_each_table(spark):
     tables = {"full": rows, "empty": rows.limit(0), "unordered": rows.drop("src_row")}
     assert_same_rows(
         table_manifest(spark, tables),
-        [("full", 3, 2, 1, 3, 7), ("empty", 0, 2, 0, None, None), ("unordered", 3, 1, 1, None, None)],
+        [
+            ("full", 3, 2, 1, 3, 7),
+            ("empty", 0, 2, 0, None, None),
+            ("unordered", 3, 1, 1, None, None),
+        ],
     )
     assert table_manifest(spark, {"full": rows}, from_csv=True).first().null_cells == 2
     assert table_manifest(spark, {}).dtypes == table_manifest(spark, tables).dtypes

@@ -24,7 +24,8 @@ def table(spark, tmp_path, rows):
 
 def test_an_upsert_rewrites_only_the_partitions_concerned(table, rows):
     before = table.folders()
-    assert table.upsert(1, rows((None, "feb"), (3, "feb")), ["key"], keys_move=True) == {"feb", "mar"}
+    rewritten = table.upsert(1, rows((None, "feb"), (3, "feb")), ["key"], keys_move=True)
+    assert rewritten == {"feb", "mar"}
     assert_same_rows(table.read(), [(1, "jan"), (2, "feb"), (None, "feb"), (3, "feb")])
     assert set(table.folders()) == {"jan", "feb"}
     assert table.folders()["jan"] == before["jan"]
@@ -50,7 +51,7 @@ def test_a_log_holds_each_finished_batch_once(spark, tmp_path, rows):
     assert log.read().isEmpty()
     for batch_id, month in [(2, "jan"), (10, "lost"), (10, "feb")]:
         log.write(batch_id, rows((batch_id, month)))
-    unfinished = rows((11, "mar")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "batch=11"))
+    unfinished = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows((11, "mar")).write.options(**unfinished).parquet(str(tmp_path / "batch=11"))
     assert_same_rows(log.read(), [(2, "jan"), (10, "feb")])
     assert_same_rows(log.read(before=10), [(2, "jan")])

@@ -41,7 +41,8 @@ def deliver(tmp_path):
 
     def land_and_run(job, *batches):
         for rows in batches:
-            pq.write_table(arrow_table(job.source_table, rows), landing / f"{next(numbers)}.parquet")
+            path = landing / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table(job.source_table, rows), path)
         return job.catch_up(job.watch(str(landing), files_per_batch=1))
 
     return land_and_run
@@ -76,17 +77,19 @@ def test_rates_equal_the_batch_report(spark, awkward_dir, folder, deliver_with_a
 
 
 def test_a_late_first_row_moves_its_plate_to_another_month(spark, example_dir, folder, deliver):
-    job, shown = RatesStream(spark, folder, Tables(spark, example_dir)), ["test_month_year", "plates"]
-    second = {"src_row": 2, "test_record_id": "P|2", "test_date": day("2023-02-01"), "error_count": 1}
+    job = RatesStream(spark, folder, Tables(spark, example_dir))
     first = {"src_row": 1, "test_record_id": "P|1", "test_date": day("2023-01-31")}
-    assert tuples(deliver(job, [second]).select(shown)) == [("02-2023", 1)]
+    second = {"src_row": 2, "test_record_id": "P|2", "test_date": day("2023-02-01")}
+    shown = ["test_month_year", "plates"]
+    assert tuples(deliver(job, [{**second, "error_count": 1}]).select(shown)) == [("02-2023", 1)]
     assert tuples(deliver(job, [first]).select(shown)) == [("02-2023", None)]
 
 
 def test_an_alert_is_withdrawn_when_later_wells_pass(spark, folder, deliver):
     job, today = AlertStream(spark, folder), day("2023-01-05")
     passed = {"instrument_id": "A", "test_date": today, "error_type_id": "passed"}
-    failed = [{**passed, "error_count": 1, "error_type_id": c} for c in ["b", "a", None, None, None]]
+    codes = ["b", "a", None, None, None]
+    failed = [{**passed, "error_count": 1, "error_type_id": code} for code in codes]
     assert tuples(deliver(job, failed, [passed] * 20)) == [("A", today, 25, 5, 0.2, "a")]
     assert deliver(job, [passed]).isEmpty()
 
@@ -106,10 +109,12 @@ def test_alerts_equal_brute_force(spark, folder, deliver_with_a_stop):
 
 
 def test_code_counts_equal_brute_force(spark, folder, deliver_with_a_stop):
-    counts, samples = deliver_with_a_stop(CodeCountStream(spark, folder), VersionedTable, "replace", 2)
+    job = CodeCountStream(spark, folder)
+    counts, samples = deliver_with_a_stop(job, VersionedTable, "replace", 2)
     tests, controls = Counter(), Counter()
     for sample in samples:
-        monday = sample["test_date"] and sample["test_date"] - timedelta(sample["test_date"].weekday())
+        when = sample["test_date"]
+        monday = when and when - timedelta(when.weekday())
         keys = [(monday, sample["country_code"], code) for code in brute_force.codes_of(sample)]
         tests.update(keys)
         controls.update(keys if sample["is_control_test"] else [])
@@ -132,7 +137,8 @@ def test_a_late_test_joins_two_episodes(spark, folder, deliver):
 
 
 def test_episodes_equal_brute_force(spark, folder, deliver_with_a_stop):
-    episodes, samples = deliver_with_a_stop(EpisodeStream(spark, folder), VersionedTable, "replace", 2)
+    job = EpisodeStream(spark, folder)
+    episodes, samples = deliver_with_a_stop(job, VersionedTable, "replace", 2)
     raised = sorted(
         (sample["instrument_id"], code, sample["test_date"])
         for sample in samples
