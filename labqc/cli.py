@@ -11,13 +11,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from labqc.errors import InputError, LabqcError
-from labqc.plans.catalog import all_jobs
+from labqc.plans.catalog import all_jobs, job_options
 from labqc.plans.workflow.full_run import FullRun
 from labqc.plans.workflow.report_runs import PlateMode, report_on_plates, report_on_samples
 from labqc.plans.workflow.snapshot import export_schemas
 from labqc.session import build_session
 from labqc.sources.archive import Archive, Outbox
 from labqc.sources.jdbc import Database
+from labqc.sources.storage import Storage
 from labqc.sources.tables import FILE_FORMATS, Tables, write_table
 from labqc.sources.transfer import transfer_tables
 from labqc.streaming.intake import DeliveryStream, StagedWellStream
@@ -32,6 +33,11 @@ PLAIN_STREAMS = {
     "staged-wells": StagedWellStream,
     "deliveries": DeliveryStream,
 }
+OPTION_READERS = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    date: {"type": date.fromisoformat},
+}
 
 Arguments = argparse.Namespace
 
@@ -55,11 +61,11 @@ def _list(args: Arguments) -> None:
 
 def _run(args: Arguments) -> None:
     """Run one job on a folder of tables, and show or write its result."""
-    job = all_jobs()[args.job]
-    stores_output = "output_dir" in inspect.signature(job).parameters
-    if args.output_dir and not stores_output:
-        raise InputError(f"{args.job} keeps no tables of its own; use --result to write its rows")
-    rows = job(_session(), args.data_dir, **({"output_dir": args.output_dir} if stores_output else {}))
+    spark = _session()
+    if args.result and Storage(spark).exists(args.result):
+        raise InputError(f"{args.result} already exists; give --result a new path")
+    options = {option.name: getattr(args, option.name) for option in job_options(args.job)}
+    rows = args.job(spark, args.data_dir, **options)
     if args.result:
         write_table(rows, args.result, args.format)
     else:
@@ -133,6 +139,21 @@ def _report_inputs(args: Arguments) -> tuple[Tables, Tables | None]:
     return tables(args.input_dir), tables(args.stage_from) if args.stage_from else None
 
 
+def _add_jobs(run: argparse.ArgumentParser) -> None:
+    """Give each job a subcommand, with an option for each of its further arguments."""
+    jobs = run.add_subparsers(required=True, metavar="job", help="one of those that list prints")
+    for name, job in all_jobs().items():
+        parser = jobs.add_parser(name, description=inspect.getdoc(job))
+        parser.set_defaults(job=job)
+        parser.add_argument("data_dir", help="folder of Parquet tables")
+        parser.add_argument("--result", help="write the rows to this new path, not to the screen")
+        parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of --result")
+        for option in job_options(job):
+            flag = "--" + option.name.replace("_", "-")
+            reading = OPTION_READERS.get(option.annotation, {})
+            parser.add_argument(flag, default=option.default, help="default %(default)s", **reading)
+
+
 def _parser() -> argparse.ArgumentParser:
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--url", required=True, help="JDBC URL of the database")
@@ -168,14 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", _list)
-
-    run = command("run", _run)
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument("--output-dir", help="for the tables that the job keeps")
-    run.add_argument("--result", help="write the returned rows here instead of showing some")
-    run.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of --result")
-
+    _add_jobs(command("run", _run))
     command("snapshot", _snapshot, database).add_argument("--folder", required=True)
 
     copy = command("copy", _copy)

@@ -7,6 +7,9 @@ from labqc.functions import ColumnOrName, as_column
 
 # A plate is bad when at least one in this many of its wells fails.
 BAD_PLATE_ONE_IN = 10
+# An instrument's day is bad when at least one in this many wells fails, and this many in all.
+BAD_DAY_ONE_IN = 5
+BAD_DAY_MIN_FAILED = 5
 
 
 def well_failed() -> Column:
@@ -29,6 +32,12 @@ def is_bad_plate(failed: ColumnOrName = "failed", wells: ColumnOrName = "wells")
     return as_column(failed) * BAD_PLATE_ONE_IN >= as_column(wells)
 
 
+def is_bad_day(failed: ColumnOrName = "failed", wells: ColumnOrName = "wells") -> Column:
+    """At least five wells, and at least a fifth of the day's wells, failed."""
+    failed = as_column(failed)
+    return (failed >= BAD_DAY_MIN_FAILED) & (failed * BAD_DAY_ONE_IN >= as_column(wells))
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``; null where the whole is zero or unknown."""
     return F.try_divide(part, whole)

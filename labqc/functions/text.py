@@ -45,3 +45,8 @@ def joined_key(*parts: ColumnOrName) -> Column:
 def letters_and_digits(text: ColumnOrName) -> Column:
     """The form in which names are compared: lower-cased, with only letters and digits kept."""
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
+
+
+def loose_key(key: ColumnOrName) -> Column:
+    """An id or code without what people get wrong: case, spaces, punctuation and leading zeros."""
+    return F.ltrim(letters_and_digits(key), F.lit("0"))

@@ -1,4 +1,4 @@
-"""What happens on a plate: its size, its controls, the positions that fail, and reruns of wells."""
+"""What happens on a plate: its size, its controls, and the positions that fail."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from labqc.functions.dates import month_start
 from labqc.functions.rates import ratio, well_failed, well_has_code
 from labqc.functions.records import plate_of, position_of, suffix_of
-from labqc.operators.joins import join_null_safe, keep_matching
+from labqc.operators.joins import join_null_safe
 from labqc.operators.lookups import attach_placement
-from labqc.operators.ordering import last_per_key
 from labqc.operators.totals import counts, plate_totals, sums, well_totals
 from labqc.schemas import ROW_ORDER
 from labqc.sources.tables import Tables, store_table
@@ -128,36 +127,6 @@ def failed_neighbours(wells: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
 
-def summarise_retests(wells: DataFrame) -> DataFrame:
-    """Per code, how often a failed well was run again on a later date, how soon, and how it went.
-
-    A well's last row of a day stands for that day's attempt. Wells that never failed are dropped
-    before anything is sorted.
-    """
-    rows = wells.dropna(subset=["test_record_id", "test_date"]).select(
-        ROW_ORDER, "test_record_id", "test_date", "error_type_id", well_failed().alias("failed")
-    )
-    rows = keep_matching(rows, rows.where("failed").select("test_record_id"))
-    attempts = last_per_key(rows, ["test_record_id", "test_date"])
-    by_date = Window.partitionBy("test_record_id").orderBy("test_date")
-    retest = F.lead(F.struct("test_date", "error_type_id", "failed")).over(by_date)
-    days = F.datediff("retest.test_date", "test_date").cast("bigint")
-    failed_again = F.col("retest.failed")
-    same_code = F.col("retest.error_type_id").eqNullSafe(F.col("error_type_id"))
-    return (
-        attempts.withColumn("retest", retest)
-        .where("failed")
-        .groupBy("error_type_id")
-        .agg(
-            F.count("*").alias("failures"),
-            F.count("retest").alias("retested"),
-            *counts(recovered=~failed_again, same_error=failed_again & same_code),
-            F.avg(days).alias("mean_days"),
-            F.max(days).alias("max_days"),
-        )
-    )
-
-
 def plate_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a table with one row per plate: its size, failures, codes, months and instruments."""
     plates = summarise_plates(Tables(spark, data_dir).wells)
@@ -178,8 +147,3 @@ def well_position_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjacent_failed_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find neighbouring wells that failed alike, which point to a blocked channel or a spill."""
     return failed_neighbours(Tables(spark, data_dir).wells)
-
-
-def retest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per code how often a failed well is run again, how soon, and how often that passes."""
-    return summarise_retests(Tables(spark, data_dir).wells)

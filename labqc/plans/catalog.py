@@ -25,6 +25,11 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def job_options(job: Job) -> list[inspect.Parameter]:
+    """The arguments that a job takes after ``(spark, data_dir)``. Each has a default."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def sql_definition(job: Job) -> str | None:
     """The SQL that states what ``job`` returns, if it has any, as one complete statement."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"

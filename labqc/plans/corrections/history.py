@@ -1,14 +1,17 @@
-"""The history of each staged well's result."""
+"""How staged wells changed over time, and what it is that corrections correct."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labqc.functions.dates import month_start
+from labqc.functions.rates import well_failed
 from labqc.operators.joins import keep_matching
 from labqc.operators.ordering import last_per_key
 from labqc.operators.versions import value_versions
-from labqc.schemas import ROW_ORDER
+from labqc.plans.corrections.staging import latest_wells, valid_wells
+from labqc.schemas import ROW_ORDER, WELL_COLUMNS
 from labqc.sources.tables import Tables, store_table
-from labqc.sources.workspace import work_folder
+from labqc.sources.workspace import pin, work_folder
 
 RESULT_COLUMNS = ("error_type_id", "error_count")
 
@@ -30,6 +33,28 @@ def result_history(wells: DataFrame, staged: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def classify_corrections(wells: DataFrame, staged: DataFrame) -> DataFrame:
+    """The latest valid version of each staged well, with the ``kind`` of change that it makes.
+
+    It is compared with the id's last row in the feed, and the first kind that applies counts.
+    """
+    values = F.struct(*WELL_COLUMNS, well_failed().alias("failed"))
+    corrections = pin(latest_wells(valid_wells(staged)))
+    superseded = keep_matching(wells, corrections.select("test_record_id"))
+    stored = superseded.groupBy("test_record_id").agg(F.max_by(values, ROW_ORDER).alias("old"))
+    old = F.col("old")
+    kind = (
+        F.when(old.isNull(), "new_well")
+        .when(old["failed"] & ~well_failed(), "failure_withdrawn")
+        .when(~old["failed"] & well_failed(), "failure_added")
+        .when(~old["error_type_id"].eqNullSafe(F.col("error_type_id")), "code_changed")
+        .when(~old["test_date"].eqNullSafe(F.col("test_date")), "date_changed")
+        .when(old != values, "other_change")
+        .otherwise("no_change")
+    )
+    return corrections.join(stored, "test_record_id", "left").withColumn("kind", kind).drop("old")
+
+
 def well_result_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,3 +62,11 @@ def well_result_history(
     tables = Tables(spark, data_dir)
     history = result_history(tables.wells, tables.staged)
     return store_table(history, f"{work_folder(spark, output_dir)}/well_result_history")
+
+
+def correction_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count corrections by what they change, to spot countries that often withdraw failures."""
+    tables = Tables(spark, data_dir)
+    classified = classify_corrections(tables.wells, tables.staged)
+    groups = classified.groupBy("country_code", month_start(), "kind")
+    return groups.agg(F.count("*").alias("wells"))

@@ -1,8 +1,8 @@
-"""Checks that apply to both feeds alike: column profiles and contradictory flags."""
+"""Checks that apply to both feeds alike: column profiles, and values that contradict others."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_start
@@ -68,6 +68,26 @@ def count_flag_conflicts(feed: DataFrame, failed: Column) -> DataFrame:
     )
 
 
+def stray_countries(feed: DataFrame) -> DataFrame:
+    """The countries that an instrument's rows name besides the one they name most often."""
+    instrument = Window.partitionBy("instrument_id")
+    usual = F.first("country_code").over(instrument.orderBy(F.desc("tests"), "country_code"))
+    as_text = plain_text("instrument_id", dict(feed.dtypes)["instrument_id"])
+    return (
+        feed.where(F.col("instrument_id").isNotNull() & F.col("country_code").isNotNull())
+        .groupBy("instrument_id", "country_code")
+        .agg(
+            F.count("*").alias("tests"),
+            F.min("test_date").alias("first_date"),
+            F.max("test_date").alias("last_date"),
+        )
+        .withColumn("usual_country", usual)
+        .withColumn("share", F.col("tests") / F.sum("tests").over(instrument))
+        .where(F.col("country_code") != F.col("usual_country"))
+        .withColumn("instrument_id", as_text)
+    )
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both feeds: nulls, distinct values and the most frequent value."""
     tables = Tables(spark, data_dir)
@@ -86,3 +106,11 @@ def flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         plate=count_flag_conflicts(tables.wells, well_failed()),
         sample=count_flag_conflicts(tables.samples, sample_failed()),
     )
+
+
+def country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find analysers that report from several countries, which splits their rows in the reports."""
+    tables = Tables(spark, data_dir)
+    return union_labelled(
+        "feed", plate=stray_countries(tables.wells), sample=stray_countries(tables.samples)
+    )

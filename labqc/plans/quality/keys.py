@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labqc.functions.text import plain_text
+from labqc.functions.text import loose_key, plain_text
 from labqc.operators.joins import join_null_safe
 from labqc.operators.lookups import model_family, supplier_codes, with_numeric_ids
 from labqc.operators.slots import explode_codes, explode_slots
@@ -28,6 +28,21 @@ def missing_keys(referring: DataFrame, lookup: DataFrame, key: str) -> DataFrame
     return _key_as_text(used.join(lookup, key, "anti"), key)
 
 
+def misspelt_keys(referring: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The values of a text ``key`` that the lookup lists only in another spelling.
+
+    ``suggested_key`` is the first such spelling. It is safe to use if ``candidates`` is 1.
+    """
+    spellings = lookup.groupBy(loose_key(key).alias("form")).agg(
+        F.min_by(key, ROW_ORDER).alias("suggested_key"), F.count_distinct(key).alias("candidates")
+    )
+    return (
+        missing_keys(referring, lookup, key)
+        .join(spellings.where(F.col("form") != ""), loose_key("key_text") == F.col("form"))
+        .select("key_text", "suggested_key", "candidates", "row_count")
+    )
+
+
 def repeated_keys(lookup: DataFrame, referring: DataFrame, key: str) -> DataFrame:
     """The keys that a lookup lists more than once, and the rows that each would add to a join."""
     variant = F.struct(*lookup.drop(ROW_ORDER, key).columns)
@@ -91,6 +106,19 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the listed instrument or code that each unmatched one was meant to be."""
+    tables = Tables(spark, data_dir)
+    wells, catalogue = tables.wells, tables.error_types
+    sample_codes = explode_codes(tables.samples).withColumnRenamed("error_code", "error_type_id")
+    return union_labelled(
+        "link",
+        plate_instrument=misspelt_keys(wells, tables.instruments, "instrument_id"),
+        plate_code=misspelt_keys(wells, catalogue, "error_type_id"),
+        sample_code=misspelt_keys(sample_codes, supplier_codes(catalogue), "error_type_id"),
+    )
+
+
 def repeated_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lookup keys listed more than once, and how many report rows each would add."""
     tables = Tables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Faults of the plate feed: repeated wells, late wells, and wells that only one report sees."""
+"""Faults of the plate feed: repeated wells, and wells that only one report sees."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +7,7 @@ from labqc.functions.dates import month_label, month_start
 from labqc.functions.rates import well_failed, well_has_code
 from labqc.operators.joins import join_null_safe, pin_for_join
 from labqc.operators.lookups import attach_all, selected_assays
-from labqc.operators.ordering import running_max
-from labqc.operators.totals import counts, dated_on_instrument, sums
+from labqc.operators.totals import sums
 from labqc.schemas import ROW_ORDER, WELL_COLUMNS
 from labqc.sources.tables import Tables
 
@@ -52,29 +51,6 @@ def _varies(name: str) -> Column:
     return partly_null | (F.min(name) != F.max(name))
 
 
-def measure_lateness(wells: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """Summarise delays per instrument and month.
-
-    A well's delay is how far its date lies behind the latest date that its instrument had sent by
-    the time the well arrived.
-    """
-    dated = dated_on_instrument(wells).select(ROW_ORDER, "instrument_id", "test_date")
-    delay = F.datediff("latest_date", "test_date").cast("bigint")
-    return (
-        running_max(dated, "latest_date", "test_date", keys=["instrument_id"])
-        .groupBy("instrument_id", month_start())
-        .agg(
-            F.count("*").alias("wells"),
-            *counts(
-                late_wells=delay > late_after_days,
-                after_month_end=F.col("latest_date") > F.last_day("test_date"),
-            ),
-            F.max(delay).alias("max_delay_days"),
-            F.avg(delay).alias("mean_delay_days"),
-        )
-    )
-
-
 def reconcile_reports(
     wells: DataFrame,
     instruments: DataFrame,
@@ -132,11 +108,6 @@ def repeated_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeated_wells(Tables(spark, data_dir).wells)
 
 
-def late_wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of date order wells arrive, to tell when a month's figures are final."""
-    return measure_lateness(Tables(spark, data_dir).wells)
-
-
 def plate_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why the details and the rates disagree, by counting the wells that each one sees."""
     tables = Tables(spark, data_dir)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+WORK_IN_PROGRESS = "_temporary"
 
 
 class Storage:
@@ -26,6 +27,10 @@ class Storage:
         """Whether the Spark job that wrote ``folder`` ran to its end."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
+    def is_half_written(self, path: str) -> bool:
+        """Whether a Spark job is writing ``path`` or died doing so. Other writers leave no sign."""
+        return self.exists(f"{path}/{WORK_IN_PROGRESS}") and not self.is_complete(path)
+
     def qualified(self, path: str) -> str:
         """The full URI of ``path``, so that two spellings of one place compare equal."""
         system, location = self._locate(path)

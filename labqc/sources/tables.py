@@ -61,10 +61,12 @@ class Tables:
         return f"{child_path(self.root, self._stored_names.get(name, name))}.{self.file_format}"
 
     def locate(self, name: str) -> str:
-        """The path of a table that must exist."""
-        path = self.path(name)
-        if not Storage(self.spark).exists(path):
+        """The path of a table that must be there in full."""
+        path, storage = self.path(name), Storage(self.spark)
+        if not storage.exists(path):
             raise InputError(f"input table {name} is missing: there is nothing at {path}")
+        if storage.is_half_written(path):
+            raise InputError(f"input table {name} is only half written at {path}")
         return path
 
     def read(self, name: str) -> DataFrame:

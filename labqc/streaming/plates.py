@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labqc.functions.dates import month_folder, month_start
-from labqc.functions.rates import ratio, well_failed
+from labqc.functions.rates import is_bad_day, ratio, well_failed
 from labqc.functions.records import plate_of
 from labqc.operators.joins import keep_matching
 from labqc.operators.totals import dated_on_instrument, sums, well_totals
@@ -128,8 +128,8 @@ def count_days(wells: DataFrame) -> DataFrame:
     return well_totals(dated_on_instrument(wells), "instrument_id", "test_date", failed_code)
 
 
-def bad_days(day_counts: DataFrame, min_failed: int = 5, one_in: int = 5) -> DataFrame:
-    """The days on which at least ``min_failed`` wells, and one in ``one_in``, failed."""
+def bad_days(day_counts: DataFrame) -> DataFrame:
+    """The bad days among :func:`count_days`, each with the code that failed most of its wells."""
     code = F.col("failed_code")
     top = F.min(F.when(code.isNotNull(), F.struct(-F.col("failed"), code)))["failed_code"]
     return (
@@ -139,5 +139,5 @@ def bad_days(day_counts: DataFrame, min_failed: int = 5, one_in: int = 5) -> Dat
             ratio(F.sum("failed"), F.sum("wells")).alias("failure_rate"),
             top.alias("top_code"),
         )
-        .where((F.col("failed") >= min_failed) & (F.col("failed") * one_in >= F.col("wells")))
+        .where(is_bad_day())
     )

@@ -1,6 +1,7 @@
 """The session and the folders of tables that the tests share."""
 
 import os
+import re
 from contextlib import closing
 
 import pytest
@@ -12,7 +13,7 @@ from labqc.sources.tables import Tables
 from labqc.sources.transfer import transfer_tables
 from tests.awkward import awkward_tables
 from tests.example import EXAMPLE_TABLES
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,12 +23,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        # Small inputs spend most of their time compiling generated code and creating files.
+        "spark.sql.maxMetadataStringLength": "1000",
+        # Each job runs on several inputs, and compiling its code takes longer than running it.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-            "-Djdk.lang.Process.launchMechanism=VFORK"
-        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -119,3 +117,20 @@ def spark_settings(spark):
 @pytest.fixture(autouse=True)
 def no_pause_between_attempts(monkeypatch):
     monkeypatch.setattr(tasks, "PAUSE_SECONDS", 0)
+
+
+@pytest.fixture(autouse=True)
+def no_products_and_no_python(spark, monkeypatch):
+    """Fail any test in which a pinned or fetched plan pairs all rows or sends them to Python."""
+    frame_class = type(spark.range(0))
+
+    def checked(action):
+        def check_and_run(rows, *args, **kwargs):
+            unscalable = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+            assert not re.findall(unscalable, plan_of(rows))
+            return action(rows, *args, **kwargs)
+
+        return check_and_run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_class, name, checked(getattr(frame_class, name)))

@@ -85,17 +85,28 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected)
 
 
+def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view of each standard table in the folder."""
+    database = duckdb.connect()
+    for table in TABLE_COLUMNS:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return database
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as DuckDB gives for ``sql`` over the same tables."""
-    with duckdb.connect() as database:
-        for table in TABLE_COLUMNS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    with sql_over(data_dir) as database:
         cursor = database.execute(sql)
         columns = [(name, str(kind)) for name, kind, *_ in cursor.description]
         assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in columns]
         assert_same_rows(result, cursor.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan: the final one if ``rows`` has been collected, or else the initial one."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def failing(function: Callable, on_calls: Container[int], afterwards: bool = False) -> Callable:
     """``function`` with an outage on the given calls, counted from 1: before it runs, or after."""
     calls = count(1)

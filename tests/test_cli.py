@@ -1,9 +1,13 @@
 """The command line, on the worked example."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from labqc import schemas
 from labqc.cli import main
+from labqc.plans.catalog import all_jobs
 from labqc.sources.tables import Tables
 from tests.support import csv_records
 
@@ -35,6 +39,21 @@ def test_a_job_shows_or_writes_its_result(labqc, example_dir, tmp_path):
     assert {"test_month_year": "01-2023", "plates": "4"} in csv_records(tmp_path / "out")
 
 
+def test_a_result_never_replaces_what_is_there(spark, example_dir, tmp_path, capsys):
+    (tmp_path / "notes.txt").write_text("keep")
+    assert main(["run", "plates_per_month", example_dir, "--result", str(tmp_path)]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_job_takes_its_own_options(labqc, example_dir, tmp_path):
+    forecast = labqc("run", "forecast_site_volume", example_dir, "--first-month", "2023-03-01")
+    assert "2023-05-01" in forecast
+    labqc("run", "plate_error_rates", example_dir, "--ordered", "--output-dir", tmp_path)
+    saved = csv_records(tmp_path / "latest" / "error_percentages.csv")
+    assert [record["test_month_year"] for record in saved][2:] == ["02-2023", "03-2023", "NA"]
+
+
 def test_a_missing_table_ends_in_one_line_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["run", "late_wells", str(tmp_path)]) == 1
     assert capsys.readouterr().err.startswith("labqc: input table test_activity_plate is missing")
@@ -71,3 +90,8 @@ def test_a_stream_catches_up_and_stops(spark, labqc, example_dir, tmp_path):
     folders = [tmp_path / "landing", tmp_path / "job"]
     assert "TELMO M" in labqc("stream", "details", *folders, "--lookups", example_dir)
     assert not spark.streams.active
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(all_jobs())

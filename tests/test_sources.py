@@ -98,6 +98,13 @@ def test_a_bad_name_stops_a_copy_before_anything_is_written(spark, example_dir,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_half_written_table_is_not_read(spark, tmp_path):
+    (tmp_path / "site.csv" / "_temporary").mkdir(parents=True)
+    (tmp_path / "site.csv" / "part-0.csv").write_text("supplier_site_id\n1\n")
+    with pytest.raises(InputError, match="site is only half written"):
+        Tables(spark, str(tmp_path), "csv").read("site")
+
+
 def test_a_table_is_never_copied_onto_itself(spark, example_dir):
     with pytest.raises(InputError, match="onto itself"):
         transfer_tables(Tables(spark, example_dir), Tables(spark, f"file:{example_dir}/"), ["site"])
