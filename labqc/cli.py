@@ -17,7 +17,7 @@ from labqc.plans.workflow.report_runs import PlateMode, report_on_plates, report
 from labqc.plans.workflow.snapshot import export_schemas
 from labqc.session import build_session
 from labqc.sources.archive import Archive, Outbox
-from labqc.sources.jdbc import Database
+from labqc.sources.jdbc import CONNECTIONS_PER_TABLE, Database
 from labqc.sources.storage import Storage
 from labqc.sources.tables import FILE_FORMATS, Tables, write_table
 from labqc.sources.transfer import transfer_tables
@@ -125,7 +125,7 @@ def _session() -> SparkSession:
 
 def _database(args: Arguments) -> Database:
     options = json.loads(args.options_file.read_text()) if args.options_file else {}
-    return Database(_session(), args.url, options)
+    return Database(_session(), args.url, options, args.connections_per_table)
 
 
 def _outbox(args: Arguments) -> Outbox:
@@ -159,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--url", required=True, help="JDBC URL of the database")
     database.add_argument("--schemas", nargs="+", required=True, help="the feeds' schema first")
     database.add_argument("--options-file", type=Path, help="JSON of JDBC options: user, password")
+    database.add_argument("--connections-per-table", type=int, default=CONNECTIONS_PER_TABLE)
 
     outbox = argparse.ArgumentParser(add_help=False)
     outbox.add_argument("--output-dir", required=True, help="for the latest copy of each report")

@@ -1,7 +1,6 @@
 """One table of error events from both feeds, for questions that cut across suppliers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_start
 from labqc.functions.rates import well_has_code
@@ -14,8 +13,6 @@ from labqc.sources.tables import Tables, store_table
 from labqc.sources.workspace import work_folder
 
 EVENT_PARTITIONS = ("feed", "month_start")
-# A month's events are written in pieces that each span at most 2^24 positions of the feed.
-_PIECE_BITS = 24
 
 
 def error_events(
@@ -62,10 +59,8 @@ def unified_error_events(
 ) -> DataFrame:
     """Store the errors of both feeds as one described table, divided by feed and month."""
     tables = Tables(spark, data_dir)
-    events = error_events(
-        tables.wells, tables.samples, tables.instruments, tables.sites, tables.error_types
-    )
-    # Regrouping avoids a small file per task and month, and the pieces spread a crowded month.
-    pieces = events.withColumn("piece", F.shiftright(ROW_ORDER, _PIECE_BITS))
-    events = pieces.hint("rebalance", *EVENT_PARTITIONS, "piece").drop("piece")
+    # Ranges give each task an equal share of few months: no crowded task, and no tiny files.
+    wells = tables.wells.repartitionByRange("test_date", ROW_ORDER)
+    samples = tables.samples.repartitionByRange("test_date", ROW_ORDER)
+    events = error_events(wells, samples, tables.instruments, tables.sites, tables.error_types)
     return store_table(events, f"{work_folder(spark, output_dir)}/error_events", EVENT_PARTITIONS)

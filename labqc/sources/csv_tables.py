@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from labqc.functions.cells import MISSING_TEXT, cell_text, parse_as
 from labqc.operators.joins import pin_for_join
 from labqc.schemas import ROW_ORDER
-from labqc.session import shuffle_partitions
 from labqc.sources.workspace import pin
 
 DIALECT = {
@@ -36,10 +35,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.mode("overwrite").csv(path)
 
 
-def write_csv_in_order(rows: DataFrame, path: str, parts: int | None = None) -> None:
-    """Write a table so that file names and line order carry its ``src_row``, which is left out."""
-    parts = parts or shuffle_partitions(rows.sparkSession)
-    ranges = rows.repartitionByRange(min(parts, MAX_ORDERED_PARTS), ROW_ORDER)
+def write_csv_in_order(rows: DataFrame, path: str, parts: int = 1) -> None:
+    """Write a table so that file names and line order carry its ``src_row``, which is left out.
+
+    The table is cut into ``parts`` files, or into more if those would be too large.
+    """
+    needed = rows.count() // ROWS_PER_FILE + 1
+    ranges = rows.repartitionByRange(min(max(parts, needed), MAX_ORDERED_PARTS), ROW_ORDER)
     write_csv(ranges.sortWithinPartitions(ROW_ORDER).drop(ROW_ORDER), path)
 
 

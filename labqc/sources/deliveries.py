@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from labqc.functions.cells import cell_text, parse_as
 from labqc.functions.csv_text import csv_cells, csv_header, csv_records
 from labqc.schemas import FEED_COLUMNS, TABLES_WITH_TIMED_DATES
-from labqc.session import shuffle_partitions
 
 ACCEPTED = "ok"
 RECORD_KEY = ("file_id", "record_no")
@@ -63,7 +62,7 @@ def split_records(files: DataFrame, *per_file: str) -> DataFrame:
         files.select(*kept, csv_records("content").alias("lines"))
         .withColumn("first_no", F.explode_outer(chunk_starts))
         .select(*kept, "first_no", chunk.alias("chunk"))
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "first_no")
+        .repartition("file_id", "first_no")
         .select(*kept, "first_no", F.posexplode_outer("chunk").alias("offset", "line"))
         .select(*kept, record_no.alias("record_no"), csv_cells("line").alias("cells"))
     )
