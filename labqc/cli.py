@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -22,6 +23,7 @@ from labqc.sources.storage import Storage
 from labqc.sources.tables import FILE_FORMATS, Tables, write_table
 from labqc.sources.transfer import transfer_tables
 from labqc.streaming.intake import DeliveryStream, StagedWellStream
+from labqc.streaming.job import FILES_PER_BATCH
 from labqc.streaming.plates import AlertStream, DetailsStream, RatesStream
 from labqc.streaming.samples import CodeCountStream, EpisodeStream
 
@@ -32,6 +34,7 @@ PLAIN_STREAMS = {
     "episodes": EpisodeStream,
     "staged-wells": StagedWellStream,
     "deliveries": DeliveryStream,
+    "csv-files": DeliveryStream,
 }
 OPTION_READERS = {
     bool: {"action": "store_true"},
@@ -45,6 +48,8 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("labqc").setLevel(logging.INFO)
     try:
         args.action(args)
     except LabqcError as error:
@@ -112,7 +117,8 @@ def _stream(args: Arguments) -> None:
         job = REPORT_STREAMS[args.name](spark, args.folder, Tables(spark, args.lookups))
     else:
         raise InputError(f"the {args.name} stream needs --lookups")
-    stream = job.watch(args.landing_dir, args.files_per_batch)
+    watch = job.watch_files if args.name == "csv-files" else job.watch
+    stream = watch(args.landing_dir, args.files_per_batch)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
@@ -212,6 +218,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir")
     stream.add_argument("folder", help="for the job's tables and checkpoints")
     stream.add_argument("--lookups", help="folder of lookup tables, for details and rates")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     return parser

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def exact_column(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -9,6 +9,7 @@ from labqc.functions.cells import MISSING_TEXT
 TRADEMARK = "®"
 # As many optional decimals as the smallest double has.
 _PLAIN_DECIMALS = "0." + "#" * 340
+_EXACT_WHOLE_NUMBERS = 2**53
 
 
 def without_trademark(text: ColumnOrName) -> Column:
@@ -24,8 +25,9 @@ def model_name(model: ColumnOrName = "instrument_model") -> Column:
 def plain_number(number: ColumnOrName) -> Column:
     """A double in plain decimals, without exponent or final ``.0``: ``31122977``, ``6282.36``."""
     number = as_column(number)
+    whole = number.try_cast("bigint")
     return (
-        F.when(number == 0, "0")
+        F.when((number == whole) & (F.abs(number) < _EXACT_WHOLE_NUMBERS), whole.cast("string"))
         .when(F.abs(number) >= float("inf"), number.cast("string"))
         .otherwise(F.call_function("format_number", number, F.lit(_PLAIN_DECIMALS)))
     )

@@ -25,29 +25,29 @@ def _model_conversions(tables: Tables, converted: Column) -> DataFrame:
     return conversion_table(wells, "instrument_model", converted)
 
 
-def upper_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def models_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored models of the plate feed fall together once they are upper-cased."""
     converted = F.upper("instrument_model").alias("upper_cased")
     return _model_conversions(Tables(spark, data_dir), converted)
 
 
-def strip_trademark(spark: SparkSession, data_dir: str) -> DataFrame:
+def models_without_trademark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored models of the plate feed fall together once ``®`` is removed."""
     converted = without_trademark("instrument_model").alias("without_trademark")
     return _model_conversions(Tables(spark, data_dir), converted)
 
 
-def extract_well(spark: SparkSession, data_dir: str) -> DataFrame:
+def well_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the well number read from each record id."""
     return Tables(spark, data_dir).wells.select(ROW_ORDER, "test_record_id", well_of())
 
 
-def extract_plate(spark: SparkSession, data_dir: str) -> DataFrame:
+def plate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the plate read from each record id."""
     return Tables(spark, data_dir).wells.select(ROW_ORDER, "test_record_id", plate_of())
 
 
-def id_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each register id as a number, with the sample tests that it then matches."""
     tables = Tables(spark, data_dir)
     register = with_numeric_ids(tables.instruments, "instrument_number")
@@ -57,34 +57,34 @@ def id_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(ROW_ORDER, "instrument_id", "instrument_number", tests)
 
 
-def code_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def codes_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each plate code becomes if an export stores it as a number: ``0412`` is ``412``."""
     converted = plain_number(parse_number("error_type_id")).alias("text_of_number")
     return conversion_table(Tables(spark, data_dir).wells, "error_type_id", converted)
 
 
-def parse_ymd(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each spelling of a date among the staged wells, with the day that it is read as."""
     converted = staged_date().alias("parsed_date")
     return conversion_table(Tables(spark, data_dir).staged, "test_date", converted)
 
 
-def date_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def printed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each date of the plate feed as the details report prints it."""
     converted = dates.iso_text().alias("date_text")
     return conversion_table(Tables(spark, data_dir).wells, "test_date", converted)
 
 
-def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def plate_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each date of the plate feed with its month as the plate reports print it."""
     return conversion_table(Tables(spark, data_dir).wells, "test_date", dates.month_label())
 
 
-def floor_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each date of the sample feed with the first day of its month."""
     return conversion_table(Tables(spark, data_dir).samples, "test_date", dates.month_start())
 
 
-def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each date of the sample feed with its month as the sample report prints it."""
     return conversion_table(Tables(spark, data_dir).samples, "test_date", dates.month_name_label())

@@ -21,12 +21,12 @@ from labqc.schemas import ROW_ORDER
 from labqc.sources.tables import Tables
 
 
-def distinct_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+def plate_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the instrument ids that occur in the plate feed, registered or not."""
     return Tables(spark, data_dir).wells.select("instrument_id").distinct()
 
 
-def project_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_entries_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the lookups to the entries that the plate feed uses, each with its key and label."""
     tables = Tables(spark, data_dir)
 
@@ -42,7 +42,7 @@ def project_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def attach_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+def wells_with_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each well with the model and site of every register entry that it matches."""
     tables = Tables(spark, data_dir)
     wells, register = tables.wells.select(ROW_ORDER, "instrument_id"), tables.instruments
@@ -50,21 +50,21 @@ def attach_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_all(wells, with_model_names(register), "instrument_id", supplied)
 
 
-def attach_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def wells_with_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each well with the name of every site that its instruments lead to."""
     tables = Tables(spark, data_dir)
     placed = with_model_and_site(tables.wells, tables.instruments, tables.sites)
     return placed.select(ROW_ORDER, "instrument_id", "supplier_site_id", "supplier_site_name")
 
 
-def attach_assay(spark: SparkSession, data_dir: str) -> DataFrame:
+def wells_with_assays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each well with the class of every assay entry that it matches."""
     tables = Tables(spark, data_dir)
     assays = broadcast_if_small(tables.assays.select("test_type_id", "test_type_psm"))
     return join_natural(tables.wells.select(ROW_ORDER, "test_type_id"), assays)
 
 
-def attach_error_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def wells_with_error_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each error-coded well with every catalogue entry for its code, from any supplier."""
     tables = Tables(spark, data_dir)
     coded = tables.wells.where(well_has_code()).select(ROW_ORDER, "error_type_id")
@@ -72,30 +72,30 @@ def attach_error_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_all(coded, tables.error_types, "error_type_id", supplied)
 
 
-def filter_assays(spark: SparkSession, data_dir: str) -> DataFrame:
+def wells_of_reported_assays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the wells that pass the details report's choice of assay classes."""
     tables = Tables(spark, data_dir)
     wells, assays = tables.wells.select(ROW_ORDER, "test_type_id"), selected_assays(tables.assays)
     return attach_all(wells, assays, "test_type_id", ["test_type_psm"], "inner")
 
 
-def filter_has_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def coded_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the wells that carry an error code, which the details report starts from."""
     return Tables(spark, data_dir).wells.where(well_has_code())
 
 
-def filter_error_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the wells with a positive error count, which the rates report starts from."""
     return Tables(spark, data_dir).wells.where(well_failed())
 
 
-def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_well_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the plate, well number, date text and month label derived for each well."""
     derived = with_printed_columns(with_plate(Tables(spark, data_dir).wells))
     return derived.select(ROW_ORDER, "plate", "well_number", "test_date", "test_month_year")
 
 
-def project_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the details report in its final columns, without saving or publishing it."""
     return details_from(Tables(spark, data_dir))
 
@@ -111,16 +111,16 @@ def plates_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_monthly(with_plate(Tables(spark, data_dir).wells))
 
 
-def attach_monthly_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each numerator of the rates beside its denominator."""
     return rates_from(Tables(spark, data_dir)).drop("percentage")
 
 
-def percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the percentage that each group of the rates comes to."""
     return rates_from(Tables(spark, data_dir)).select(*RATE_KEYS, "percentage")
 
 
-def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rates_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rates report in its printed order, without saving or publishing it."""
     return rates_from(Tables(spark, data_dir), ordered=True)

@@ -28,15 +28,15 @@ def _code_lists(tables: Tables) -> DataFrame:
     return tables.samples.select(ROW_ORDER, "error_code_list")
 
 
-def filter_model_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tests that the report keeps, once for each register entry that admits them."""
     tables = Tables(spark, data_dir)
     return family_samples(tables.samples.select(ROW_ORDER, "instrument_id"), tables.instruments)
 
 
-def assign_internal_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def internal_id_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the feed row and register entry that each ``internal_id`` of the report stands for."""
-    numbered = with_internal_ids(filter_model_family(spark, data_dir))
+    numbered = with_internal_ids(family_tests(spark, data_dir))
     return numbered.select("internal_id", ROW_ORDER, "register_row")
 
 
@@ -45,14 +45,14 @@ def split_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_slots(_code_lists(Tables(spark, data_dir)))
 
 
-def unpivot_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the wide form into nine rows per test, unused slots included."""
     return stack_slots(split_code_slots(spark, data_dir).drop("dropped_items"))
 
 
-def filter_used_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def used_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the slots that hold a code, and the first slot of each test without one."""
-    return keep_used_slots(unpivot_code_slots(spark, data_dir))
+    return keep_used_slots(all_code_slots(spark, data_dir))
 
 
 def flag_repeated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +61,19 @@ def flag_repeated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.select(ROW_ORDER, "name", "error_code", "is_repeat")
 
 
-def drop_repeated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each test's distinct codes in their first slots."""
     slots = explode_first_slots(_code_lists(Tables(spark, data_dir)))
     return slots.select(ROW_ORDER, "name", "error_code")
 
 
-def concat_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_slot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each used slot a text key of test and code, which the repeats of a code share."""
     key = joined_key(ROW_ORDER, "error_code").alias("test_and_code")
     return explode_slots(_code_lists(Tables(spark, data_dir))).select(ROW_ORDER, "name", key)
 
 
-def filter_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_catalogue_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sample supplier's part of the catalogue, with the tests that raised each code."""
     tables = Tables(spark, data_dir)
     raised = explode_codes(tables.samples).groupBy(F.col("error_code").alias("error_type_id"))
@@ -83,17 +83,17 @@ def filter_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(ROW_ORDER, "error_type_id", "error_type_name", tests)
 
 
-def attach_code_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each test's distinct codes with the description that the catalogue has for them."""
     error_types = Tables(spark, data_dir).error_types
-    return with_descriptions(drop_repeated_codes(spark, data_dir), error_types)
+    return with_descriptions(first_code_slots(spark, data_dir), error_types)
 
 
-def override_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def printed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same descriptions after the fixed ones have replaced the catalogue's."""
-    return with_overrides(attach_code_description(spark, data_dir))
+    return with_overrides(catalogue_descriptions(spark, data_dir))
 
 
-def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_errors_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sample report rid of its helper columns, without saving or publishing it."""
     return sample_errors_from(Tables(spark, data_dir))

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labqc.functions import exact_column
 from labqc.functions.cells import MISSING_TEXT, cell_text, parse_as
+from labqc.functions.text import plain_number
 from labqc.operators.joins import pin_for_join
 from labqc.schemas import ROW_ORDER
 from labqc.sources.workspace import pin
@@ -30,9 +32,19 @@ MAX_ORDERED_PARTS = 100_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of CSV files, replacing earlier output. Text keeps its spaces."""
-    writer = rows.write.options(**DIALECT, **TIMESTAMP_FORMATS, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    """Write ``rows`` as a folder of CSV files, replacing earlier output.
+
+    Text keeps its spaces, lists become JSON, and numbers are plain decimals: Spark by itself would
+    print the instrument 31122977 as ``3.1122977E7``.
+    """
+    spelt = {}
+    for name, kind in rows.dtypes:
+        if kind == "double":
+            spelt[name] = plain_number(exact_column(name))
+        elif kind.startswith(("array", "map", "struct")):
+            spelt[name] = F.to_json(exact_column(name))
+    writer = rows.withColumns(spelt).write.options(**DIALECT, **TIMESTAMP_FORMATS)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").csv(path)
 
 
 def write_csv_in_order(rows: DataFrame, path: str, parts: int = 1) -> None:

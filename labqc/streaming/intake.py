@@ -16,7 +16,7 @@ from labqc.sources.deliveries import ACCEPTED, content_digest, feed_rows, inspec
 from labqc.sources.stored import BatchLog, VersionedTable
 from labqc.sources.tasks import concurrently
 from labqc.sources.workspace import pin
-from labqc.streaming.job import StreamJob
+from labqc.streaming.job import FILES_PER_BATCH, StreamJob
 
 REPEATED = "repeated"
 
@@ -88,6 +88,20 @@ class DeliveryStream(StreamJob):
             for table, columns in FEED_COLUMNS.items()
         }
 
+    def watch_files(self, shared_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Stream the files that land as ``<shared_dir>/<feed>/<any name>.csv``, one row each.
+
+        A file's id is the ``xxhash64`` of its URI. Move files in whole, and never reuse a name.
+        """
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch)
+        path = F.col("_metadata.file_path")
+        return reader.text(f"{shared_dir}/*/*.csv", wholetext=True).select(
+            F.xxhash64(path).alias("file_id"),
+            F.split_part(path, F.lit("/"), F.lit(-2)).alias("table_name"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            F.col("value").alias("content"),
+        )
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._load_batch)
 

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from labqc.schemas import table_ddl
 from labqc.sources.workspace import shared_folder
 
+FILES_PER_BATCH = 1000
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and checkpoints in ``folder``, on shared storage.
@@ -30,7 +32,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def watch(self, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    def watch(self, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Stream the Parquet files that land in a folder, with the table's declared schema."""
         reader = self.spark.readStream.schema(table_ddl(self.source_table))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)

@@ -24,8 +24,6 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
         "spark.sql.maxMetadataStringLength": "1000",
-        # Each job runs on several inputs, and compiling its code takes longer than running it.
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

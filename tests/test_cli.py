@@ -9,7 +9,8 @@ from labqc import schemas
 from labqc.cli import main
 from labqc.plans.catalog import all_jobs
 from labqc.sources.tables import Tables
-from tests.support import csv_records
+from labqc.streaming.intake import DeliveryStream
+from tests.support import assert_same_rows, csv_records
 
 
 @pytest.fixture
@@ -95,3 +96,21 @@ def test_a_stream_catches_up_and_stops(spark, labqc, example_dir, tmp_path):
 def test_the_guide_lists_every_job():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(all_jobs())
+
+
+def test_csv_files_are_loaded_from_the_folder_they_land_in(spark, labqc, tmp_path):
+    def land(folder, name, content):
+        (tmp_path / "shared" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "shared" / folder / name).write_text(content)
+
+    content = ",".join(schemas.SAMPLE_COLUMNS) + '\n101,"A,B",KE\n102,NA,KE\n'
+    land(schemas.SAMPLE_FEED, "monday.csv", content)
+    land("stock", "monday.csv", content)
+    labqc("stream", "csv-files", tmp_path / "shared", tmp_path / "job")
+    land(schemas.SAMPLE_FEED, "monday again.csv", content)
+    labqc("stream", "csv-files", tmp_path / "shared", tmp_path / "job")
+
+    job = DeliveryStream(spark, str(tmp_path / "job"))
+    assert_same_rows(job.result(), [(schemas.SAMPLE_FEED, "KE", None, 1, 2, 1)])
+    statuses = job.receipts.read().select("status")
+    assert_same_rows(statuses, [("ok",), ("repeated",), ("unknown_table",)])

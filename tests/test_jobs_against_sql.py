@@ -1,14 +1,27 @@
 """Every job that has an SQL definition returns what DuckDB gives for it."""
 
+from pathlib import Path
+
 import pytest
 
+from labqc import plans
 from labqc.plans.catalog import all_jobs, sql_definition
+from labqc.sources.tasks import concurrently
 from tests.support import assert_matches_sql
 
 DEFINED_JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_equals_its_sql(spark, data_dir, name):
+def test_job_equals_its_sql(spark, medium_dir, awkward_dir, empty_dir, name):
     job = DEFINED_JOBS[name]
-    assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
+
+    def compare(data_dir):
+        assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
+
+    concurrently(spark, compare, [medium_dir, awkward_dir, empty_dir])
+
+
+def test_every_sql_file_belongs_to_a_job():
+    files = Path(plans.__file__).parent.glob("*/sql/*.sql")
+    assert {path.stem for path in files} == set(DEFINED_JOBS)

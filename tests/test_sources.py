@@ -14,7 +14,7 @@ from labqc.sources.csv_tables import read_csv, write_csv, write_csv_in_order
 from labqc.sources.tables import Tables
 from labqc.sources.transfer import table_manifest, transfer_tables
 from labqc.sources.workspace import shared_folder, work_folder
-from tests.support import assert_same_rows, day, failing, read_rows, tuples
+from tests.support import assert_same_rows, csv_records, day, failing, read_rows, tuples
 
 
 def test_csv_is_read_by_name_with_declared_types(spark, tmp_path):
@@ -73,6 +73,17 @@ def test_an_empty_table_is_written_as_a_header(spark, tmp_path):
     assert [path.read_text() for path in (tmp_path / "empty").glob("*.csv")] == ["a,b\n"]
 
 
+def test_numbers_are_written_as_plain_decimals_and_lists_as_json(spark, tmp_path):
+    values = [(31122977.0, ["a", "b"]), (100 / 3, []), (None, None)]
+    rows = spark.createDataFrame(values, "`a.b` double, codes array<string>")
+    write_csv(rows, str(tmp_path / "table"))
+    assert csv_records(tmp_path / "table") == [
+        {"a.b": "31122977", "codes": '["a","b"]'},
+        {"a.b": repr(100 / 3), "codes": "[]"},
+        {"a.b": "NA", "codes": "NA"},
+    ]
+
+
 def test_copies_are_exact_replace_older_ones_and_spare_other_tables(spark, awkward_dir, tmp_path):
     source, target = Tables(spark, awkward_dir), Tables(spark, str(tmp_path))
     target.write(schemas.PLATE_FEED, spark.range(3))
