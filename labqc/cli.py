@@ -20,6 +20,7 @@ from labqc.session import build_session
 from labqc.sources.archive import Archive, Outbox
 from labqc.sources.jdbc import CONNECTIONS_PER_TABLE, Database
 from labqc.sources.storage import Storage
+from labqc.sources.stored import unused_folders
 from labqc.sources.tables import FILE_FORMATS, Tables, write_table
 from labqc.sources.transfer import transfer_tables
 from labqc.streaming.intake import DeliveryStream, StagedWellStream
@@ -125,6 +126,14 @@ def _stream(args: Arguments) -> None:
         job.catch_up(stream).show(truncate=40)
 
 
+def _unused(args: Arguments) -> None:
+    """Print the superseded data folders of a stream, merge or refresh, for a retention job."""
+    spark = _session()
+    for table in Storage(spark).names(args.folder):
+        for path in unused_folders(spark, f"{args.folder}/{table}"):
+            print(path)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -220,4 +229,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lookups", help="folder of lookup tables, for details and rates")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+
+    command("unused", _unused).add_argument("folder", help="that holds the job's tables")
     return parser

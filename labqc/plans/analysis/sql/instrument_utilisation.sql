@@ -4,8 +4,7 @@ WITH tests AS (
     FROM wells
     LEFT JOIN first_by_text USING (instrument_id)
     UNION ALL
-    SELECT 'sample', instrument_model, regexp_replace(instrument_id::VARCHAR, '\.0$', ''),
-        supplier_site_id, month_start, test_date
+    SELECT 'sample', instrument_model, instrument_text, supplier_site_id, month_start, test_date
     FROM samples
     LEFT JOIN first_by_number USING (instrument_id)
 ), days AS (

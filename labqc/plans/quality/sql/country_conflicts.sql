@@ -1,8 +1,7 @@
 WITH both_feeds AS (
     SELECT 'plate' AS feed, instrument_id, country_code, test_date FROM wells
     UNION ALL
-    SELECT 'sample', regexp_replace(instrument_id::VARCHAR, '\.0$', ''), country_code, test_date
-    FROM samples
+    SELECT 'sample', instrument_text, country_code, test_date FROM samples
 ), named AS (
     SELECT feed, instrument_id, country_code, count(*) AS tests,
         min(test_date) AS first_date, max(test_date) AS last_date

@@ -3,9 +3,13 @@ WITH cells AS (
     FROM (SELECT COLUMNS(* EXCLUDE (src_row))::VARCHAR FROM test_activity_plate)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'sample', column_name,
-        if(column_name = 'instrument_id', regexp_replace(cell, '\.0$', ''), cell)
-    FROM (SELECT COLUMNS(* EXCLUDE (src_row))::VARCHAR FROM test_activity_sample)
+    SELECT 'sample', column_name, cell
+    FROM (
+        SELECT instrument_text AS instrument_id,
+            COLUMNS(t.* EXCLUDE (src_row, instrument_id))::VARCHAR
+        FROM test_activity_sample t
+        JOIN samples s ON s.src_row = t.src_row
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), frequencies AS (
     SELECT feed, column_name, cell, count(*) AS n FROM cells GROUP BY ALL

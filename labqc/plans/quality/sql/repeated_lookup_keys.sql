@@ -3,7 +3,7 @@ WITH entries AS (
         [instrument_model, supplier_site_id::VARCHAR] AS payload
     FROM register
     UNION ALL
-    SELECT 'instrument_number', regexp_replace(instrument_number::VARCHAR, '\.0$', ''),
+    SELECT 'instrument_number', regexp_replace((instrument_number + 0)::VARCHAR, '\.0$', ''),
         [instrument_model, supplier_site_id::VARCHAR]
     FROM register
     UNION ALL
@@ -17,7 +17,7 @@ WITH entries AS (
 ), uses AS (
     SELECT 'instrument_text' AS lookup, instrument_id AS key_text FROM wells
     UNION ALL
-    SELECT 'instrument_number', regexp_replace(instrument_id::VARCHAR, '\.0$', '') FROM samples
+    SELECT 'instrument_number', instrument_text FROM samples
     UNION ALL
     SELECT 'test_type', test_type_id::VARCHAR FROM wells
     UNION ALL

@@ -8,7 +8,7 @@ WITH unmatched AS (
     SELECT 'plate_code', error_type_id, src_row
     FROM wells ANTI JOIN error_type USING (error_type_id)
     UNION ALL
-    SELECT 'sample_instrument', regexp_replace(instrument_id::VARCHAR, '\.0$', ''), src_row
+    SELECT 'sample_instrument', instrument_text, src_row
     FROM samples ANTI JOIN first_by_number USING (instrument_id)
     UNION ALL
     SELECT 'sample_assay', test_type_id::VARCHAR, src_row

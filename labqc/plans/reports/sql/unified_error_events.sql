@@ -7,9 +7,9 @@ LEFT JOIN first_sites USING (supplier_site_id)
 LEFT JOIN first_codes USING (error_type_id)
 WHERE error_type_id IS NOT NULL
 UNION ALL
-SELECT 'sample', src_row, error_code, error_type_description,
-    regexp_replace(instrument_id::VARCHAR, '\.0$', ''), instrument_model, supplier_site_id,
-    supplier_site_name, country_code, test_type_id, test_date, month_start
+SELECT 'sample', src_row, error_code, error_type_description, instrument_text,
+    instrument_model, supplier_site_id, supplier_site_name, country_code, test_type_id, test_date,
+    month_start
 FROM sample_codes
 LEFT JOIN first_by_number USING (instrument_id)
 LEFT JOIN first_sites USING (supplier_site_id)

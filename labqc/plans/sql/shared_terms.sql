@@ -10,6 +10,8 @@ WITH wells AS (
     FROM test_activity_plate
 ), samples AS (
     SELECT *,
+        -- Adding zero turns a negative zero into the ordinary one.
+        regexp_replace((instrument_id + 0)::VARCHAR, '\.0$', '') AS instrument_text,
         string_split(error_code_list, ',') AS items,
         error_code_list IS NOT NULL AS fails,
         date_trunc('month', test_date)::DATE AS month_start,
@@ -116,7 +118,7 @@ WITH wells AS (
     FROM wells
     LEFT JOIN first_by_text USING (instrument_id)
     UNION ALL
-    SELECT 'sample', instrument_id::VARCHAR, supplier_site_id, country_code, month_start, fails,
+    SELECT 'sample', instrument_text, supplier_site_id, country_code, month_start, fails,
         test_type_id, is_patient_test, is_control_test, patient_test_error_flag,
         control_test_error_flag, excluded_test
     FROM samples

@@ -1,6 +1,6 @@
 """Parquet tables that change batch by batch and stay readable if a batch stops half way.
 
-Nothing here deletes a file. :meth:`VersionedTable.unused_folders` names what a retention job may.
+Nothing here deletes a file. :func:`unused_folders` names what a retention job may remove.
 """
 
 import json
@@ -63,15 +63,11 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last batch applied, or -1 before the first."""
-        names = Storage(self.spark).names(f"{self.path}/versions")
-        return max((int(name.removesuffix(".json")) for name in names), default=-1)
+        return _last_version(Storage(self.spark), self.path)
 
     def folders(self) -> dict[str, str]:
         """Each partition with its current folder, relative to the table."""
-        version = self.version()
-        if version < 0:
-            return {}
-        return json.loads(Storage(self.spark).read_text(self._index(version)))
+        return _current_folders(Storage(self.spark), self.path)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
@@ -103,7 +99,7 @@ class VersionedTable:
         index = {key: kept for key, kept in self.folders().items() if key not in partitions}
         for name in storage.names(f"{self.path}/{folder}"):
             index[name.removeprefix("part=")] = f"{folder}/{name}"
-        storage.write_text(self._index(batch_id), json.dumps(index, indent=1, sort_keys=True))
+        storage.write_text(_index_path(self.path, batch_id), json.dumps(index, indent=1))
 
     def upsert(
         self, batch_id: int, rows: DataFrame, keys: Sequence[str], keys_move: bool = False
@@ -123,18 +119,36 @@ class VersionedTable:
         self.replace(batch_id, partitions, kept.unionByName(rows))
         return partitions
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that the current version does not use. Ask while no batch is running."""
-        storage, used = Storage(self.spark), set(self.folders().values())
-        stored = (
-            f"data/{batch}/{name}"
-            for batch in storage.names(f"{self.path}/data")
-            for name in storage.names(f"{self.path}/data/{batch}")
-        )
-        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
-
-    def _index(self, version: int) -> str:
-        return f"{self.path}/versions/{version}.json"
+
+def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The data folders of a :class:`VersionedTable` that its current version has left behind.
+
+    The folders of a batch that is still running are not among them.
+    """
+    storage = Storage(spark)
+    version = _last_version(storage, table_path)
+    used = set(_current_folders(storage, table_path).values())
+    written = (
+        f"data/{batch}/{partition}"
+        for batch in storage.names(f"{table_path}/data")
+        if version >= 0 and int(batch.partition("-")[0]) <= version
+        for partition in storage.names(f"{table_path}/data/{batch}")
+    )
+    return [f"{table_path}/{folder}" for folder in written if folder not in used]
+
+
+def _index_path(table_path: str, version: int) -> str:
+    return f"{table_path}/versions/{version}.json"
+
+
+def _last_version(storage: Storage, table_path: str) -> int:
+    names = storage.names(f"{table_path}/versions")
+    return max((int(name.removesuffix(".json")) for name in names), default=-1)
+
+
+def _current_folders(storage: Storage, table_path: str) -> dict[str, str]:
+    version = _last_version(storage, table_path)
+    return json.loads(storage.read_text(_index_path(table_path, version))) if version >= 0 else {}
 
 
 def _read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:

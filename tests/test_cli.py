@@ -4,10 +4,12 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from labqc import schemas
 from labqc.cli import main
 from labqc.plans.catalog import all_jobs
+from labqc.sources.stored import VersionedTable
 from labqc.sources.tables import Tables
 from labqc.streaming.intake import DeliveryStream
 from tests.support import assert_same_rows, csv_records
@@ -95,7 +97,7 @@ def test_a_stream_catches_up_and_stops(spark, labqc, example_dir, tmp_path):
 
 def test_the_guide_lists_every_job():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(all_jobs())
+    assert set(re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE)) == set(all_jobs())
 
 
 def test_csv_files_are_loaded_from_the_folder_they_land_in(spark, labqc, tmp_path):
@@ -114,3 +116,13 @@ def test_csv_files_are_loaded_from_the_folder_they_land_in(spark, labqc, tmp_pat
     assert_same_rows(job.result(), [(schemas.SAMPLE_FEED, "KE", None, 1, 2, 1)])
     statuses = job.receipts.read().select("status")
     assert_same_rows(statuses, [("ok",), ("repeated",), ("unknown_table",)])
+
+
+def test_superseded_folders_are_listed_and_left_in_place(spark, labqc, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "counts"), "id bigint", F.lit("all"))
+    for batch_id in range(2):
+        table.replace(batch_id, ["all"], spark.range(1))
+    (tmp_path / "notes" / "data" / "kept").mkdir(parents=True)
+    (superseded,) = tmp_path.glob("counts/data/0-*/part=all")
+    assert labqc("unused", tmp_path).split() == [str(superseded)]
+    assert superseded.exists()

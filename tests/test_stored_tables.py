@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labqc.sources.storage import Storage
-from labqc.sources.stored import BatchLog, VersionedTable
+from labqc.sources.stored import BatchLog, VersionedTable, unused_folders
 from tests.support import assert_same_rows, failing
 
 SCHEMA = "key int, month string"
@@ -29,7 +29,8 @@ def test_an_upsert_rewrites_only_the_partitions_concerned(table, rows):
     assert_same_rows(table.read(), [(1, "jan"), (2, "feb"), (None, "feb"), (3, "feb")])
     assert set(table.folders()) == {"jan", "feb"}
     assert table.folders()["jan"] == before["jan"]
-    assert table.unused_folders() == [f"{table.path}/{before[month]}" for month in ("feb", "mar")]
+    superseded = [f"{table.path}/{before[month]}" for month in ("feb", "mar")]
+    assert unused_folders(table.spark, table.path) == superseded
 
 
 def test_a_batch_is_applied_only_once(table, rows):
@@ -42,6 +43,7 @@ def test_a_batch_that_stops_half_way_is_invisible_until_it_is_rerun(table, rows,
     with pytest.raises(OSError, match="outage"):
         table.upsert(1, rows((4, "jan")), ["key"])
     assert_same_rows(table.read(["jan"]), [(1, "jan")])
+    assert unused_folders(table.spark, table.path) == []
     table.upsert(1, rows((4, "jan")), ["key"])
     assert_same_rows(table.read(["jan"]), [(1, "jan"), (4, "jan")])
 
