@@ -1,7 +1,7 @@
-"""Equi-joins in which a missing key can match a missing key, and size-checked broadcasts.
+"""Equi-joins in which a missing key matches a missing key, planned by the size of the other side.
 
-Nothing is broadcast without a check. A side that is too large takes part in an ordinary shuffle
-join instead, where adaptive execution splits the partitions of hot keys.
+Nothing is broadcast without a check. A side that is too large is shuffled instead, and the keys
+that crowd the feed are then salted, so that no task receives all rows of one key.
 """
 
 from collections.abc import Sequence
@@ -15,24 +15,9 @@ from labqc.sources.workspace import pin
 # Stored tables are compressed, so their limit is lower than the one for measured rows.
 BROADCAST_STORED_BYTES = 8 * 1024 * 1024
 BROADCAST_MEASURED_BYTES = 32 * 1024 * 1024
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored lookup for broadcast if its files are small; otherwise measure its rows."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_STORED_BYTES else pin_for_join(lookup)
-
-
-def pin_for_join(rows: DataFrame) -> DataFrame:
-    """Compute a derived table once, and mark it for broadcast if it measures small enough.
-
-    Spark would find that out too, but only after shuffling the other side of the join. A large
-    table gains from being pinned as well: Spark cannot split a hot key's partition when the other
-    side of the join comes straight out of an aggregate.
-    """
-    rows = pin(rows)
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_MEASURED_BYTES else rows.hint("merge")
+# A key with this share of the rows is hot, and is split this many ways.
+HOT_SHARE = 0.005
+SALTS = 10_000
 
 
 def join_null_safe(
@@ -48,7 +33,7 @@ def join_null_safe(
 
 
 def join_natural(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
-    """Join on every shared column other than ``src_row``, with null matching null."""
+    """Join on every shared column other than ``src_row``."""
     right = right.drop(ROW_ORDER)
     keys = [name for name in left.columns if name in right.columns]
     if not keys:
@@ -56,6 +41,54 @@ def join_natural(left: DataFrame, right: DataFrame, how: str = "left") -> DataFr
     return join_null_safe(left, right, keys, how)
 
 
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join with a stored table: by broadcast if its files are small, or else as a derived one."""
+    stored_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes <= BROADCAST_STORED_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_derived(rows, lookup, keys, how)
+
+
+def join_derived(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join with a table that has few rows per key: by broadcast if it measures small, else salted.
+
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Spark would find out the size too, but
+    only after shuffling ``rows``.
+    """
+    other = pin(other)
+    if _fits_a_broadcast(other):
+        return join_null_safe(rows, F.broadcast(other), keys, how)
+    ways = F.when(F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys)), SALTS).otherwise(1)
+    # The salt follows from the row, so a recomputed task sends it the same way.
+    identity = [ROW_ORDER] if ROW_ORDER in rows.columns else rows.columns
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), ways))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep each row whose key occurs in ``keys``, once, with null matching null."""
-    return join_null_safe(rows, pin_for_join(keys.distinct()), keys.columns, "left_semi")
+    """Keep each row whose key occurs in ``keys``, once."""
+    return join_derived(rows, keys.distinct(), keys.columns, "semi")
+
+
+def pin_for_joins(rows: DataFrame) -> DataFrame:
+    """Compute a table once for several joins on unique keys, marked for broadcast if it fits."""
+    rows = pin(rows)
+    return F.broadcast(rows) if _fits_a_broadcast(rows) else rows.hint("merge")
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_MEASURED_BYTES
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """At most ``1 / HOT_SHARE`` keys, among them all hot ones. A stream's are not known yet."""
+    if rows.isStreaming:
+        return []
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]

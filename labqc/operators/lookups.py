@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.cells import parse_number
 from labqc.functions.text import model_name
-from labqc.operators.joins import broadcast_if_small, join_null_safe
+from labqc.operators.joins import join_stored
 from labqc.operators.ordering import first_per_key
 from labqc.schemas import ROW_ORDER
 
@@ -34,10 +34,8 @@ def attach_all(
     match_nulls: bool = True,
 ) -> DataFrame:
     """Add ``columns`` from every lookup row with the same ``key``. Null matches null by default."""
-    lookup = broadcast_if_small(lookup.select(key, *columns))
-    if match_nulls:
-        return join_null_safe(rows, lookup, [key], how)
-    return rows.join(lookup, key, how).select(*rows.columns, *columns)
+    entries = lookup if match_nulls else lookup.where(F.col(key).isNotNull())
+    return join_stored(rows, entries.select(key, *columns), [key], how)
 
 
 def attach_first(

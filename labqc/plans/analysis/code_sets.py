@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from labqc.functions.codes import SLOT_NAMES, distinct_codes
 from labqc.functions.rates import sample_failed
 from labqc.operators.graph import with_components
-from labqc.operators.joins import pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.totals import code_set_totals
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin
@@ -95,9 +95,9 @@ def group_code_families(samples: DataFrame, min_tests: int = 3, one_in: int = 10
     edges = links.select("code_a", "code_b")
     codes = with_components(count_codes(code_sets), "error_code", edges, "family")
     sizes = codes.groupBy("family").agg(F.count("*").alias("family_codes"))
+    members = code_sets.withColumn("error_code", F.explode("codes"))
     reach = (
-        code_sets.withColumn("error_code", F.explode("codes"))
-        .join(pin_for_join(codes.select("error_code", "family")), "error_code")
+        join_derived(members, codes.select("error_code", "family"), ["error_code"])
         .select("family", "codes", "tests")
         .distinct()
         .groupBy("family")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_start
 from labqc.functions.rates import is_bad_day, ratio
-from labqc.operators.joins import join_null_safe, pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.lookups import attach_placement
 from labqc.operators.totals import counts, dated_on_instrument, pooled_totals, sums, well_totals
 from labqc.sources.tables import Tables
@@ -26,7 +26,7 @@ def measure_utilisation(
     months = days.groupBy(*kind, "instrument_id", "supplier_site_id", month_start()).agg(
         F.count("*").alias("active_days"), *sums("tests")
     )
-    paired = join_null_safe(months, pin_for_join(full_days), kind)
+    paired = join_derived(months, full_days, kind)
     capacity = F.col("active_days") * F.col("full_day")
     return paired.withColumn("utilisation", ratio("tests", capacity))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_folder, month_start
-from labqc.operators.joins import keep_matching, pin_for_join
+from labqc.operators.joins import join_derived, keep_matching
 from labqc.plans.corrections.staging import invalid_wells, latest_wells, load_order, valid_wells
 from labqc.schemas import PLATE_FEED, ROW_ORDER, STAGED_WELLS, WELL_COLUMNS, table_ddl
 from labqc.sources.stored import BatchLog, VersionedTable
@@ -59,8 +59,8 @@ class StoredFeed:
         corrections = pin(latest_wells(valid_wells(staged)))
         changes = pin(effective_changes(self.table.read(), corrections))
         months = self.table.partitions_of(changes.select(F.inline("months")))
-        changed_ids = pin_for_join(changes.select("test_record_id"))
-        kept = self.table.read(months).join(changed_ids, "test_record_id", "anti")
+        changed_ids = changes.select("test_record_id")
+        kept = join_derived(self.table.read(months), changed_ids, ["test_record_id"], "anti")
         self.table.replace(load_no, months, kept.unionByName(changes.drop("months")), regroup=False)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.cells import DECIMAL, FLAG_WORDS, cell_text, parse_separated_date
 from labqc.functions.csv_text import csv_cells, csv_records
-from labqc.operators.joins import pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.totals import counts, sums, union_all
 from labqc.schemas import FEED_COLUMNS
 from labqc.sources.deliveries import (
@@ -47,9 +47,9 @@ def check_files(files: DataFrame) -> DataFrame:
     repeated = (
         checked.groupBy("table_name", "digest")
         .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .where((F.col("copies") > 1) & F.col("digest").isNotNull())
     )
-    return checked.join(pin_for_join(repeated), ["table_name", "digest"], "left").select(
+    return join_derived(checked, repeated, ["table_name", "digest"]).select(
         *checked.drop("digest").columns, F.nullif("original", "file_id").alias("duplicate_of")
     )
 

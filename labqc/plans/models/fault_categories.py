@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc.functions.rates import ratio, well_failed
-from labqc.operators.joins import pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.lookups import PLATE_SUPPLIER_ID, SAMPLE_SUPPLIER_ID, supplier_codes
 from labqc.operators.ordering import first_per_key, top_per_key
 from labqc.operators.totals import code_set_totals, counts, sums, union_labelled
@@ -124,16 +124,16 @@ def compare_categories(wells: DataFrame, samples: DataFrame, error_types: DataFr
     over the sample rate.
     """
     code_sets = pin(code_set_totals(samples))
-    categories = pin_for_join(categorise_codes(error_types, code_sets))
+    categories = pin(categorise_codes(error_types, code_sets))
     failed_wells = (
         wells.where(well_failed())
         .groupBy(F.array("error_type_id").alias("codes"))
         .agg(F.count("*").alias("tests"))
     )
+    failures = union_labelled("feed", plate=failed_wells, sample=code_sets)
+    raised = failures.withColumn("error_code", F.explode("codes"))
     hits = (
-        union_labelled("feed", plate=failed_wells, sample=code_sets)
-        .withColumn("error_code", F.explode("codes"))
-        .join(categories, ["feed", "error_code"], "left")
+        join_derived(raised, categories, ["feed", "error_code"])
         .fillna(UNCATEGORISED, ["category_no"])
         .select("category_no", "feed", "codes", "tests")
         .distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.rates import ratio, well_failed
 from labqc.functions.records import plate_of, position_of
-from labqc.operators.joins import join_null_safe, pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.lookups import attach_placement
 from labqc.operators.totals import plate_totals
 from labqc.sources.tables import Tables
@@ -56,7 +56,7 @@ def score_anomalies(wells: DataFrame, instruments: DataFrame) -> DataFrame:
         *(F.struct(F.col(f"{s}_score").alias("size"), F.lit(s).alias("name")) for s in SIGNALS)
     )
     return (
-        join_null_safe(plates, pin_for_join(norms), [MODEL])
+        join_derived(plates, norms, [MODEL])
         .join(_code_rarity(plates), "plate", "left")
         .withColumns(signals)
         .select("plate", "instrument_id", MODEL, "test_date", "wells", "failed", *signals)
@@ -107,7 +107,7 @@ def _code_rarity(plates: DataFrame) -> DataFrame:
         .withColumn("share", F.col("count") / F.sum("count").over(model))
         .select(MODEL, "code", F.when(excess > 1e-9, excess).alias("rarity"))
     )
-    rated = join_null_safe(raised, pin_for_join(rarities), [MODEL, "code"])
+    rated = join_derived(raised, rarities, [MODEL, "code"])
     return rated.groupBy("plate").agg(F.sum("rarity").alias("codes_score"))
 
 

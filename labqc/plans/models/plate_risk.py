@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labqc.functions.rates import is_bad_plate
-from labqc.operators.joins import pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.totals import dated_on_instrument, plate_parts, sums, whole_plates
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin, work_folder
@@ -39,15 +39,13 @@ def plate_features(parts: DataFrame) -> DataFrame:
     """
     plates = dated_on_instrument(whole_plates(parts, PLATE_VALUES))
     dated_parts = dated_on_instrument(parts)
-    return (
-        plates.join(_own_history(plates, dated_parts), "plate", "left")
-        .join(pin_for_join(_instrument_history(dated_parts)), ["instrument_id", "test_date"])
-        .select(
-            "plate",
-            *PLATE_VALUES,
-            is_bad_plate().alias("is_bad"),
-            *map(_relative_rate, LOOKBACK_DAYS, RATE_FEATURES),
-        )
+    with_own = plates.join(_own_history(plates, dated_parts), "plate", "left")
+    history = _instrument_history(dated_parts)
+    return join_derived(with_own, history, ["instrument_id", "test_date"]).select(
+        "plate",
+        *PLATE_VALUES,
+        is_bad_plate().alias("is_bad"),
+        *map(_relative_rate, LOOKBACK_DAYS, RATE_FEATURES),
     )
 
 

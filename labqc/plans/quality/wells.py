@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_label, month_start
 from labqc.functions.rates import well_failed, well_has_code
-from labqc.operators.joins import join_null_safe, pin_for_join
+from labqc.operators.joins import join_derived, join_null_safe
 from labqc.operators.lookups import attach_all, selected_assays
 from labqc.operators.totals import sums
 from labqc.schemas import ROW_ORDER, WELL_COLUMNS
@@ -24,7 +24,7 @@ def find_repeated_wells(wells: DataFrame) -> DataFrame:
     )
     suspects = hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
     versions = (
-        hashed.join(pin_for_join(suspects), "id_hash", "semi")
+        join_derived(hashed, suspects, ["id_hash"], "semi")
         .groupBy("test_record_id", *compared)
         .agg(
             F.count("*").alias("copies"),

@@ -15,14 +15,19 @@ from labqc.sources.workspace import work_folder
 EVENT_PARTITIONS = ("feed", "month_start")
 
 
-def error_events(
-    wells: DataFrame,
-    samples: DataFrame,
+def well_events(wells: DataFrame) -> DataFrame:
+    """The wells that carry a code, with that as their ``error_code``."""
+    return wells.where(well_has_code()).withColumnRenamed("error_type_id", "error_code")
+
+
+def describe_events(
+    plate_events: DataFrame,
+    sample_events: DataFrame,
     instruments: DataFrame,
     sites: DataFrame,
     error_types: DataFrame,
 ) -> DataFrame:
-    """One described row per error-coded well, and per sample test and distinct code.
+    """Unite rows of both feeds that each have one ``error_code``, and add what the lookups know.
 
     Unlike the published reports this has no assay or model filter, and lookups never multiply rows.
     """
@@ -45,12 +50,11 @@ def error_events(
             month_start(),
         )
 
-    coded_wells = wells.where(well_has_code()).withColumnRenamed("error_type_id", "error_code")
-    sample_events = describe(explode_codes(samples), supplier_codes(error_types))
+    described_samples = describe(sample_events, supplier_codes(error_types))
     return union_labelled(
         "feed",
-        plate=describe(coded_wells, error_types),
-        sample=sample_events.withColumn("instrument_id", plain_number("instrument_id")),
+        plate=describe(plate_events, error_types),
+        sample=described_samples.withColumn("instrument_id", plain_number("instrument_id")),
     )
 
 
@@ -60,7 +64,7 @@ def unified_error_events(
     """Store the errors of both feeds as one described table, divided by feed and month."""
     tables = Tables(spark, data_dir)
     # Ranges give each task an equal share of few months: no crowded task, and no tiny files.
-    wells = tables.wells.repartitionByRange("test_date", ROW_ORDER)
-    samples = tables.samples.repartitionByRange("test_date", ROW_ORDER)
-    events = error_events(wells, samples, tables.instruments, tables.sites, tables.error_types)
+    plate = well_events(tables.wells).repartitionByRange("test_date", ROW_ORDER)
+    sample = explode_codes(tables.samples).repartitionByRange("test_date", ROW_ORDER)
+    events = describe_events(plate, sample, tables.instruments, tables.sites, tables.error_types)
     return store_table(events, f"{work_folder(spark, output_dir)}/error_events", EVENT_PARTITIONS)

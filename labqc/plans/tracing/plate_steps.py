@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc.functions.rates import well_failed, well_has_code
-from labqc.operators.joins import broadcast_if_small, join_natural
 from labqc.operators.lookups import attach_all, selected_assays, with_model_names
 from labqc.operators.totals import union_labelled
 from labqc.plans.quality.keys import entries_in_use
@@ -60,8 +59,8 @@ def wells_with_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def wells_with_assays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each well with the class of every assay entry that it matches."""
     tables = Tables(spark, data_dir)
-    assays = broadcast_if_small(tables.assays.select("test_type_id", "test_type_psm"))
-    return join_natural(tables.wells.select(ROW_ORDER, "test_type_id"), assays)
+    wells = tables.wells.select(ROW_ORDER, "test_type_id")
+    return attach_all(wells, tables.assays, "test_type_id", ["test_type_psm"])
 
 
 def wells_with_error_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labqc.functions import exact_column
 from labqc.functions.cells import MISSING_TEXT, cell_text, parse_as
 from labqc.functions.text import plain_number
-from labqc.operators.joins import pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.schemas import ROW_ORDER
 from labqc.sources.workspace import pin
 
@@ -125,7 +125,7 @@ def _number_records(rows: DataFrame) -> DataFrame:
         .select(*split, (records_so_far - F.col("last_id")).alias("_shift"))
     )
     return (
-        scanned.join(pin_for_join(shifts), split)
+        join_derived(scanned, shifts, split)
         .select((F.col("_id") + F.col("_shift")).alias(ROW_ORDER), "*")
         .drop(*split, "_id", "_shift")
     )

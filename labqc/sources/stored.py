@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from labqc.operators.joins import join_null_safe, pin_for_join
+from labqc.operators.joins import join_null_safe, pin_for_joins
 from labqc.sources.storage import Storage
 
 
@@ -109,7 +109,7 @@ class VersionedTable:
         Only the partitions concerned are rewritten, and they are returned. Set ``keys_move`` if a
         key's partition can change; the whole table's keys are then searched for its old one.
         """
-        rows = pin_for_join(rows)
+        rows = pin_for_joins(rows)
         new_keys = rows.select(*keys)
         concerned = rows
         if keys_move:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from labqc import schemas
 from labqc.functions.dates import month_folder, month_start
 from labqc.functions.rates import sample_failed, well_failed
-from labqc.operators.joins import keep_matching, pin_for_join
+from labqc.operators.joins import join_derived, keep_matching
 from labqc.operators.totals import counts, union_labelled
 from labqc.plans.corrections.merge import QUARANTINE_SCHEMA
 from labqc.plans.corrections.staging import invalid_wells, load_order, valid_wells
@@ -119,8 +119,8 @@ class DeliveryStream(StreamJob):
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
         receipts = pin(self._receipts_for(files, batch_id))
-        new_ids = pin_for_join(receipts.where(F.col("status") == ACCEPTED).select("file_id"))
-        new_files = files.join(new_ids, "file_id", "semi")
+        new_ids = receipts.where(F.col("status") == ACCEPTED).select("file_id")
+        new_files = join_derived(files, new_ids, ["file_id"], "semi")
 
         def append(table: str) -> None:
             self.feeds[table].write(batch_id, feed_rows(new_files, table))

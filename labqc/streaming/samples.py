@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labqc.functions.dates import month_folder, week_start
-from labqc.operators.joins import pin_for_join
+from labqc.operators.joins import join_derived
 from labqc.operators.slots import explode_codes
 from labqc.operators.totals import counts, dated_on_instrument, sums
 from labqc.schemas import SAMPLE_FEED
@@ -82,7 +82,7 @@ class EpisodeStream(StreamJob):
         in_reach = (F.col("end_date") >= F.col("reach_start")) & (
             F.col("start_date") <= F.col("reach_end")
         )
-        reopened = pin(table.read().join(pin_for_join(reach), list(SERIES)).where(in_reach))
+        reopened = pin(join_derived(table.read(), reach, SERIES, "inner").where(in_reach))
         renewed = pin(episodes(new_days.unionByName(reopened.select(*SERIES, F.inline("days")))))
         months = table.partitions_of(renewed.unionByName(reopened, allowMissingColumns=True))
         kept = table.read(months).join(reopened, [*SERIES, "start_date"], "anti")
