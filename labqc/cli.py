@@ -15,10 +15,11 @@ from labqc.errors import InputError, LabqcError
 from labqc.plans.catalog import all_jobs, job_options
 from labqc.plans.workflow.full_run import FullRun
 from labqc.plans.workflow.report_runs import PlateMode, report_on_plates, report_on_samples
-from labqc.plans.workflow.snapshot import export_schemas
+from labqc.plans.workflow.snapshot import export_schemas, pull_new_rows
+from labqc.schemas import ROW_ORDER
 from labqc.session import build_session
 from labqc.sources.archive import Archive, Outbox
-from labqc.sources.jdbc import CONNECTIONS_PER_TABLE, Database
+from labqc.sources.jdbc import CONNECTIONS_PER_TABLE, Database, TableName
 from labqc.sources.storage import Storage
 from labqc.sources.stored import unused_folders
 from labqc.sources.tables import FILE_FORMATS, Tables, write_table
@@ -83,6 +84,12 @@ def _snapshot(args: Arguments) -> None:
     print(*export_schemas(_database(args), args.schemas, args.folder), sep="\n")
 
 
+def _pull(args: Arguments) -> None:
+    """Land the rows that a database table has gained since the last pull, for a stream to read."""
+    table = TableName(args.schema, args.table)
+    print(f"landed {pull_new_rows(_database(args), table, args.landing_dir, args.key)} rows")
+
+
 def _copy(args: Arguments) -> None:
     """Copy named tables from one folder to another, replacing older copies."""
     source, target = (Tables(_session(), root, args.format) for root in (args.source, args.target))
@@ -172,10 +179,12 @@ def _add_jobs(run: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--url", required=True, help="JDBC URL of the database")
-    database.add_argument("--schemas", nargs="+", required=True, help="the feeds' schema first")
     database.add_argument("--options-file", type=Path, help="JSON of JDBC options: user, password")
     database.add_argument("--connections-per-table", type=int, default=CONNECTIONS_PER_TABLE)
 
+    schemas = argparse.ArgumentParser(add_help=False)
+    schemas.add_argument("--schemas", nargs="+", required=True, help="the feeds' schema first")
+
     outbox = argparse.ArgumentParser(add_help=False)
     outbox.add_argument("--output-dir", required=True, help="for the latest copy of each report")
     outbox.add_argument("--archive-dir", required=True, help="for the dated editions")
@@ -206,7 +215,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     _add_jobs(command("run", _run))
-    command("snapshot", _snapshot, database).add_argument("--folder", required=True)
+    command("snapshot", _snapshot, database, schemas).add_argument("--folder", required=True)
+
+    pull = command("pull", _pull, database)
+    pull.add_argument("schema", help="as the database's catalogue spells it")
+    pull.add_argument("table", help="as the database's catalogue spells it")
+    pull.add_argument("landing_dir")
+    pull.add_argument("--key", default=ROW_ORDER, help="integer column that rises with each row")
 
     copy = command("copy", _copy)
     copy.add_argument("source")
@@ -218,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     plates.add_argument("--mode", choices=list(map(str, PlateMode)), default=PlateMode.BOTH)
     command("sample-report", _sample_report, inputs, outbox)
 
-    full_run = command("full-run", _full_run, database, outbox)
+    full_run = command("full-run", _full_run, database, schemas, outbox)
     full_run.add_argument("--work-dir", required=True)
     full_run.add_argument("--shared-dir", required=True)
 

@@ -79,21 +79,36 @@ def _relative_rate(days: int, name: str) -> Column:
 
 
 def train_risk_model(features: DataFrame) -> PipelineModel:
-    """Fit the model to the :func:`plate_features` of past plates."""
+    """Fit the model to the :func:`plate_features` of past plates.
+
+    An instrument's plates of one day mostly look alike, so equal plates become one weighted
+    example. The many passes of the fit then cost about the same however many plates there are.
+    """
+    inputs = [*RATE_FEATURES, "test_type_id", "country_code"]
     # One good and one bad plate without any history keep the fit defined for any training set.
     neutral = features.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label")
     )
-    labelled = features.withColumn("label", F.col("is_bad").cast("double"))
-    examples = pin(labelled.unionByName(neutral, allowMissingColumns=True))
+    examples = pin(
+        features.withColumn("label", F.col("is_bad").cast("double"))
+        .unionByName(neutral, allowMissingColumns=True)
+        .groupBy(*inputs, "label")
+        .agg(F.count("*").alias("plates"))
+        .sortWithinPartitions(*inputs, "label")
+    )
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES,
-        inputCols=[*RATE_FEATURES, "test_type_id", "country_code"],
+        inputCols=inputs,
         categoricalCols=["test_type_id"],
         outputCol="features",
     )
-    penalty = 1 / (COEFFICIENT_VARIANCE * examples.count())
-    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5)
+    (plates,) = examples.agg(*sums("plates")).first()
+    regression = LogisticRegression(
+        weightCol="plates",
+        regParam=1 / (COEFFICIENT_VARIANCE * plates),
+        standardization=False,
+        tol=1e-5,
+    )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

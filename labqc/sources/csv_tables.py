@@ -10,6 +10,7 @@ from labqc.functions.cells import MISSING_TEXT, cell_text, parse_as
 from labqc.functions.text import plain_number
 from labqc.operators.joins import join_derived
 from labqc.schemas import ROW_ORDER
+from labqc.sources.storage import replacing_writer
 from labqc.sources.workspace import pin
 
 DIALECT = {
@@ -43,8 +44,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
             spelt[name] = plain_number(exact_column(name))
         elif kind.startswith(("array", "map", "struct")):
             spelt[name] = F.to_json(exact_column(name))
-    writer = rows.withColumns(spelt).write.options(**DIALECT, **TIMESTAMP_FORMATS)
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").csv(path)
+    writer = replacing_writer(rows.withColumns(spelt)).options(**DIALECT, **TIMESTAMP_FORMATS)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def write_csv_in_order(rows: DataFrame, path: str, parts: int = 1) -> None:

@@ -5,12 +5,21 @@ Table data never passes through here; it is read and written by Spark's own sour
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 WORK_IN_PROGRESS = "_temporary"
 
 
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a table as a whole and marks it complete, in any session."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
+
+
 class Storage:
     """The file systems of a session, with its credentials and settings."""
 
@@ -66,7 +75,7 @@ class Storage:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Give a finished file its final name. An existing target is never replaced."""
+        """Give a finished file or folder its final name. An existing target is never replaced."""
         system, location = self._locate(target)
         if system.exists(location):
             raise FileExistsError(target)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from labqc.operators.joins import join_null_safe, pin_for_joins
-from labqc.sources.storage import Storage
+from labqc.sources.storage import Storage, replacing_writer
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -30,7 +30,7 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""
         folder = f"{self.path}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(folder)
+        replacing_writer(rows).parquet(folder)
         return _read_folders(self.spark, self.schema, [folder])
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from labqc import schemas
 from labqc.errors import InputError
 from labqc.functions.text import plain_text
 from labqc.sources.csv_tables import read_csv, read_csv_in_order, write_csv
-from labqc.sources.storage import Storage
+from labqc.sources.storage import Storage, replacing_writer
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -19,12 +19,12 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
     if file_format == "csv":
         write_csv(rows, path)
     else:
-        rows.write.mode("overwrite").format(file_format).save(path)
+        replacing_writer(rows).format(file_format).save(path)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path, partitionBy=list(partition_by))
+    replacing_writer(rows).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -33,9 +33,10 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def watch(self, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Stream the Parquet files that land in a folder, with the table's declared schema."""
+        """Stream the Parquet files that land under a folder, with the table's declared schema."""
         reader = self.spark.readStream.schema(table_ddl(self.source_table))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        return reader.parquet(landing_dir)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` goes to :meth:`DataStreamWriter.trigger`."""

@@ -104,12 +104,15 @@ def spark_settings(spark):
     original = {}
 
     def change(name, value):
-        original.setdefault(name, spark.conf.get(name))
+        original.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in original.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(autouse=True)

@@ -100,6 +100,11 @@ def test_the_guide_lists_every_job():
     assert set(re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE)) == set(all_jobs())
 
 
+def test_a_second_pull_finds_nothing_new(labqc, database, tmp_path):
+    command = ["pull", "--url", database.url, "REPORTING", "TEST_ACTIVITY_SAMPLE", tmp_path]
+    assert [labqc(*command), labqc(*command)] == ["landed 7 rows\n", "landed 0 rows\n"]
+
+
 def test_csv_files_are_loaded_from_the_folder_they_land_in(spark, labqc, tmp_path):
     def land(folder, name, content):
         (tmp_path / "shared" / folder).mkdir(parents=True, exist_ok=True)

@@ -11,7 +11,8 @@ from labqc.errors import InputError, TransferError
 from labqc.sources import archive, csv_tables
 from labqc.sources.archive import Archive
 from labqc.sources.csv_tables import read_csv, write_csv, write_csv_in_order
-from labqc.sources.tables import Tables
+from labqc.sources.storage import Storage
+from labqc.sources.tables import Tables, store_table
 from labqc.sources.transfer import table_manifest, transfer_tables
 from labqc.sources.workspace import shared_folder, work_folder
 from tests.support import assert_same_rows, csv_records, day, failing, read_rows, tuples
@@ -84,6 +85,16 @@ def test_numbers_are_written_as_plain_decimals_and_lists_as_json(spark, tmp_path
     ]
 
 
+def test_a_table_is_replaced_whole_and_marked_in_any_session(spark, spark_settings, tmp_path):
+    spark_settings("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark_settings("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for month in ("jan", "feb"):
+        rows = spark.createDataFrame([(1, month)], "n int, month string")
+        stored = store_table(rows, str(tmp_path / "table"), ("month",))
+    assert tuples(stored) == [(1, "feb")]
+    assert Storage(spark).is_complete(str(tmp_path / "table"))
+
+
 def test_copies_are_exact_replace_older_ones_and_spare_other_tables(spark, awkward_dir, tmp_path):
     source, target = Tables(spark, awkward_dir), Tables(spark, str(tmp_path))
     target.write(schemas.PLATE_FEED, spark.range(3))
