@@ -54,7 +54,7 @@ def measure_yield(wells: DataFrame, instruments: DataFrame) -> DataFrame:
 
     An id counts once, under the site and month of its first attempt.
     """
-    # The complement of a position sorts the other way round, and unlike a minus cannot overflow.
+    # The complement of a position sorts in reverse, and unlike a minus cannot overflow.
     earliest = F.struct("test_date", F.bitwise_not(ROW_ORDER))
     latest = F.struct("test_date", ROW_ORDER)
     per_id = (
