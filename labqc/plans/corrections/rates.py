@@ -82,7 +82,8 @@ class RefreshedRates:
     """The stored rates of a feed, kept up to date with loads of corrections.
 
     The feed is read only at the start. Its deciding wells and all corrections are logged beside
-    the report, and each load tallies just its own plates from that log, before and after.
+    the report, and each load tallies just its own plates from that log, before and after. The
+    lookups must stay as they were at the start; begin in a new folder when they change.
     """
 
     def __init__(self, folder: str, wells: DataFrame, instruments: DataFrame, sites: DataFrame):

@@ -72,7 +72,7 @@ def feed_texts(files: DataFrame, table: str) -> DataFrame:
     """The records of the files accepted for ``table``, as trimmed text under the feed's columns."""
     names = list(FEED_COLUMNS[table])
     # Each column is looked up in the header once per file, not once per record.
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
+    places = F.array(*(F.array_position("header", name).cast("int") for name in names))
     inspected = inspect_headers(files.where(F.col("table_name") == table))
     accepted = inspected.where(F.col("status") == ACCEPTED).withColumn("places", places)
     cells = (
