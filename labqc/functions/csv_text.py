@@ -16,7 +16,7 @@ _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # Most lines hold no quote, and are matched faster whole than cell by cell.
 _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
 # No record starts at a leading byte-order mark, at a line ending or at the end of the text.
-_RECORD = rf"(?!\A﻿|\r?\n|\z)(?:{_PLAIN_LINE}|{_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"(?!\A\ufeff|\r?\n|\z)(?:{_PLAIN_LINE}|{_CELL}(?:,{_CELL})*+)"
 _WHOLLY_QUOTED = r'(?s)\A *+"(.*)" *+\z'
 
 

@@ -1,6 +1,7 @@
 """A folder of named tables, each stored as ``<name>.parquet`` or ``<name>.csv``."""
 
 from collections.abc import Mapping
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,12 @@ class Tables:
         """Replace one table and leave the others alone."""
         write_table(rows, self.path(name), self.file_format)
 
+    def with_wells(self, wells: DataFrame) -> "Tables":
+        """The same tables, with other rows in place of the stored plate feed."""
+        tables = copy(self)
+        tables.wells = wells
+        return tables
+
     @cached_property
     def wells(self) -> DataFrame:
         """The plate feed: one row per well, with at most one error code."""

@@ -77,7 +77,9 @@ def test_the_routine_runs_step_by_step(labqc, database, tmp_path, destinations):
 def test_a_finished_full_run_has_nothing_left_to_do(labqc, database, tmp_path, destinations):
     source = ["--url", database.url, "--schemas", "reporting", "staging"]
     folders = ["--work-dir", tmp_path / "work", "--shared-dir", tmp_path / "shared"]
-    assert labqc("full-run", *source, *folders, *destinations).count("finished") == 6
+    finished = labqc("full-run", *source, *folders, *destinations).split()[1::2]
+    reports = ["error_codes", "error_percentages", "sample_errors"]
+    assert finished == ["export", "share", "stage", "condense", *reports]
     assert labqc("full-run", *source, *folders, *destinations) == ""
 
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from labqc import schemas
 from labqc.errors import InputError
+from labqc.plans.catalog import sql_definition
+from labqc.plans.reports.condensed import condense_wells
 from labqc.plans.reports.plate_details import details_from, error_details, plate_error_details
 from labqc.plans.reports.plate_rates import error_rates, plate_error_rates, rates_from
 from labqc.plans.reports.sample_codes import sample_error_codes, sample_errors, sample_errors_from
 from labqc.sources.tables import Tables
-from tests.support import csv_records, tuples
+from tests.support import assert_matches_sql, csv_records, tuples
 
 FIXED_TEXT = "Pipetted volume was not sufficient. Sample was not transferred"
 
@@ -59,6 +61,13 @@ def test_sample_report_numbers_tests_and_lists_their_distinct_codes(example):
     ]
 
 
+def test_a_condensed_feed_gives_the_same_plate_reports(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    condensed = tables.with_wells(condense_wells(tables.wells))
+    assert_matches_sql(details_from(condensed), sql_definition(plate_error_details), data_dir)
+    assert_matches_sql(rates_from(condensed), sql_definition(plate_error_rates), data_dir)
+
+
 def test_tests_without_an_instrument_can_be_left_out(example):
     lookups = (example.instruments, example.error_types, example.sites)
     report = sample_errors(example.samples, *lookups, match_nulls=False)
