@@ -75,7 +75,10 @@ def with_model_and_site(wells: DataFrame, instruments: DataFrame, sites: DataFra
 def count_affected(
     plated: DataFrame, instruments: DataFrame, sites: DataFrame, weight: Column | int = 1
 ) -> DataFrame:
-    """Count the distinct plates with a failed well per month, code, model, site and country."""
+    """Count the distinct plates with a failed well per month, code, model, site and country.
+
+    Each plate counts as ``weight``. As a column, that also tells versions of one plate apart.
+    """
     failures = plated.where(well_failed()).select("*", month_label(), F.lit(weight).alias("weight"))
     hits = with_model_and_site(failures, instruments, sites).select("plate", "weight", *RATE_KEYS)
     return hits.distinct().groupBy(*RATE_KEYS).agg(F.sum("weight").alias("plates_affected"))
@@ -84,7 +87,10 @@ def count_affected(
 def count_monthly(
     plated: DataFrame, order: ColumnOrName = ROW_ORDER, weight: Column | int = 1
 ) -> DataFrame:
-    """Count each plate in the month of its first row, which need not have its earliest date."""
+    """Count each plate in the month of its first row, which need not have its earliest date.
+
+    ``weight`` is as for :func:`count_affected`.
+    """
     plates = plated.withColumn("weight", F.lit(weight)).groupBy("plate", "weight")
     first_dates = plates.agg(F.min_by("test_date", order).alias("test_date"))
     return first_dates.groupBy(month_label()).agg(F.sum("weight").alias("plates"))
