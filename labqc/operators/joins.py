@@ -4,9 +4,10 @@ Nothing is broadcast without a check. A side that is too large is shuffled inste
 that crowd the feed are then salted, so that no task receives all rows of one key.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc.schemas import ROW_ORDER
@@ -15,9 +16,13 @@ from labqc.sources.workspace import pin
 # Stored tables are compressed, so their limit is lower than the one for measured rows.
 BROADCAST_STORED_BYTES = 8 * 1024 * 1024
 BROADCAST_MEASURED_BYTES = 32 * 1024 * 1024
-# A key with this share of the rows is hot, and is split this many ways.
+# A key with this share of the rows is hot. It is cut into parts of a quarter of a usual task.
 HOT_SHARE = 0.005
-SALTS = 10_000
+PARTS_PER_TASK = 4
+# The keys of a stream are not known in advance, so each is split this many ways.
+STREAM_SALTS = 16
+# The columns that tell the rows of one key apart: feed rows have the first, corrections the second.
+ROW_IDS = (ROW_ORDER, "stage_id")
 
 
 def join_null_safe(
@@ -45,14 +50,17 @@ def join_stored(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join with a stored table: by broadcast if its files are small, or else as a derived one."""
-    stored_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes <= BROADCAST_STORED_BYTES:
+    if estimated_bytes(lookup) <= BROADCAST_STORED_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     return join_derived(rows, lookup, keys, how)
 
 
 def join_derived(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join with a table that has few rows per key: by broadcast if it measures small, else salted.
 
@@ -62,10 +70,24 @@ def join_derived(
     other = pin(other)
     if _fits_a_broadcast(other):
         return join_null_safe(rows, F.broadcast(other), keys, how)
-    ways = F.when(F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys)), SALTS).otherwise(1)
+    return join_salted(rows, other, keys, how, spread_by)
+
+
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join by shuffle, splitting each hot key of ``rows`` in proportion to its count.
+
+    The columns ``spread_by`` choose a row's part: by default its ids, or else all its columns.
+    """
+    ways = _salts_per_key(rows, keys)
     # The salt follows from the row, so a recomputed task sends it the same way.
-    identity = [ROW_ORDER] if ROW_ORDER in rows.columns else rows.columns
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), ways))
+    identity = spread_by or [name for name in ROW_IDS if name in rows.columns] or rows.columns
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), ways).cast("int"))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -81,14 +103,36 @@ def pin_for_joins(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _fits_a_broadcast(rows) else rows.hint("merge")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a stored table rests on its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fits_a_broadcast(rows: DataFrame) -> bool:
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return (size or 0) <= BROADCAST_MEASURED_BYTES
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most ``1 / HOT_SHARE`` keys, among them all hot ones. A stream's are not known yet."""
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut each key. A sketch names the candidates, and a count decides."""
     if rows.isStreaming:
-        return []
+        return F.lit(STREAM_SALTS)
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    (candidates,) = hashes.freqItems(["key_hash"], HOT_SHARE).first()
+    candidate = F.when(F.col("key_hash").isin(candidates), F.col("key_hash"))
+    counts = dict(hashes.groupBy(candidate).count().collect())
+    total, parts = sum(counts.values()), PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ways = {
+        key_hash: math.ceil(parts * count / total)
+        for key_hash, count in counts.items()
+        if key_hash is not None and count >= HOT_SHARE * total
+    }
+    if not ways:
+        return F.lit(1)
+    table = F.map_from_arrays(F.lit(list(ways)).cast("array<bigint>"), F.lit(list(ways.values())))
+    return F.when(F.xxhash64(*keys).isin(*ways), table[F.xxhash64(*keys)]).otherwise(1)
