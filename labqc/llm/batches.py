@@ -6,6 +6,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,8 @@ from labqc.llm import files
 from labqc.sources.workspace import work_folder
 
 BLOCK_BYTES = 4 * 1024 * 1024
+# What a row counts for besides its text, so that a block of empty texts is bounded too.
+ROW_BYTES = 32
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -54,11 +57,21 @@ def map_batches(
 def blocks_of(
     batches: Batches, column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks whose ``column`` exceeds ``block_bytes`` by at most one row."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
-        for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // block_bytes)):
-            yield batch.slice(start, stop - start)
+    """Regroup rows into blocks whose ``column`` exceeds ``block_bytes`` by at most one row.
+
+    The blocks follow from the order of the rows alone, not from how Spark has batched them.
+    """
+
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in batches:
+            offsets = seen + offsets_of(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
+            numbers, seen = offsets[:-1] // block_bytes, offsets[-1]
+            for start, stop in pairwise(run_bounds(numbers)):
+                yield numbers[start], batch.slice(start, stop - start)
+
+    for _, parts in groupby(numbered_parts(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
 
 
 def groups_of(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:

@@ -8,7 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labqc.llm.batches import Batches, blocks_of, groups_of, map_batches, offsets_of, to_cells
+from labqc.llm.batches import (
+    Batches,
+    blocks_of,
+    concatenated_ranges,
+    groups_of,
+    map_batches,
+    offsets_of,
+    to_cells,
+)
 from labqc.llm.documents import text_bytes, texts
 from labqc.llm.encoding import shared_encoder
 from labqc.operators.joins import shuffle_partitions
@@ -37,9 +45,10 @@ def pack_documents(
     unsigned 32-bit integers. A document is cut only if it exceeds ``capacity``: it then fills whole
     sequences, and its rest is placed like a short document.
 
-    A hash deals the documents into lanes of about ``lane_bytes`` of text, and each lane is packed
-    in ``doc_id`` order by a ``SumOfSquaresPacker``. The result therefore depends on the rows alone,
-    not on their partitions or on retried tasks. Longer lanes leave less padding.
+    A hash deals the documents into lanes of about ``lane_bytes`` of text. A lane is fed to one
+    ``SumOfSquaresPacker`` block by block, the longest pieces of a block first, so that short ones
+    are left to close the gaps. The result depends on the rows alone, not on their partitions or on
+    retried tasks. Longer lanes leave less padding.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also one that is repeated or has
     no id. An empty table has no pieces.
@@ -122,18 +131,20 @@ class SumOfSquaresPacker:
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, packer: SumOfSquaresPacker
 ) -> pa.RecordBatch:
-    pieces = []
-    for row, doc_tokens in enumerate(np.diff(offsets).tolist()):
-        for start in range(0, doc_tokens, packer.capacity):
-            length = min(packer.capacity, doc_tokens - start)
-            pieces.append((row, start, length, doc_tokens, *packer.place(length)))
-    rows, starts, lengths, totals, windows, places = np.array(pieces, np.int64).T
+    totals = np.diff(offsets)
+    counts = -(-totals // packer.capacity)
+    rows = np.arange(len(totals)).repeat(counts)
+    starts = concatenated_ranges(np.zeros_like(counts), counts) * packer.capacity
+    lengths = np.minimum(totals[rows] - starts, packer.capacity)
+    windows, places = np.empty_like(lengths), np.empty_like(lengths)
+    for piece in np.argsort(-lengths, kind="stable"):
+        windows[piece], places[piece] = packer.place(int(lengths[piece]))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows),
             "start": starts,
             "length": lengths,
-            "doc_tokens": totals,
+            "doc_tokens": totals[rows],
             "sequence_id": windows,
             "offset": places,
             "ids": to_cells(ids.astype("<u4"), offsets_of(lengths)),
