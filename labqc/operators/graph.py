@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labqc.errors import ConvergenceError
+from labqc.operators.joins import join_derived
 from labqc.sources.workspace import pin
 
 MAX_STEPS = 64
@@ -25,7 +26,7 @@ def _stars(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The steps needed grow with the logarithm of a chain's length, the
-    edges never multiply, and no node's neighbours are ever collected.
+    edges never multiply, and the edges of a hub are neither collected nor sent to one task.
     """
     left, right = edges.columns
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
@@ -44,14 +45,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's higher neighbours over to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    paired = links.join(lowest, "low", "left")
+    paired = join_derived(links, lowest, ["low"])
     return paired.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node's other lower neighbours over to its lowest neighbour."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    paired = links.join(_lowest_neighbours(links), "high")
+    paired = join_derived(links, _lowest_neighbours(links), ["high"], "inner")
     return paired.select(moved.alias("high"), F.col("lowest").alias("low"))
 
 

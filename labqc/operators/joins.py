@@ -16,9 +16,9 @@ from labqc.sources.workspace import pin
 # Stored tables are compressed, so their limit is lower than the one for measured rows.
 BROADCAST_STORED_BYTES = 8 * 1024 * 1024
 BROADCAST_MEASURED_BYTES = 32 * 1024 * 1024
-# A key with this share of the rows is hot. It is cut into parts of a quarter of a usual task.
+# A key with this share of the rows is hot. Its parts are small, so that hashing deals them evenly.
 HOT_SHARE = 0.005
-PARTS_PER_TASK = 4
+PARTS_PER_TASK = 64
 # The keys of a stream are not known in advance, so each is split this many ways.
 STREAM_SALTS = 16
 # The columns that tell the rows of one key apart: feed rows have the first, corrections the second.
@@ -68,7 +68,7 @@ def join_derived(
     only after shuffling ``rows``.
     """
     other = pin(other)
-    if _fits_a_broadcast(other):
+    if fits_a_broadcast(other):
         return join_null_safe(rows, F.broadcast(other), keys, how)
     return join_salted(rows, other, keys, how, spread_by)
 
@@ -100,7 +100,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def pin_for_joins(rows: DataFrame) -> DataFrame:
     """Compute a table once for several joins on unique keys, marked for broadcast if it fits."""
     rows = pin(rows)
-    return F.broadcast(rows) if _fits_a_broadcast(rows) else rows.hint("merge")
+    return F.broadcast(rows) if fits_a_broadcast(rows) else rows.hint("merge")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -113,7 +113,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Measure all rows, and tell whether every executor can hold them."""
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return (size or 0) <= BROADCAST_MEASURED_BYTES
 
@@ -128,7 +129,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     counts = dict(hashes.groupBy(candidate).count().collect())
     total, parts = sum(counts.values()), PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     ways = {
-        key_hash: math.ceil(parts * count / total)
+        key_hash: min(count, math.ceil(parts * count / total))
         for key_hash, count in counts.items()
         if key_hash is not None and count >= HOT_SHARE * total
     }
