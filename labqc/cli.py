@@ -81,7 +81,8 @@ def _run(args: Arguments) -> None:
 
 def _snapshot(args: Arguments) -> None:
     """Export every table and view of some database schemas as CSV, and print their names."""
-    print(*export_schemas(_database(args), args.schemas, args.folder), sep="\n")
+    names = export_schemas(_database(args), args.schemas, args.folder, dict(args.split_column))
+    print(*names, sep="\n")
 
 
 def _pull(args: Arguments) -> None:
@@ -92,8 +93,8 @@ def _pull(args: Arguments) -> None:
 
 def _copy(args: Arguments) -> None:
     """Copy named tables from one folder to another, replacing older copies."""
-    source, target = (Tables(_session(), root, args.format) for root in (args.source, args.target))
-    transfer_tables(source, target, args.names)
+    source = Tables(_session(), args.source, args.format, split_files=args.split_files)
+    transfer_tables(source, Tables(_session(), args.target, args.format), args.names)
 
 
 def _plate_reports(args: Arguments) -> None:
@@ -111,7 +112,8 @@ def _sample_report(args: Arguments) -> None:
 def _full_run(args: Arguments) -> None:
     """Go from the database to all three published reports, resuming the day's unfinished run."""
     folders = (args.work_dir, args.shared_dir)
-    run = FullRun(_database(args), args.schemas, *folders, _outbox(args), dict(args.table))
+    options = (dict(args.table), dict(args.split_column), args.ordered, args.keep_times)
+    run = FullRun(_database(args), args.schemas, *folders, _outbox(args), *options)
     for stage in run.stages():
         print(f"finished {stage}")
 
@@ -134,11 +136,13 @@ def _stream(args: Arguments) -> None:
 
 
 def _unused(args: Arguments) -> None:
-    """Print the superseded data folders of a stream, merge or refresh, for a retention job."""
+    """Print the superseded copies in a folder of tables or an archive, for a retention job."""
     spark = _session()
+    paths = Storage(spark).superseded(args.folder)
     for table in Storage(spark).names(args.folder):
-        for path in unused_folders(spark, f"{args.folder}/{table}"):
-            print(path)
+        paths += unused_folders(spark, f"{args.folder}/{table}")
+    for path in paths:
+        print(path)
 
 
 def _session() -> SparkSession:
@@ -156,7 +160,8 @@ def _outbox(args: Arguments) -> Outbox:
 
 def _report_inputs(args: Arguments) -> tuple[Tables, Tables | None]:
     def tables(root: str) -> Tables:
-        return Tables(_session(), root, args.format, dict(args.table))
+        options = (dict(args.table), args.split_files, args.keep_times)
+        return Tables(_session(), root, args.format, *options)
 
     return tables(args.input_dir), tables(args.stage_from) if args.stage_from else None
 
@@ -183,12 +188,22 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--connections-per-table", type=int, default=CONNECTIONS_PER_TABLE)
 
     schemas = argparse.ArgumentParser(add_help=False)
-    schemas.add_argument("--schemas", nargs="+", required=True, help="the feeds' schema first")
+    schemas.add_argument("--schemas", nargs="+", required=True, help="earlier ones win a name")
+    schemas.add_argument(
+        "--split-column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SCHEMA/TABLE", "COLUMN"),
+        help="the column by which to divide a table among connections",
+    )
 
     outbox = argparse.ArgumentParser(add_help=False)
     outbox.add_argument("--output-dir", required=True, help="for the latest copy of each report")
     outbox.add_argument("--archive-dir", required=True, help="for the dated editions")
     outbox.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    outbox.add_argument("--ordered", action="store_true", help="sort the rows, at extra cost")
+    outbox.add_argument("--keep-times", action="store_true", help="of sample dates read from CSV")
     outbox.add_argument(
         "--table",
         nargs=2,
@@ -198,11 +213,17 @@ def _parser() -> argparse.ArgumentParser:
         help="the name under which an input table is stored, if not its standard one",
     )
 
-    inputs = argparse.ArgumentParser(add_help=False)
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the tables read")
+    files.add_argument(
+        "--split-files",
+        action="store_true",
+        help="share each CSV file among tasks; only if every line is exactly one record",
+    )
+
+    inputs = argparse.ArgumentParser(add_help=False, parents=[files])
     inputs.add_argument("--input-dir", required=True)
-    inputs.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the inputs")
     inputs.add_argument("--stage-from", help="shared folder to refresh the inputs from first")
-    inputs.add_argument("--ordered", action="store_true", help="sort the rows, at extra cost")
 
     parser = argparse.ArgumentParser(prog="labqc", description="Laboratory error reporting.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -223,11 +244,10 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("landing_dir")
     pull.add_argument("--key", default=ROW_ORDER, help="integer column that rises with each row")
 
-    copy = command("copy", _copy)
+    copy = command("copy", _copy, files)
     copy.add_argument("source")
     copy.add_argument("target")
     copy.add_argument("names", nargs="*")
-    copy.add_argument("--format", choices=FILE_FORMATS, default="csv")
 
     plates = command("plate-reports", _plate_reports, inputs, outbox)
     plates.add_argument("--mode", choices=list(map(str, PlateMode)), default=PlateMode.BOTH)
@@ -245,5 +265,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    command("unused", _unused).add_argument("folder", help="that holds the job's tables")
+    command("unused", _unused).add_argument("folder", help="of tables or reports")
     return parser

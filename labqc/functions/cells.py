@@ -62,6 +62,12 @@ def parse_date(text: ColumnOrName, allow_time: bool = False) -> Column:
     return F.coalesce(parse_separated_date(text), compact.try_cast("date"))
 
 
+def parse_timestamp(text: ColumnOrName) -> Column:
+    """A day as for :func:`parse_date`, at midnight or at the time that follows a space or ``T``."""
+    day, time = (F.regexp_extract(text, r"(?s)\A([^ T]*)(.*)", part) for part in (1, 2))
+    return F.concat(parse_date(day).cast("string"), time).try_cast("timestamp_ntz")
+
+
 def parse_as(text: ColumnOrName, kind: str, allow_time: bool = False) -> Column:
     """Read text that has passed through :func:`cell_text` as the Spark type named ``kind``."""
     match kind:
@@ -73,5 +79,7 @@ def parse_as(text: ColumnOrName, kind: str, allow_time: bool = False) -> Column:
             return parse_flag(text)
         case "date":
             return parse_date(text, allow_time)
+        case "timestamp_ntz":
+            return parse_timestamp(text)
         case _:
             return as_column(text).try_cast(kind)

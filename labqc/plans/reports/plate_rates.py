@@ -178,7 +178,7 @@ def plate_error_rates(
 ) -> DataFrame:
     """Compute, save and publish the share of each month's plates hit by each error code."""
     rows = rates_from(Tables(spark, data_dir), ordered)
-    return Outbox.under(spark, output_dir).deliver(RATES_REPORT, rows)
+    return Outbox.under(spark, output_dir).deliver(RATES_REPORT, rows, ordered)
 
 
 def errors_per_plate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from labqc.errors import InputError
 
 PLATE_FEED = "test_activity_plate"
 SAMPLE_FEED = "test_activity_sample"
+PLATE_ARRIVALS = "plate_arrivals"
 STAGED_WELLS = "staged_wells"
 DELIVERIES = "csv_files"
 INSTRUMENTS = "instrument_master"
@@ -63,6 +64,7 @@ TABLE_COLUMNS = {
         **WELL_COLUMNS,
         "test_date": "string",
     },
+    PLATE_ARRIVALS: {ROW_ORDER: "bigint", "arrived_at": "timestamp_ntz"},
     DELIVERIES: {
         "file_id": "bigint",
         "table_name": "string",

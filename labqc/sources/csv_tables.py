@@ -1,8 +1,13 @@
-"""Tables as CSV: a header, ``NA`` for null and doubled quotes, in one file or a folder of them."""
+"""Tables as CSV: a header, ``NA`` for null and doubled quotes, in one file or a folder of them.
 
-from collections.abc import Mapping, Sequence
+A record ends at LF or CRLF outside quotes, also where one file mixes the two. A CR within a record
+is text. Empty lines are skipped, but a line of spaces is a record.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from itertools import pairwise, starmap
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labqc.functions import exact_column
@@ -10,7 +15,7 @@ from labqc.functions.cells import MISSING_TEXT, cell_text, parse_as
 from labqc.functions.text import plain_number
 from labqc.operators.joins import join_derived
 from labqc.schemas import ROW_ORDER
-from labqc.sources.storage import replacing_writer
+from labqc.sources.storage import save_replacing
 from labqc.sources.workspace import pin
 
 DIALECT = {
@@ -25,9 +30,9 @@ TIMESTAMP_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+WRITTEN_TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # A file that may hold quoted line breaks is read by one task, so the files written stay small.
 ROWS_PER_FILE = 1_000_000
-SPLIT_FILES_ABOVE_BYTES = 512 * 1024 * 1024
 # Spark numbers part files with five digits, so only this many sort correctly by name.
 MAX_ORDERED_PARTS = 100_000
 
@@ -44,8 +49,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
             spelt[name] = plain_number(exact_column(name))
         elif kind.startswith(("array", "map", "struct")):
             spelt[name] = F.to_json(exact_column(name))
-    writer = replacing_writer(rows.withColumns(spelt)).options(**DIALECT, **TIMESTAMP_FORMATS)
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+    writer = rows.withColumns(spelt).write.format("csv").options(**DIALECT, **TIMESTAMP_FORMATS)
+    save_replacing(rows.sparkSession, writer.option("maxRecordsPerFile", ROWS_PER_FILE), path)
 
 
 def write_csv_in_order(rows: DataFrame, path: str, parts: int = 1) -> None:
@@ -58,49 +63,59 @@ def write_csv_in_order(rows: DataFrame, path: str, parts: int = 1) -> None:
     write_csv(ranges.sortWithinPartitions(ROW_ORDER).drop(ROW_ORDER), path)
 
 
-def read_csv_text(
-    spark: SparkSession, paths: str | Sequence[str], line_breaks: bool = True, **options: str
-) -> DataFrame:
-    """Read every column as untrimmed text. Files whose headers disagree are an error.
+def read_csv_text(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
+    """Read every column as untrimmed text. Files whose header lines differ at all are an error.
 
-    ``line_breaks`` allows them inside quoted cells, at the price of one task per file.
+    A file is read by one task, whatever its size. ``split_files`` shares it among many, and is the
+    caller's promise that each line is one record: no cell has an LF, and no line is blank.
     """
-    reader = spark.read.options(**DIALECT, **options, multiLine=line_breaks, enforceSchema=False)
-    rows = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return rows.toDF(*(name.lstrip("\ufeff").strip(" ") for name in rows.columns))
+    # With this stand-in for the null text, only an absent or empty cell arrives as null.
+    reader = spark.read.options(**{**DIALECT, "nullValue": "\0\0"}, enforceSchema=False)
+    rows = reader.csv(path, multiLine=not split_files, lineSep="\n")
+    cells = list(map(exact_column, rows.columns))
+
+    # Spark takes one line ending per file, so it is told LF, and the CR of a CRLF is removed here.
+    def content(cell: Column, next_cell: Column) -> Column:
+        shortened = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
+        text = F.when(next_cell.isNull() & cell.endswith("\r"), shortened).otherwise(cell)
+        return F.nullif(text, F.lit(MISSING_TEXT))
 
+    cells.append(F.lit(None))
+    records = rows.where(~(cells[0].eqNullSafe("\r") & cells[1].isNull()))
+    names = (name.lstrip("\ufeff").strip(" \r") for name in rows.columns)
+    return records.select(*starmap(content, pairwise(cells))).toDF(*names)
 
-def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
+
+def read_csv_in_order(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
     """Read a table as text with a ``src_row`` column: its own, or else each record's place.
 
     Places count from 1 without gaps, through the files in the order of their names.
     """
-    rows = read_csv_text(spark, path, line_breaks=not _worth_splitting(spark, path))
+    rows = read_csv_text(spark, path, split_files)
     return rows if ROW_ORDER in rows.columns else _number_records(rows)
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], allow_time: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    allow_time: bool = False,
+    split_files: bool = False,
 ) -> DataFrame:
     """Read the declared ``columns`` that a table has, by name, whatever their order in the file.
 
-    Cells lose their outer spaces. Those that are then empty, ``NA`` or unreadable become null.
+    Cells lose their outer spaces. Those that are then empty, ``NA`` or unreadable become null. A
+    timestamp as :func:`write_csv` spells it is read as its day where a date is declared.
     """
-    rows = read_csv_in_order(spark, path)
-    found = {name: kind for name, kind in columns.items() if name in rows.columns}
-    texts = rows.select(*(cell_text(F.col(name).cast("string")).alias(name) for name in found))
-    return texts.select(
-        *(parse_as(name, kind, allow_time).alias(name) for name, kind in found.items())
-    )
 
+    def typed(name: str, kind: str) -> Column:
+        text = F.regexp_replace(name, WRITTEN_TIME, "") if kind == "date" else name
+        return parse_as(text, kind, allow_time).alias(name)
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no quoted cell spans two lines."""
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > SPLIT_FILES_ABOVE_BYTES).isEmpty():
-        return False
-    ends_inside_quotes = ~F.col("value").rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')
-    return spark.read.text(path).where(ends_inside_quotes).isEmpty()
+    rows = read_csv_in_order(spark, path, split_files)
+    found = {name: kind for name, kind in columns.items() if name in rows.columns}
+    texts = rows.select(*(cell_text(F.col(name).cast("string")).alias(name) for name in found))
+    return texts.select(*(typed(name, kind) for name, kind in found.items()))
 
 
 def _number_records(rows: DataFrame) -> DataFrame:

@@ -4,20 +4,23 @@ Table data never passes through here; it is read and written by Spark's own sour
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 WORK_IN_PROGRESS = "_temporary"
+# Replaced copies are moved into this folder, beside their successors. Spark's readers skip it.
+SUPERSEDED = "_superseded"
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a table as a whole and marks it complete, in any session."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
+def save_replacing(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save a table and mark it complete. An earlier copy stays in place unless that succeeds."""
+    with Storage(spark).replacing(path) as draft:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(draft)
+    spark.catalog.refreshByPath(path)
 
 
 class Storage:
@@ -83,6 +86,30 @@ class Storage:
         if not system.rename(self._hadoop.fs.Path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """Give a hidden path to write to, and move it to ``path`` when the block has succeeded.
+
+        What was at ``path`` is set aside, never deleted, and is put back if the switch fails.
+        """
+        folder, _, name = self.qualified(path).rpartition("/")
+        unique_name = f"{quote(name, safe='')}.{uuid.uuid4().hex}"
+        draft, aside = f"{folder}/_{unique_name}", f"{folder}/{SUPERSEDED}/{unique_name}"
+        yield draft
+        if not self.exists(path):
+            self.move(draft, path)
+            return
+        self.move(path, aside)
+        try:
+            self.move(draft, path)
+        finally:
+            if not self.exists(path):
+                self.move(aside, path)
+
+    def superseded(self, folder: str) -> list[str]:
+        """The paths of the copies that have been replaced in ``folder``."""
+        return [f"{folder}/{SUPERSEDED}/{name}" for name in self.names(f"{folder}/{SUPERSEDED}")]
+
     def _locate(self, path: str):
         location = self._hadoop.fs.Path(path)
         return location.getFileSystem(self._settings), location

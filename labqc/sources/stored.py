@@ -4,14 +4,20 @@ Nothing here deletes a file. :func:`unused_folders` names what a retention job m
 """
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labqc.operators.joins import join_null_safe, pin_for_joins
-from labqc.sources.storage import Storage, replacing_writer
+from labqc.operators.joins import join_null_safe, keep_matching, pin_for_joins
+from labqc.sources.storage import Storage, save_replacing
+from labqc.sources.workspace import pin
+
+ROWS_PER_BUCKET = 250_000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -30,7 +36,7 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""
         folder = f"{self.path}/batch={batch_id}"
-        replacing_writer(rows).parquet(folder)
+        save_replacing(self.spark, rows.write.format("parquet"), folder)
         return _read_folders(self.spark, self.schema, [folder])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -44,6 +50,74 @@ class BatchLog:
         return _read_folders(self.spark, self.schema, folders)
 
 
+class _Run(NamedTuple):
+    """The part of a :class:`KeyedLog` that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    rows: int
+
+    @property
+    def folder(self) -> str:
+        return f"runs/{self.first}-{self.last}-{self.rows}"
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """The rows of batches 0, 1, 2 and so on, stored so that a few ``keys`` are cheap to look up.
+
+    Each batch writes a *run*, and takes in the latest runs for as long as they are not much larger.
+    So the number of runs, and how often a row is rewritten, grow only with the logarithm of the
+    rows. A run is divided by key hash into buckets of a fixed size, and a lookup opens just a few.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of one batch, unless an earlier attempt has, and return them pinned."""
+        rows, runs = pin(rows), _runs(Storage(self.spark), self.path)
+        if batch_id in runs:
+            return rows
+        new, content = _Run(batch_id, batch_id, rows.count()), rows
+        for run in _runs_before(runs, batch_id):
+            if run.rows > 2 * new.rows:
+                break
+            new = _Run(run.first, batch_id, run.rows + new.rows)
+            content = content.unionByName(self._read(self._buckets([run])))
+        bucket = self._bucket(1 << (new.rows // ROWS_PER_BUCKET).bit_length())
+        bucketed = content.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        writer = bucketed.write.format("parquet").partitionBy("bucket")
+        save_replacing(self.spark, writer, f"{self.path}/{new.folder}")
+        return rows
+
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows of the batches below ``before`` that share their keys with one of ``wanted``."""
+        runs = _runs_before(_runs(Storage(self.spark), self.path), before)
+        stored, keys = self._buckets(runs), wanted.select(*self.keys)
+        counts = {1 << bucket.bit_length() - 1 for _, bucket in stored}
+        if not counts:
+            return no_rows(self.spark, self.schema)
+        buckets = keys.select(F.explode(F.array(*map(self._bucket, counts)))).distinct()
+        touched = {bucket for (bucket,) in buckets.collect()}
+        return keep_matching(self._read([pair for pair in stored if pair[1] in touched]), keys)
+
+    def _bucket(self, count: int) -> Column:
+        """A run has a power of two of buckets, numbered from that power up."""
+        return count + F.pmod(F.xxhash64(*self.keys), count)
+
+    def _buckets(self, runs: Iterable[_Run]) -> list[tuple[_Run, int]]:
+        storage = Storage(self.spark)
+        names = ((run, name) for run in runs for name in storage.names(f"{self.path}/{run.folder}"))
+        return [(run, int(name.removeprefix("bucket="))) for run, name in names]
+
+    def _read(self, buckets: Sequence[tuple[_Run, int]]) -> DataFrame:
+        folders = [f"{self.path}/{run.folder}/bucket={bucket}" for run, bucket in buckets]
+        return _read_folders(self.spark, self.schema, folders)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A partitioned table in which each numbered batch replaces some partitions, all at once.
@@ -102,28 +176,25 @@ class VersionedTable:
         storage.write_text(_index_path(self.path, batch_id), json.dumps(index, indent=1))
 
     def upsert(
-        self, batch_id: int, rows: DataFrame, keys: Sequence[str], keys_move: bool = False
+        self, batch_id: int, rows: DataFrame, keys: Sequence[str], moved_from: Collection[str] = ()
     ) -> set[str]:
         """Replace the stored rows that share ``keys`` with ``rows``, and add the rest.
 
-        Only the partitions concerned are rewritten, and they are returned. Set ``keys_move`` if a
-        key's partition can change; the whole table's keys are then searched for its old one.
+        Only the partitions concerned are read and rewritten, and they are returned. If a key's
+        partition can change, name the partitions that the keys were in as ``moved_from``.
         """
         rows = pin_for_joins(rows)
         new_keys = rows.select(*keys)
-        concerned = rows
-        if keys_move:
-            concerned = join_null_safe(self.read(), new_keys, keys, "semi").unionByName(rows)
-        partitions = self.partitions_of(concerned)
+        partitions = self.partitions_of(rows) | set(moved_from)
         kept = join_null_safe(self.read(partitions), new_keys, keys, "anti")
         self.replace(batch_id, partitions, kept.unionByName(rows))
         return partitions
 
 
 def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """The data folders of a :class:`VersionedTable` that its current version has left behind.
+    """The folders that a table, a log or a report in the archive has left behind.
 
-    The folders of a batch that is still running are not among them.
+    Those of a batch that is still running, or that may be run again, are not among them.
     """
     storage = Storage(spark)
     version = _last_version(storage, table_path)
@@ -134,7 +205,26 @@ def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
         if version >= 0 and int(batch.partition("-")[0]) <= version
         for partition in storage.names(f"{table_path}/data/{batch}")
     )
-    return [f"{table_path}/{folder}" for folder in written if folder not in used]
+    runs = _runs(storage, table_path)
+    latest = max(runs, default=0)
+    needed = {*_runs_before(runs, latest), *_runs_before(runs, latest + 1)}
+    unused = [folder for folder in written if folder not in used]
+    unused += [run.folder for run in runs.values() if run not in needed]
+    return [*(f"{table_path}/{folder}" for folder in unused), *storage.superseded(table_path)]
+
+
+def _runs(storage: Storage, log_path: str) -> dict[int, _Run]:
+    """All runs of a log, by their last batch."""
+    names = filter(re.compile(r"\d+-\d+-\d+").fullmatch, storage.names(f"{log_path}/runs"))
+    return {run.last: run for run in (_Run(*map(int, name.split("-"))) for name in names)}
+
+
+def _runs_before(runs: dict[int, _Run], batch_id: int) -> Iterator[_Run]:
+    """The runs that together hold all batches below ``batch_id``, the latest first."""
+    for last in sorted(runs, reverse=True):
+        if last < batch_id:
+            yield runs[last]
+            batch_id = runs[last].first
 
 
 def _index_path(table_path: str, version: int) -> str:

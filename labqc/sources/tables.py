@@ -1,8 +1,9 @@
 """A folder of named tables, each stored as ``<name>.parquet`` or ``<name>.csv``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from copy import copy
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from labqc import schemas
 from labqc.errors import InputError
 from labqc.functions.text import plain_text
 from labqc.sources.csv_tables import read_csv, read_csv_in_order, write_csv
-from labqc.sources.storage import Storage, replacing_writer
+from labqc.sources.storage import Storage, save_replacing
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -20,12 +21,12 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
     if file_format == "csv":
         write_csv(rows, path)
     else:
-        replacing_writer(rows).format(file_format).save(path)
+        save_replacing(rows.sparkSession, rows.write.format(file_format), path)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return it as stored."""
-    replacing_writer(rows).parquet(path, partitionBy=list(partition_by))
+    save_replacing(rows.sparkSession, rows.write.format("parquet").partitionBy(*partition_by), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -40,7 +41,9 @@ class Tables:
     """The tables in one folder. Nothing is opened until a job asks for it.
 
     ``stored_names`` maps a table's standard name to the one it has in this folder, for exports
-    that name the feeds differently.
+    that name the feeds differently. Two options concern CSV: ``split_files`` is as for
+    :func:`~labqc.sources.csv_tables.read_csv_text`, and ``keep_times`` reads the sample feed's
+    dates with their times of day.
     """
 
     def __init__(
@@ -49,6 +52,8 @@ class Tables:
         root: str,
         file_format: str = "parquet",
         stored_names: Mapping[str, str] | None = None,
+        split_files: bool = False,
+        keep_times: bool = False,
     ):
         if file_format not in FILE_FORMATS:
             raise InputError(f"file format must be one of {FILE_FORMATS}, not {file_format!r}")
@@ -56,6 +61,8 @@ class Tables:
         self.root = root
         self.file_format = file_format
         self._stored_names = stored_names or {}
+        self._split_files = split_files
+        self._keep_times = keep_times
 
     def path(self, name: str) -> str:
         """Where the table is, or would be written."""
@@ -64,17 +71,20 @@ class Tables:
     def locate(self, name: str) -> str:
         """The path of a table that must be there in full."""
         path, storage = self.path(name), Storage(self.spark)
-        if not storage.exists(path):
-            raise InputError(f"input table {name} is missing: there is nothing at {path}")
         if storage.is_half_written(path):
             raise InputError(f"input table {name} is only half written at {path}")
+        if not storage.names(path):
+            raise InputError(f"input table {name} is missing: there is no data at {path}")
         return path
 
     def read(self, name: str) -> DataFrame:
         """One of the standard tables, typed. Codes and ids stored as numbers become text."""
         path, declared = self.locate(name), schemas.TABLE_COLUMNS[name]
         if self.file_format == "csv":
-            return read_csv(self.spark, path, declared, name in schemas.TABLES_WITH_TIMED_DATES)
+            is_timed = name in schemas.TABLES_WITH_TIMED_DATES
+            if is_timed and self._keep_times:
+                declared = {**declared, "test_date": "timestamp_ntz"}
+            return read_csv(self.spark, path, declared, is_timed, self._split_files)
         rows = self.spark.read.parquet(path)
         texts = {
             column: plain_text(column, kind)
@@ -89,13 +99,23 @@ class Tables:
         A CSV table gains ``src_row`` if it has none, since a copy would otherwise lose its order.
         """
         if self.file_format == "csv":
-            return read_csv_in_order(self.spark, self.locate(name))
+            return read_csv_in_order(self.spark, self.locate(name), self._split_files)
         return self.spark.read.parquet(self.locate(name))
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one table and leave the others alone."""
         write_table(rows, self.path(name), self.file_format)
 
+    def pooled(self, subfolders: Sequence[str]) -> "Tables":
+        """The standard tables, each taken from the first of some subfolders that has it."""
+        storage, names = Storage(self.spark), dict(self._stored_names)
+        for name, subfolder in product(schemas.TABLE_COLUMNS, reversed(subfolders)):
+            stored = f"{subfolder}/{self._stored_names.get(name, name)}"
+            if storage.exists(self.path(stored)):
+                names[name] = stored
+        options = (self._split_files, self._keep_times)
+        return Tables(self.spark, self.root, self.file_format, names, *options)
+
     def with_wells(self, wells: DataFrame) -> "Tables":
         """The same tables, with other rows in place of the stored plate feed."""
         tables = copy(self)
@@ -112,6 +132,11 @@ class Tables:
         """The sample feed: one row per test, with a list of error codes."""
         return self.read(schemas.SAMPLE_FEED)
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """The receipts that say when rows of the plate feed reached the database."""
+        return self.read(schemas.PLATE_ARRIVALS)
+
     @cached_property
     def staged(self) -> DataFrame:
         """New and corrected wells that wait to be merged into the plate feed."""

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def test_the_routine_runs_step_by_step(labqc, database, tmp_path, destinations):
     labqc("plate-reports", *inputs, *destinations, "--mode", "percent")
     labqc("sample-report", *inputs, *destinations)
     editions = (tmp_path / "archive").glob("*/run_date=2025-01-02")
-    sizes = {edition.parent.name: len(csv_records(edition)) for edition in editions}
+    sizes = {edition.parent.name: len(pq.read_table(edition)) for edition in editions}
     assert sizes == {"error_percentages": 5, "sample_errors": 10}
 
 

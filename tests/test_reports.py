@@ -1,5 +1,6 @@
 """The three published reports, against results derived by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,7 +112,9 @@ def test_a_saved_report_keeps_order_and_spaces_and_equals_its_edition(spark, exa
     (edition,) = (tmp_path / "archive" / "sample_errors").iterdir()
     codes = ["NA", "U06T", "3153", "6282.36", " U06T", "", "4457", "X", "Y", "3153"]
     assert [record["error_code_list"] for record in saved] == codes
-    assert csv_records(edition) == saved
+    published = pq.read_table(edition)
+    assert published.column_names == list(saved[0])
+    assert published["error_code_list"].to_pylist() == [None, *codes[1:]]
 
 
 def test_order_holds_across_the_files_of_a_report(spark, small_dir, tmp_path, spark_settings):

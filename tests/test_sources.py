@@ -1,6 +1,6 @@
 """CSV tables, table copies, the report archive and the work folder."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +8,8 @@ import pytest
 
 from labqc import schemas
 from labqc.errors import InputError, TransferError
-from labqc.sources import archive, csv_tables
-from labqc.sources.archive import Archive
+from labqc.sources import archive
+from labqc.sources.archive import Archive, Outbox
 from labqc.sources.csv_tables import read_csv, write_csv, write_csv_in_order
 from labqc.sources.storage import Storage
 from labqc.sources.tables import Tables, store_table
@@ -56,17 +56,38 @@ def test_file_order_survives_writing_and_reading(spark, data_dir, tmp_path):
     assert_same_rows(files.wells, expected)
 
 
-@pytest.mark.parametrize("remark", ['"a, ""b"""', '"line\nbreak"'])
-def test_a_large_file_is_split_unless_cells_span_lines(
-    spark, tmp_path, monkeypatch, spark_settings, remark
+@pytest.mark.parametrize("first_ending", ["\n", "\r\n"])
+def test_one_grammar_holds_for_any_size_and_mix_of_line_endings(
+    spark, tmp_path, spark_settings, first_ending
 ):
-    monkeypatch.setattr(csv_tables, "SPLIT_FILES_ABOVE_BYTES", 10_000)
+    spark_settings("spark.sql.files.maxPartitionBytes", "2000")
+    lines = 'a,true\r\n   \n\r\nlone\rCR,false\n"line\nbreak","true"\r\nshort\r\nNA,NA\r\n'
+    records = [("a", True), (None, None), ("lone\rCR", False), ("line\nbreak", True)]
+    records += [("short", None), (None, None)]
+    (tmp_path / "1 small.csv").write_bytes(f"text,flag{first_ending}{lines}".encode())
+    (tmp_path / "2 large.csv").write_bytes(f"text,flag{first_ending}{lines * 500}".encode())
+    declared = {"src_row": "bigint", "text": "string", "flag": "boolean"}
+    rows = read_csv(spark, str(tmp_path), declared)
+    assert_same_rows(rows, [(n, *record) for n, record in enumerate(records * 501, start=1)])
+
+
+@pytest.mark.parametrize("split_files", [False, True])
+def test_a_file_is_split_only_on_request(spark, tmp_path, spark_settings, split_files):
     spark_settings("spark.sql.files.maxPartitionBytes", "20000")
-    path = tmp_path / "large.csv"
-    path.write_text("n,remark\n" + "".join(f"{n},{remark}\n" for n in range(1, 10_001)))
-    rows = read_csv(spark, str(path), {"src_row": "bigint", "n": "bigint"})
+    path, endings = tmp_path / "large.csv", ["\n", "\r\n"]
+    lines = (f'"a, ""b""",{n}{endings[n % 2]}' for n in range(1, 10_001))
+    path.write_bytes(("remark,n\n" + "".join(lines)).encode())
+    rows = read_csv(spark, str(path), {"src_row": "bigint", "n": "bigint"}, split_files=split_files)
     assert_same_rows(rows, [(n, n) for n in range(1, 10_001)])
-    assert (rows.rdd.getNumPartitions() > 1) == ("\n" not in remark)
+    assert (rows.rdd.getNumPartitions() > 1) == split_files
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_written_timestamps_are_read_as_their_day_or_whole(spark, tmp_path, kind):
+    moment, path = datetime(2023, 1, 31, 23, 59, 59, 123456), str(tmp_path / "table")
+    write_csv(spark.sql(f"SELECT CAST('{moment}' AS {kind}) AS at"), path)
+    assert tuples(read_csv(spark, path, {"at": "date"})) == [(moment.date(),)]
+    assert tuples(read_csv(spark, path, {"at": "timestamp_ntz"})) == [(moment,)]
 
 
 def test_an_empty_table_is_written_as_a_header(spark, tmp_path):
@@ -156,17 +177,50 @@ def test_the_manifest_measures_each_table(spark):
     assert table_manifest(spark, {}).dtypes == table_manifest(spark, tables).dtypes
 
 
-@pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_a_rerun_replaces_only_its_own_day_even_with_no_rows(spark, tmp_path, file_format):
-    editions = Archive(spark, str(tmp_path), file_format)
-    for run_day, texts in [(1, [" é\n"]), (2, ["old"]), (2, ["new", None]), (3, ["old"]), (3, [])]:
+def test_a_rerun_replaces_only_its_own_day_even_with_no_rows(spark, tmp_path):
+    editions, new = Archive(spark, str(tmp_path)), ["NA", "", None]
+    for run_day, texts in [(1, [" é\n"]), (2, ["old"]), (2, new), (3, ["old"]), (3, [])]:
         rows = spark.createDataFrame([(text,) for text in texts], "text string")
         editions.publish("report", rows, date(2025, 1, run_day))
     first, second = date(2025, 1, 1), date(2025, 1, 2)
-    assert_same_rows(editions.read("report"), [(first, " é\n"), (second, "new"), (second, None)])
+    assert_same_rows(editions.read("report"), [(first, " é\n"), *((second, text) for text in new)])
     assert_same_rows(editions.read("report", first), [(first, " é\n")])
 
 
+def test_a_rerun_that_fails_inside_its_job_leaves_the_earlier_copies(spark, tmp_path):
+    outbox, tables = Outbox.under(spark, str(tmp_path)), Tables(spark, str(tmp_path))
+    broken = spark.range(9).selectExpr("if(id < 8, id, raise_error('made up for the test')) AS id")
+    outbox.deliver("report", spark.range(1))
+    tables.write("copy", spark.range(1))
+    with pytest.raises(TransferError):
+        outbox.deliver("report", broken)
+    with pytest.raises(Exception, match="made up"):
+        tables.write("copy", broken)
+    assert_same_rows(outbox.read_copies("report"), [("0", False), ("0", True)])
+    assert tuples(tables.read_as_stored("copy")) == [(0,)]
+
+
+def test_a_replaced_copy_is_set_aside_and_comes_back_if_the_switch_fails(
+    spark, tmp_path, monkeypatch
+):
+    tables = Tables(spark, str(tmp_path))
+    monkeypatch.setattr(Storage, "move", failing(Storage.move, on_calls={3}))
+    tables.write("copy", spark.range(1))
+    with pytest.raises(OSError, match="outage"):
+        tables.write("copy", spark.range(2))
+    assert tables.read_as_stored("copy").count() == 1
+    tables.write("copy", spark.range(3))
+    (aside,) = Storage(spark).superseded(str(tmp_path))
+    assert (tables.read_as_stored("copy").count(), spark.read.parquet(aside).count()) == (3, 1)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_folder_without_data_files_is_a_missing_table(spark, tmp_path, file_format):
+    (tmp_path / f"site.{file_format}").mkdir()
+    with pytest.raises(InputError, match="input table site is missing"):
+        Tables(spark, str(tmp_path), file_format).read("site")
+
+
 def test_an_edition_is_dated_today_and_counts_only_when_complete(spark, tmp_path):
     editions, before = Archive(spark, str(tmp_path)), date.today()
     editions.publish("report", spark.range(1))

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from labqc.sources import stored
 from labqc.sources.storage import Storage
-from labqc.sources.stored import BatchLog, VersionedTable, unused_folders
+from labqc.sources.stored import BatchLog, KeyedLog, VersionedTable, unused_folders
 from tests.support import assert_same_rows, failing
 
 SCHEMA = "key int, month string"
@@ -24,7 +25,7 @@ def table(spark, tmp_path, rows):
 
 def test_an_upsert_rewrites_only_the_partitions_concerned(table, rows):
     before = table.folders()
-    rewritten = table.upsert(1, rows((None, "feb"), (3, "feb")), ["key"], keys_move=True)
+    rewritten = table.upsert(1, rows((None, "feb"), (3, "feb")), ["key"], moved_from=["mar"])
     assert rewritten == {"feb", "mar"}
     assert_same_rows(table.read(), [(1, "jan"), (2, "feb"), (None, "feb"), (3, "feb")])
     assert set(table.folders()) == {"jan", "feb"}
@@ -57,3 +58,16 @@ def test_a_log_holds_each_finished_batch_once(spark, tmp_path, rows):
     rows((11, "mar")).write.options(**unfinished).parquet(str(tmp_path / "batch=11"))
     assert_same_rows(log.read(), [(2, "jan"), (10, "feb")])
     assert_same_rows(log.read(before=10), [(2, "jan")])
+
+
+def test_a_lookup_opens_a_small_part_of_a_long_log(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 50)
+    log = KeyedLog(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        log.write(batch_id, rows(*((key, str(batch_id)) for key in (None, *range(199)))))
+    found = log.look_up(rows((7, "any"), (None, "any")), before=6)
+    assert_same_rows(found, [(key, str(batch_id)) for key in (7, None) for batch_id in range(6)])
+    assert len(found.inputFiles()) <= 4
+    assert spark.read.parquet(*found.inputFiles()).count() < 1200 / 4
+    merged = ["0-0-200", "0-1-400", "0-2-600", "3-3-200"]
+    assert unused_folders(spark, log.path) == [f"{log.path}/runs/{run}" for run in merged]
