@@ -7,19 +7,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from labqc import schemas
 from labqc.functions.dates import month_folder, month_start
 from labqc.functions.rates import sample_failed, well_failed
-from labqc.operators.joins import join_derived, keep_matching
+from labqc.operators.joins import join_derived
 from labqc.operators.totals import counts, union_labelled
 from labqc.plans.corrections.merge import QUARANTINE_SCHEMA
 from labqc.plans.corrections.staging import invalid_wells, load_order, valid_wells
 from labqc.schemas import FEED_COLUMNS, WELL_COLUMNS, ddl
 from labqc.sources.deliveries import ACCEPTED, content_digest, feed_rows, inspect_headers
-from labqc.sources.stored import BatchLog, VersionedTable
+from labqc.sources.stored import BatchLog, KeyedLog, VersionedTable
 from labqc.sources.tasks import concurrently
 from labqc.sources.workspace import pin
 from labqc.streaming.job import FILES_PER_BATCH, StreamJob
 
 REPEATED = "repeated"
 
+_WELL_KEY = ["test_record_id"]
+_CONTENT_KEY = ["table_name", "digest"]
+_CONTENTS_SCHEMA = "table_name string, digest string"
 _VERSIONS_SCHEMA = f"stage_id bigint, loaded_at timestamp_ntz, {ddl(WELL_COLUMNS)}"
 _LATEST_SCHEMA = f"stage_id bigint, loaded_at timestamp_ntz, versions bigint, {ddl(WELL_COLUMNS)}"
 _RECEIPTS_SCHEMA = (
@@ -40,7 +43,7 @@ class StagedWellStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._latest = VersionedTable(spark, f"{folder}/latest", _LATEST_SCHEMA, month_folder())
-        self._versions = BatchLog(spark, f"{folder}/well_versions", _VERSIONS_SCHEMA)
+        self._versions = KeyedLog(spark, f"{folder}/well_versions", _VERSIONS_SCHEMA, _WELL_KEY)
         self._quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -56,24 +59,23 @@ class StagedWellStream(StreamJob):
     def _add_batch(self, staged: DataFrame, batch_id: int) -> None:
         self._quarantine.write(batch_id, invalid_wells(staged))
         arrived = self._versions.write(batch_id, valid_wells(staged).distinct())
-        logged = self._versions.read(before=batch_id)
-        version = F.struct(*arrived.drop("test_record_id").columns)
+        known = self._versions.look_up(arrived, before=batch_id)
+        versions = pin(known.unionByName(arrived).distinct())
+        version = F.struct(*arrived.drop(*_WELL_KEY).columns)
         changed = (
-            keep_matching(logged, arrived.select("test_record_id"))
-            .unionByName(arrived)
-            .distinct()
-            .groupBy("test_record_id")
+            versions.groupBy(*_WELL_KEY)
             .agg(F.max_by(version, load_order()).alias("winner"), F.count("*").alias("versions"))
-            .select("test_record_id", "versions", "winner.*")
+            .select(*_WELL_KEY, "versions", "winner.*")
         )
-        self._latest.upsert(batch_id, changed, ["test_record_id"], keys_move=True)
+        # A well is stored under the month of one of its versions, so no other month is opened.
+        self._latest.upsert(batch_id, changed, _WELL_KEY, self._latest.partitions_of(versions))
 
 
 class DeliveryStream(StreamJob):
     """Appends the records of each delivered file to its feed's table, once per distinct content.
 
-    Every file leaves a receipt that says whether it was loaded, and if not, why. The receipts are
-    also how a repeated file is recognised, however long after the first it arrives.
+    Every file leaves a receipt that says whether it was loaded, and if not, why. A log of the
+    digests loaded shows up a repeated file, however long after the first it arrives.
     """
 
     source_table = schemas.DELIVERIES
@@ -81,6 +83,7 @@ class DeliveryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.receipts = BatchLog(spark, f"{folder}/receipts", _RECEIPTS_SCHEMA)
+        self._loaded = KeyedLog(spark, f"{folder}/loaded", _CONTENTS_SCHEMA, _CONTENT_KEY)
         self.feeds = {
             table: BatchLog(
                 spark, f"{folder}/{table}", f"file_id bigint, record_no bigint, {ddl(columns)}"
@@ -119,29 +122,29 @@ class DeliveryStream(StreamJob):
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
         receipts = pin(self._receipts_for(files, batch_id))
-        new_ids = receipts.where(F.col("status") == ACCEPTED).select("file_id")
-        new_files = join_derived(files, new_ids, ["file_id"], "semi")
+        accepted = receipts.where(F.col("status") == ACCEPTED)
+        new_files = join_derived(files, accepted.select("file_id"), ["file_id"], "semi")
 
         def append(table: str) -> None:
             self.feeds[table].write(batch_id, feed_rows(new_files, table))
 
         concurrently(self.spark, append, self.feeds)
         self.receipts.write(batch_id, receipts)
+        self._loaded.write(batch_id, accepted.select(*_CONTENT_KEY))
 
     def _receipts_for(self, files: DataFrame, batch_id: int) -> DataFrame:
         """Give each file its status: an acceptable one is a repeat unless it is the first copy."""
-        content = ["table_name", "digest"]
         is_acceptable = F.col("status") == ACCEPTED
         inspected = inspect_headers(files)
         arrived = pin(
             inspected.select("file_id", "table_name", content_digest(), "status", "missing_columns")
         )
-        known = keep_matching(self.receipts.read(before=batch_id), arrived.select(*content))
+        known = self._loaded.look_up(arrived, before=batch_id)
         first_copies = (
             arrived.where(is_acceptable)
-            .groupBy(*content)
+            .groupBy(*_CONTENT_KEY)
             .agg(F.min("file_id").alias("file_id"))
-            .join(known.select(*content).distinct(), content, "anti")
+            .join(known, _CONTENT_KEY, "anti")
             .select("file_id", F.lit(True).alias("is_first"))
         )
         status = F.when(is_acceptable & F.col("is_first").isNull(), REPEATED)

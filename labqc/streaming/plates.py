@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labqc.functions.dates import month_folder, month_start
+from labqc.functions.dates import month_folder
 from labqc.functions.rates import is_bad_day, ratio, well_failed
-from labqc.functions.records import plate_of
-from labqc.operators.joins import keep_matching
 from labqc.operators.totals import dated_on_instrument, sums, well_totals
+from labqc.plans.reports.condensed import digest_wells
 from labqc.plans.reports.plate_details import error_details
 from labqc.plans.reports.plate_rates import tally_change
 from labqc.plans.reports.stored_rates import StoredRates
-from labqc.schemas import PLATE_FEED, ROW_ORDER, table_ddl
-from labqc.sources.stored import BatchLog, VersionedTable, no_rows
+from labqc.schemas import PLATE_FEED, table_ddl
+from labqc.sources.stored import KeyedLog, VersionedTable, no_rows
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin
 from labqc.streaming.job import StreamJob
@@ -66,7 +65,7 @@ class RatesStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookups: Tables):
         super().__init__(spark, folder)
         self._lookups = (lookups.instruments, lookups.sites)
-        self._digests = BatchLog(spark, f"{folder}/digests", _DIGEST_SCHEMA)
+        self._digests = KeyedLog(spark, f"{folder}/digests", _DIGEST_SCHEMA, ["plate"])
         self._rates = StoredRates(spark, folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -77,25 +76,10 @@ class RatesStream(StreamJob):
 
     def _add_batch(self, wells: DataFrame, batch_id: int) -> None:
         arrived = self._digests.write(batch_id, digest_wells(wells))
-        known = pin(keep_matching(self._digests.read(before=batch_id), arrived.select("plate")))
+        known = pin(self._digests.look_up(arrived, before=batch_id))
         self._rates.add(batch_id, tally_change(known, known.unionByName(arrived), *self._lookups))
 
 
-def digest_wells(wells: DataFrame) -> DataFrame:
-    """Shrink wells to the few per plate that give the same rates.
-
-    Those are its first passed well of each month, and its first of each kind of failed well.
-    """
-    failed = well_failed()
-    of_failure = ("instrument_id", "country_code", "error_type_id")
-    return wells.groupBy(
-        plate_of(),
-        month_start().alias("test_date"),
-        failed.cast("bigint").alias("error_count"),
-        *(F.when(failed, F.col(name)).alias(name) for name in of_failure),
-    ).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
-
-
 class AlertStream(StreamJob):
     """Keeps a list of the days on which an analyser lost a fifth or more of its wells.
 

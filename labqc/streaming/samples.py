@@ -56,14 +56,15 @@ class EpisodeStream(StreamJob):
 
     A late test may extend an episode or join two. Spark's session windows can do that only within a
     watermark, so each stored episode carries its days, and a batch reopens those within its reach.
+    The table is partitioned by first and last month, so a batch opens only those around its days.
     """
 
     source_table = SAMPLE_FEED
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        month = month_folder("start_date")
-        self._episodes = VersionedTable(spark, f"{folder}/episodes", _EPISODES_SCHEMA, month)
+        span = F.concat_ws("_", month_folder("start_date"), month_folder("end_date"))
+        self._episodes = VersionedTable(spark, f"{folder}/episodes", _EPISODES_SCHEMA, span)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         raised = explode_codes(dated_on_instrument(stream)).select(*SERIES, "test_date")
@@ -82,11 +83,20 @@ class EpisodeStream(StreamJob):
         in_reach = (F.col("end_date") >= F.col("reach_start")) & (
             F.col("start_date") <= F.col("reach_end")
         )
-        reopened = pin(join_derived(table.read(), reach, SERIES, "inner").where(in_reach))
+        nearby = table.read(self._spans_near(new_days))
+        reopened = pin(join_derived(nearby, reach, SERIES, "inner").where(in_reach))
         renewed = pin(episodes(new_days.unionByName(reopened.select(*SERIES, F.inline("days")))))
-        months = table.partitions_of(renewed.unionByName(reopened, allowMissingColumns=True))
-        kept = table.read(months).join(reopened, [*SERIES, "start_date"], "anti")
-        table.replace(batch_id, months, kept.unionByName(renewed))
+        spans = table.partitions_of(renewed.unionByName(reopened, allowMissingColumns=True))
+        kept = table.read(spans).join(reopened, [*SERIES, "start_date"], "anti")
+        table.replace(batch_id, spans, kept.unionByName(renewed))
+
+    def _spans_near(self, days: DataFrame) -> list[str]:
+        """The stored partitions that reach into a month within the gap of any of ``days``."""
+        gaps = (-EPISODE_GAP_DAYS, EPISODE_GAP_DAYS)
+        edges = F.array(*(month_folder(F.date_add("test_date", gap)) for gap in gaps))
+        months = [month for (month,) in days.select(F.explode(edges)).distinct().collect()]
+        spans = {span: span.split("_") for span in self._episodes.folders()}
+        return [s for s, (first, last) in spans.items() if any(first <= m <= last for m in months)]
 
 
 def episodes(day_counts: DataFrame) -> DataFrame:

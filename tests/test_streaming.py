@@ -1,7 +1,7 @@
 """Each streaming job gives its batch result, with rows out of order and a stop in the middle."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from labqc.plans.catalog import sql_definition
 from labqc.plans.reports.plate_details import plate_error_details
 from labqc.plans.reports.plate_rates import plate_error_rates
-from labqc.sources.stored import BatchLog, VersionedTable
+from labqc.schemas import SAMPLE_COLUMNS, SAMPLE_FEED
+from labqc.sources import stored
+from labqc.sources.stored import BatchLog, KeyedLog, VersionedTable
 from labqc.sources.tables import Tables
 from labqc.streaming.intake import DeliveryStream, StagedWellStream
 from labqc.streaming.plates import AlertStream, DetailsStream, RatesStream
@@ -70,7 +72,9 @@ def test_details_are_appended_once_across_restarts(spark, awkward_dir, folder, d
     assert_matches_sql(deliver(job, wells[700:]), sql_definition(plate_error_details), awkward_dir)
 
 
-@pytest.mark.parametrize("stop", [(VersionedTable, "replace", 2), (BatchLog, "write", 4)])
+@pytest.mark.parametrize(
+    "stop", [(VersionedTable, "replace", 2), (BatchLog, "write", 2), (KeyedLog, "write", 2)]
+)
 def test_rates_equal_the_batch_report(spark, awkward_dir, folder, deliver_with_a_stop, stop):
     rates, _ = deliver_with_a_stop(RatesStream(spark, folder, Tables(spark, awkward_dir)), *stop)
     assert_matches_sql(rates, sql_definition(plate_error_rates), awkward_dir)
@@ -170,13 +174,50 @@ def test_staged_wells_end_at_their_latest_version(spark, folder, deliver_with_a_
     assert_same_rows(job.quarantined().select("stage_id"), invalid)
 
 
-@pytest.mark.parametrize("call", [4, 6])
-def test_each_distinct_file_is_loaded_once(spark, folder, deliver_with_a_stop, call):
+@pytest.mark.parametrize(("log", "call"), [(BatchLog, 4), (BatchLog, 6), (KeyedLog, 2)])
+def test_each_distinct_file_is_loaded_once(spark, folder, deliver_with_a_stop, log, call):
     job = DeliveryStream(spark, folder)
-    summary, files = deliver_with_a_stop(job, BatchLog, "write", call)
+    summary, files = deliver_with_a_stop(job, log, "write", call)
     assert_same_rows(summary, brute_force.delivery_summary(files))
     statuses = Counter(
         "repeated" if status == "ok" and copy_of is not None else status
         for _, _, status, *_, copy_of in brute_force.file_checks(files)
     )
     assert_same_rows(job.receipts.read().groupBy("status").count(), statuses.items())
+
+
+def long_history(job_class):
+    """Two years of rows for a stream's source table, each with a key of its own."""
+    for n in range(720):
+        when, well = day("2023-01-01") + timedelta(n), {"test_record_id": f"P{n}|1"}
+        load = {"stage_id": n, "loaded_at": datetime(2025, 1, 1), "test_date": str(when)}
+        file = {"table_name": SAMPLE_FEED, "content": f"{','.join(SAMPLE_COLUMNS)}\n{n}"}
+        yield {
+            RatesStream: {**well, "test_date": when},
+            StagedWellStream: {**well, **load},
+            DeliveryStream: {**file, "file_id": n},
+            EpisodeStream: {"instrument_id": n, "error_code_list": "K", "test_date": when},
+        }[job_class]
+
+
+@pytest.mark.parametrize(
+    "job_class", [RatesStream, StagedWellStream, DeliveryStream, EpisodeStream]
+)
+def test_a_small_batch_reads_little_of_a_long_history(
+    spark, example_dir, folder, deliver, monkeypatch, job_class
+):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 30)
+    lookups = [Tables(spark, example_dir)] if job_class is RatesStream else []
+    job, history = job_class(spark, folder, *lookups), list(long_history(job_class))
+    deliver(job, history)
+
+    opened, read_folders = set(), stored._read_folders
+
+    def recording(spark, schema, folders):
+        opened.update(folders)
+        return read_folders(spark, schema, folders)
+
+    monkeypatch.setattr(stored, "_read_folders", recording)
+    monkeypatch.setattr(job, "result", lambda: None)
+    deliver(job, [history[380]])
+    assert 0 < sum(len(pq.read_table(path)) for path in opened) < len(history) / 8
