@@ -1,10 +1,12 @@
 """Upserting staged wells into the stored plate feed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labqc.functions.dates import month_folder, month_start
-from labqc.operators.joins import join_derived, keep_matching
+from labqc.functions.dates import month_folder
+from labqc.operators.joins import fits_a_broadcast, join_derived, keep_matching
 from labqc.plans.corrections.staging import invalid_wells, latest_wells, load_order, valid_wells
 from labqc.schemas import PLATE_FEED, ROW_ORDER, STAGED_WELLS, WELL_COLUMNS, table_ddl
 from labqc.sources.stored import BatchLog, VersionedTable
@@ -12,56 +14,65 @@ from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin, work_folder
 
 QUARANTINE_SCHEMA = f"{table_ddl(STAGED_WELLS)}, status string"
-_STORED_FEED_SCHEMA = f"{table_ddl(PLATE_FEED)}, stage_id bigint, loaded_at timestamp_ntz"
+PENDING = "pending"
+_STORED_FEED_SCHEMA = (
+    f"{table_ddl(PLATE_FEED)}, stage_id bigint, loaded_at timestamp_ntz, is_pending boolean"
+)
 
 
 def effective_changes(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrections that are newer than what is stored under their ids.
 
-    Each gets the ``src_row`` of the first row that it replaces, or null for a new id, and the
-    ``months`` that it changes. Only a minimum and a maximum decide this, so neither the order of
-    loads nor a repeated load can alter the outcome.
+    Each gets the ``src_row`` of the first row that it replaces, or null for a new id. Only a
+    minimum and a maximum decide this, so neither the order of loads nor a repeated load can alter
+    the outcome.
     """
-    # Wrapped in a struct, because a set would leave out the null month.
-    month = F.struct(month_start().alias("test_date"))
     replaced = (
         keep_matching(stored, corrections.select("test_record_id"))
         .groupBy("test_record_id")
-        .agg(
-            F.min(ROW_ORDER).alias(ROW_ORDER),
-            F.max(load_order()).alias("stored_order"),
-            F.collect_set(month).alias("months"),
-        )
+        .agg(F.min(ROW_ORDER).alias(ROW_ORDER), F.max(load_order()).alias("stored_order"))
     )
     return (
         corrections.join(replaced, "test_record_id", "left")
         .where(F.col("stored_order").isNull() | (load_order() > F.col("stored_order")))
-        .withColumn("months", F.array_append(F.coalesce("months", F.array()), month))
         .drop("stored_order")
     )
 
 
 class StoredFeed:
-    """The plate feed, stored by month so that a load rewrites only the months that it touches."""
+    """The plate feed, stored by month, with its recent corrections in a partition of their own.
+
+    Even a small load touches nearly every month. So a merge writes only the pending corrections,
+    and readers lay those over the feed by a broadcast of their ids. Once there are too many for
+    that, they are folded into their months.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/wells", _STORED_FEED_SCHEMA, month_folder())
+        partition = F.when(F.col("is_pending"), PENDING).otherwise(month_folder())
+        self.table = VersionedTable(spark, f"{folder}/wells", _STORED_FEED_SCHEMA, partition)
         self._quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def initialise(self, wells: DataFrame) -> None:
         """Store the feed, unless an earlier run has done so."""
-        self.table.replace(0, (), wells, regroup=False)
+        self.table.replace(0, (), _marked(wells, is_pending=False), regroup=False)
 
     def merge(self, staged: DataFrame) -> None:
         """Merge one load and quarantine its invalid rows. It takes effect wholly or not at all."""
         load_no = self.table.version() + 1
         self._quarantine.write(load_no, invalid_wells(staged))
-        corrections = pin(latest_wells(valid_wells(staged)))
-        changes = pin(effective_changes(self.table.read(), corrections))
-        months = self.table.partitions_of(changes.select(F.inline("months")))
-        changed_ids = changes.select("test_record_id")
-        kept = join_derived(self.table.read(months), changed_ids, ["test_record_id"], "anti")
-        self.table.replace(load_no, months, kept.unionByName(changes.drop("months")), regroup=False)
+        changes = effective_changes(self.table.read(), pin(latest_wells(valid_wells(staged))))
+        pending = self.table.read([PENDING]).unionByName(_marked(changes, is_pending=True))
+        self.table.replace(load_no, [PENDING], latest_wells(pending), regroup=False)
+        if not fits_a_broadcast(self.table.read([PENDING]).select("test_record_id")):
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending corrections into the months that they touch. No row changes."""
+        ids = self.table.read([PENDING]).select("test_record_id")
+        touched = _marked(keep_matching(self.table.read(), ids), is_pending=False)
+        months = self.table.partitions_of(touched)
+        rows = _marked(self._corrected(months), is_pending=False)
+        self.table.replace(self.table.version() + 1, [*months, PENDING], rows)
 
     def read(self) -> DataFrame:
         """The current feed. ``merge_action`` says whether a row was kept, updated or inserted."""
@@ -70,13 +81,22 @@ class StoredFeed:
             .when(F.col(ROW_ORDER).isNull(), "inserted")
             .otherwise("updated")
         )
-        rows = self.table.read()
+        rows = self._corrected(self.table.folders().keys() - {PENDING})
         return rows.select(ROW_ORDER, "stage_id", action.alias("merge_action"), *WELL_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The invalid rows of all loads, once each, with the reason in ``status``."""
         return self._quarantine.read().distinct()
 
+    def _corrected(self, months: Collection[str]) -> DataFrame:
+        pending = self.table.read([PENDING])
+        ids = pending.select("test_record_id")
+        return join_derived(self.table.read(months), ids, ids.columns, "anti").unionByName(pending)
+
+
+def _marked(rows: DataFrame, is_pending: bool) -> DataFrame:
+    return rows.withColumn("is_pending", F.lit(is_pending))
+
 
 def merge_staged_wells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -64,9 +64,11 @@ def before_and_after(known: DataFrame, load: DataFrame) -> tuple[DataFrame, Data
 
     An id's feed rows all stand until it has a correction, and from then on only its latest
     correction does, in the place of the first. Both inputs are free of copies, so a window holds
-    one row per load and kind of failure, however often the id was sent.
+    one row per load and kind of failure, however often the id was sent. A row without an id is
+    never corrected, and has a window to itself.
     """
-    well, is_known = Window.partitionBy("test_record_id"), F.col("is_known")
+    alone = F.when(F.col("test_record_id").isNull(), F.col(ROW_ORDER))
+    well, is_known = Window.partitionBy("test_record_id", alone), F.col("is_known")
     versions = known.withColumn("is_known", F.lit(True)).unionByName(load, allowMissingColumns=True)
     latest_known = F.max(F.when(is_known, load_order())).over(well)
     marks = {

@@ -1,18 +1,24 @@
 """Staged corrections give one result, however they are cut, ordered, repeated or interrupted."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from labqc.operators import joins
 from labqc.plans.catalog import sql_definition
 from labqc.plans.corrections.merge import StoredFeed, merge_staged_wells
 from labqc.plans.corrections.rates import (
     RefreshedRates,
+    before_and_after,
+    deciding_corrections,
+    deciding_wells,
     refresh_plate_error_rates,
     successive_loads,
 )
 from labqc.plans.corrections.staging import validate_staged_wells
-from labqc.schemas import STAGED_WELLS
+from labqc.schemas import PLATE_FEED, STAGED_WELLS
 from labqc.sources.storage import Storage
 from labqc.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, failing, frame, tuples, write_tables
@@ -55,7 +61,7 @@ def test_a_stopped_merge_leaves_the_feed_as_it_was(spark, example_dir, tmp_path,
     feed.initialise(Tables(spark, example_dir).wells)
     rows_before, folders_before = tuples(feed.read()), feed.table.folders()
     load = frame(spark, STAGED_WELLS, [staged_well(1, "P1|4", "2023-04-01")])
-    monkeypatch.setattr(Storage, "move", failing(Storage.move, on_calls={1}))
+    monkeypatch.setattr(Storage, "write_text", failing(Storage.write_text, on_calls={1}))
     with pytest.raises(OSError, match="outage"):
         feed.merge(load)
     assert_same_rows(feed.read(), rows_before)
@@ -63,10 +69,37 @@ def test_a_stopped_merge_leaves_the_feed_as_it_was(spark, example_dir, tmp_path,
     feed.merge(load)
     changed = feed.read().where("merge_action <> 'kept'").select("src_row", "merge_action")
     assert tuples(changed) == [(8, "updated")]
+    assert set(dict(feed.table.folders().items() ^ folders_before.items())) == {"pending"}
+
+    rows_after = tuples(feed.read())
+    feed.compact()
+    assert_same_rows(feed.read(), rows_after)
     rewritten = dict(feed.table.folders().items() ^ folders_before.items())
     assert set(rewritten) == {"2023-03", "2023-04"}
 
 
+def test_a_load_too_large_to_broadcast_is_folded_in_with_one_file_per_month(
+    spark, small_dir, tmp_path, monkeypatch, spark_settings
+):
+    monkeypatch.setattr(joins, "BROADCAST_MEASURED_BYTES", 0)
+    spark_settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark_settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark_settings("spark.sql.shuffle.partitions", "16")
+    merged = merge_staged_wells(spark, small_dir, str(tmp_path))
+    months = [path.split("/")[-2] for path in merged.inputFiles()]
+    assert len(months) == len(set(months)) > 20 and "part=pending" not in months
+    assert_matches_sql(merged, sql_definition(merge_staged_wells), small_dir)
+
+
+def test_failures_without_an_id_do_not_meet_in_one_task(spark, spark_settings):
+    spark_settings("spark.sql.adaptive.enabled", "false")
+    wells = [{"error_type_id": str(n), "error_count": 1} for n in range(800)]
+    known = deciding_wells(frame(spark, PLATE_FEED, wells))
+    _, after = before_and_after(known, deciding_corrections(frame(spark, STAGED_WELLS, [])))
+    per_task = Counter(tuples(after.where("error_count > 0").select(F.spark_partition_id())))
+    assert per_task.total() == 800 and max(per_task.values()) < 150
+
+
 def test_a_refresh_rewrites_only_the_months_it_changes(spark, example_dir, tmp_path):
     tables = Tables(spark, example_dir)
     report = RefreshedRates(str(tmp_path), tables.wells, tables.instruments, tables.sites)
@@ -88,7 +121,7 @@ def test_a_refresh_survives_a_stop_and_loads_out_of_order(
     tables = Tables(spark, awkward_dir)
     report = RefreshedRates(str(tmp_path), tables.wells, tables.instruments, tables.sites)
     first, second = successive_loads(tables.staged, 2)
-    monkeypatch.setattr(Storage, "move", failing(Storage.move, on_calls={2}))
+    monkeypatch.setattr(Storage, "write_text", failing(Storage.write_text, on_calls={2}))
     with pytest.raises(OSError, match="outage"):
         report.apply(first)
     report.apply(second)
