@@ -1,16 +1,17 @@
 """Sparse vectors held as rows of ``item``, ``feature`` and ``weight``, and clustering them."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from labqc.operators.totals import sums
+from labqc.operators.joins import join_derived
+from labqc.operators.ordering import number_rows
+from labqc.schemas import ROW_ORDER
 from labqc.sources.tasks import concurrently
 from labqc.sources.workspace import pin
 
-# Features are hashed into this many dimensions, which bounds a centre whatever the vocabulary.
-DIMENSIONS = 2048
 RESTARTS = 4
 ITEMS_PER_TASK = 5_000
 MIN_TASKS = 2
@@ -58,7 +59,7 @@ def assign_clusters(vectors: DataFrame, count: int) -> DataFrame:
         grouped = distinct.withColumn("cluster", F.col("digest") if count > 1 else F.lit(""))
     else:
         tasks = max(MIN_TASKS, point_count // ITEMS_PER_TASK)
-        points = distinct.join(_hashed(vectors), "item").repartition(tasks, "item")
+        points = distinct.join(_as_ml_vectors(vectors), "item").repartition(tasks, "item")
         grouped = _kmeans(pin(points.sortWithinPartitions("item")), count)
     # This window and this broadcast hold one row per cluster.
     numbers = grouped.groupBy("cluster").agg(
@@ -102,26 +103,23 @@ def _scaled(vectors: DataFrame, per: str, size: Column) -> DataFrame:
     return sized.select("item", "feature", (F.col("weight") / F.col("size")).alias("weight"))
 
 
-def _hashed(vectors: DataFrame) -> DataFrame:
-    """One ``features`` vector per item, laid out as runs of zeros between its weights."""
-    slot = F.pmod(F.hash("feature"), F.lit(DIMENSIONS)).alias("slot")
-
-    def zeros_between(low: Column, high: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), high - F.coalesce(low, F.lit(-1)) - 1)
-
-    def padded(entry: Column, index: Column) -> Column:
-        zeros = zeros_between(F.get("entries", index - 1)["slot"], entry["slot"])
-        return F.array_append(zeros, entry["weight"])
-
-    tail = zeros_between(F.array_max("entries.slot"), F.lit(DIMENSIONS))
-    dense = F.concat(F.flatten(F.transform("entries", padded)), tail)
-    return (
-        vectors.groupBy("item", slot)
-        .agg(*sums("weight"))
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
-        .select("item", array_to_vector(dense).alias("features"))
+def _as_ml_vectors(vectors: DataFrame) -> DataFrame:
+    """One sparse ``features`` vector per item, with a dimension of its own for every feature."""
+    features = vectors.select("feature").distinct().withColumn(ROW_ORDER, F.hash("feature"))
+    dimensions = pin(number_rows(features, "dimension", then_by=["feature"]).drop(ROW_ORDER))
+    entry = F.struct((F.col("dimension") - 1).alias("index"), "weight")
+    entries = join_derived(vectors, dimensions, ["feature"], "inner").groupBy("item")
+    # Spark has no function that makes a sparse vector, but it reads one from JSON.
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dimensions.count()).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.weight").alias("values"),
     )
+    holder = StructType().add("features", VectorUDT())
+    parsed = F.from_json(F.to_json(F.struct(stored_form.alias("features"))), holder)
+    listed = entries.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.select("item", parsed["features"].alias("features"))
 
 
 def _kmeans(points: DataFrame, count: int) -> DataFrame:
@@ -137,7 +135,7 @@ def _kmeans(points: DataFrame, count: int) -> DataFrame:
     anchors = [row[1] for row in grouped.groupBy("cluster").agg(F.min("digest")).collect()]
     if len(anchors) == count:
         return grouped
-    # Points that hash alike can leave clusters empty. Giving a point its own never adds cost.
+    # K-means can leave a cluster empty. Giving a point its own never adds cost.
     spare = grouped.where(~F.col("digest").isin(anchors)).orderBy("digest")
     moved = F.col("digest").isin([row.digest for row in spare.take(count - len(anchors))])
     return grouped.withColumn("cluster", F.when(moved, F.col("digest")).otherwise(F.col("cluster")))

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from labqc.functions.rates import is_bad_plate
 from labqc.operators.joins import join_derived
 from labqc.operators.totals import dated_on_instrument, plate_parts, sums, whole_plates
+from labqc.sources.storage import Storage
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import pin, work_folder
 
@@ -25,14 +26,14 @@ LOOKBACK_DAYS = (7, 28, 91, 728)
 RATE_FEATURES = tuple(f"rate_{days}d" for days in LOOKBACK_DAYS)
 # A short history is topped up with this many wells failing at this rate, so that it counts less.
 PRIOR_WELLS, PRIOR_RATE = 100, 0.05
-HASHED_FEATURES = 4096
+CATEGORIES = {"assay": "test_type_id", "country": "country_code"}
 # The variance of the normal prior on each coefficient; rare assays and countries stay near zero.
 COEFFICIENT_VARIANCE = 0.05
 _COUNTS = [(count, days) for days in LOOKBACK_DAYS for count in ("wells", "failed")]
 
 
 def plate_features(parts: DataFrame) -> DataFrame:
-    """One row per plate with an instrument and a date, with ``is_bad`` and the rate features.
+    """One row per plate with an instrument and a date, with ``is_bad`` and the features.
 
     ``parts`` are :func:`~labqc.operators.totals.plate_parts` by ``PLATE_VALUES``. A rate covers
     the instrument's wells on earlier days, less any of them that belong to the plate itself.
@@ -46,6 +47,8 @@ def plate_features(parts: DataFrame) -> DataFrame:
         *PLATE_VALUES,
         is_bad_plate().alias("is_bad"),
         *map(_relative_rate, LOOKBACK_DAYS, RATE_FEATURES),
+        # As JSON, null is a category like any other.
+        *(F.to_json(F.array(column)).alias(name) for name, column in CATEGORIES.items()),
     )
 
 
@@ -84,7 +87,7 @@ def train_risk_model(features: DataFrame) -> PipelineModel:
     An instrument's plates of one day mostly look alike, so equal plates become one weighted
     example. The many passes of the fit then cost about the same however many plates there are.
     """
-    inputs = [*RATE_FEATURES, "test_type_id", "country_code"]
+    inputs = [*RATE_FEATURES, *CATEGORIES]
     # One good and one bad plate without any history keep the fit defined for any training set.
     neutral = features.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label")
@@ -92,16 +95,18 @@ def train_risk_model(features: DataFrame) -> PipelineModel:
     examples = pin(
         features.withColumn("label", F.col("is_bad").cast("double"))
         .unionByName(neutral, allowMissingColumns=True)
+        .fillna({**dict.fromkeys(RATE_FEATURES, 0.0), **dict.fromkeys(CATEGORIES, "none")})
         .groupBy(*inputs, "label")
         .agg(F.count("*").alias("plates"))
         .sortWithinPartitions(*inputs, "label")
     )
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES,
-        inputCols=inputs,
-        categoricalCols=["test_type_id"],
-        outputCol="features",
-    )
+    numbers, flags = ([f"{name}_{form}" for name in CATEGORIES] for form in ("number", "flags"))
+    # Each category gets a coefficient of its own, and one that was never seen has no effect.
+    encoders = [
+        StringIndexer(inputCols=list(CATEGORIES), outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=[*RATE_FEATURES, *flags], outputCol="features"),
+    ]
     (plates,) = examples.agg(*sums("plates")).first()
     regression = LogisticRegression(
         weightCol="plates",
@@ -109,7 +114,7 @@ def train_risk_model(features: DataFrame) -> PipelineModel:
         standardization=False,
         tol=1e-5,
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return Pipeline(stages=[*encoders, regression]).fit(examples)
 
 
 def score_plates(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -119,11 +124,15 @@ def score_plates(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def predict_from(wells: DataFrame, first_day: date, model_dir: str) -> DataFrame:
-    """Train on the wells before ``first_day``, save the model, and score later plates with it."""
+    """Train on the wells before ``first_day``, save the model, and score later plates with it.
+
+    A plate that is scored may have some wells before that day. They are left out of the training.
+    """
     parts = pin(plate_parts(wells, PLATE_VALUES))
-    past = plate_features(parts.where(F.col("test_date") < first_day))
-    train_risk_model(past).write().overwrite().save(model_dir)
-    later = plate_features(parts).where(F.col("test_date") >= first_day)
+    later = pin(plate_features(parts).where(F.col("test_date") >= first_day))
+    past = parts.where(F.col("test_date") < first_day).join(later, "plate", "anti")
+    with Storage(wells.sparkSession).replacing(model_dir) as draft:
+        train_risk_model(plate_features(pin(past))).save(draft)
     return score_plates(PipelineModel.load(model_dir), later)
 
 

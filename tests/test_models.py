@@ -99,8 +99,8 @@ def test_a_risk_ignores_the_plate_itself_and_all_that_came_later(spark, tmp_path
             return {"test_record_id": record_id, **values}
 
         wells = [well(f"old {n}|1", n, int(n % 20 < 8)) for n in range(70)]
-        # The plate's first row is dated a day after its other well.
-        wells += [well("it|2", 70, own_count), well("it|1", 69, own_count)]
+        # The plate's first row is dated after its others, of which one precedes the cut-off.
+        wells += [well(f"it|{days}", days, own_count) for days in (70, 69, 50)]
         wells += [well(f"new {n}|1", n, later_count) for n in range(70, 75)]
         rows = frame(spark, schemas.PLATE_FEED, wells)
         scored = plate_risk.predict_from(rows, date(2024, 3, 1), str(tmp_path / "model"))

@@ -140,9 +140,16 @@ def test_few_distinct_vectors_each_get_a_cluster(spark):
     assert_same_rows(vectors.assign_clusters(_vectors(spark, entries), 6), [(1, 1), (2, 2), (3, 1)])
 
 
-def test_no_cluster_is_empty_even_if_all_features_hash_alike(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "DIMENSIONS", 1)
-    entries = [(item, f"feature {item % 7}", 1.0) for item in range(14)]
+def test_features_that_hash_alike_still_separate_their_items(spark):
+    names = spark.range(20_000).selectExpr("CAST(id AS string) AS name")
+    alike = [row.name for row in names.where("pmod(hash(name), 2048) = 0").take(3)]
+    entries = [(item, alike[item % 3], 1 + item / 1000) for item in range(30)]
+    clusters = vectors.assign_clusters(_vectors(spark, entries), 3)
+    assert_same_rows(clusters, [(item, item % 3 + 1) for item in range(30)])
+
+
+def test_no_cluster_is_empty_even_if_the_points_all_but_coincide(spark):
+    entries = [(item, f"feature {item % 7}", 1e-200) for item in range(14)]
     clusters = dict(tuples(vectors.assign_clusters(_vectors(spark, entries), 4)))
     assert set(clusters.values()) == {1, 2, 3, 4}
     assert all(clusters[item] == clusters[item + 7] for item in range(7))
