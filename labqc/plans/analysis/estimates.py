@@ -9,7 +9,6 @@ from labqc.functions.records import plate_of
 from labqc.operators.joins import join_null_safe
 from labqc.operators.ordering import top_per_key
 from labqc.operators.totals import plate_totals, sums
-from labqc.schemas import ROW_ORDER
 from labqc.sources.tables import Tables, store_table
 from labqc.sources.workspace import work_folder
 
@@ -20,8 +19,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
 # With this many counters, a frequent list's count is off by less than 1 in 4,000 failed tests.
 TRACKED_LISTS = 10_000
-# Stretches of 2^32 feed positions are dealt out to this many tasks for the first merge.
-STRETCH_BITS = 32
+# The sketches of all tasks are dealt out to this many for the first merge.
 MERGING_TASKS = 256
 
 
@@ -66,13 +64,13 @@ def heavy_code_lists(samples: DataFrame, one_in: int = 200) -> DataFrame:
     One pass fills a frequent-items sketch per task, so the long tail of lists is never shuffled.
     The sketches are merged in two steps, since there can be too many for one task.
     """
-    stretch = F.pmod(F.shiftright(ROW_ORDER, STRETCH_BITS), F.lit(MERGING_TASKS))
     filled = F.expr(f"approx_top_k_accumulate(error_code_list, {TRACKED_LISTS})")
     merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_LISTS})")
     top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     summary = (
         samples.where(sample_failed())
-        .groupBy(stretch)
+        .withColumn("merger", F.spark_partition_id() % MERGING_TASKS)
+        .groupBy("merger")
         .agg(filled.alias("sketch"), F.count("*").alias("total_tests"))
         # Unlike a global aggregate, this group does not exist if there is no sketch to merge.
         .groupBy(F.lit("all"))

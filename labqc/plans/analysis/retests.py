@@ -3,6 +3,8 @@
 An *attempt* is one record id on one date. Its last row stands for it, so a resend is no retest.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,24 +54,25 @@ def summarise_retests(wells: DataFrame) -> DataFrame:
 def measure_yield(wells: DataFrame, instruments: DataFrame) -> DataFrame:
     """The share of record ids that passed at their first attempt, and at their last.
 
-    An id counts once, under the site and month of its first attempt.
+    An id counts once, under the site and month of its first attempt. Everything that is kept per
+    id has a fixed size, so Spark aggregates by hashing and sorts nothing.
     """
-    # The complement of a position sorts in reverse, and unlike a minus cannot overflow.
-    earliest = F.struct("test_date", F.bitwise_not(ROW_ORDER))
-    latest = F.struct("test_date", ROW_ORDER)
+    # One number orders the rows by day and then by position, since positions span less than 10^20.
+    day = F.unix_date("test_date").cast("decimal(10,0)") * F.lit(Decimal(10**20))
+    earliest, latest = day - F.col(ROW_ORDER), day + F.col(ROW_ORDER)
     per_id = (
-        _outcomes(wells, "instrument_id")
+        attach_placement(_outcomes(wells, "instrument_id"), instruments)
+        .withColumns({"earliest": earliest, "latest": latest})
         .groupBy("test_record_id")
         .agg(
-            F.min_by(F.struct("instrument_id", "test_date", "failed"), earliest).alias("first"),
-            F.max_by("failed", latest).alias("lost"),
+            F.min("test_date").alias("test_date"),
+            *(F.min_by(name, "earliest").alias(name) for name in ("supplier_site_id", "failed")),
+            F.max_by("failed", "latest").alias("lost"),
         )
-        .select("first.*", "lost")
     )
     failed, lost = F.col("failed"), F.col("lost")
     return (
-        attach_placement(per_id, instruments)
-        .groupBy("supplier_site_id", month_start())
+        per_id.groupBy("supplier_site_id", month_start())
         .agg(
             F.count("*").alias("record_ids"),
             *counts(failed_at_first=failed, recovered=failed & ~lost, lost=lost),

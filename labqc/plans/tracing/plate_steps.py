@@ -26,18 +26,26 @@ def plate_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_entries_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow the lookups to the entries that the plate feed uses, each with its key and label."""
+    """Narrow the four lookups to the entries that the plate feed uses, with key and payload."""
     tables = Tables(spark, data_dir)
 
-    def narrowed(lookup: DataFrame, key: str, label: str) -> DataFrame:
-        used = entries_in_use(lookup, key, tables.wells, key)
-        return used.select(F.col(key).cast("string").alias("key_text"), F.col(label).alias("label"))
-
+    def narrowed(lookup: DataFrame, referring: DataFrame, key: str, label: str) -> DataFrame:
+        used = entries_in_use(lookup, key, referring, key)
+        further = [
+            (F.col(name) if name in lookup.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in (("supplier_site_id", "bigint"), ("error_type_description", "string"))
+        ]
+        key_text = F.col(key).cast("string").alias("key_text")
+        return used.select(key_text, F.col(label).alias("label"), *further)
+
+    instrument_ids = tables.wells.select("instrument_id").distinct()
+    placed = attach_all(instrument_ids, tables.instruments, "instrument_id", ["supplier_site_id"])
     return union_labelled(
         "lookup",
-        instrument=narrowed(tables.instruments, "instrument_id", "instrument_model"),
-        assay=narrowed(tables.assays, "test_type_id", "test_type_psm"),
-        code=narrowed(tables.error_types, "error_type_id", "error_type_name"),
+        instrument=narrowed(tables.instruments, tables.wells, "instrument_id", "instrument_model"),
+        site=narrowed(tables.sites, placed, "supplier_site_id", "supplier_site_name"),
+        assay=narrowed(tables.assays, tables.wells, "test_type_id", "test_type_psm"),
+        code=narrowed(tables.error_types, tables.wells, "error_type_id", "error_type_name"),
     )
 
 
