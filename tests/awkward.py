@@ -85,7 +85,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return {**tables, schemas.PLATE_ARRIVALS: _arrivals(dice, tables[schemas.PLATE_FEED])}
+
+
+def _arrivals(dice: random.Random, wells: list[dict]) -> list[dict]:
+    """No receipt, one or several for each well, some on the stroke of a month and some stray."""
+    times = [None, datetime(2022, 5, 1), datetime(2023, 3, 1), datetime(2024, 6, 30, 23, 59)]
+    rows = dice.choices([well["src_row"] for well in wells] + [2**62], k=2 * len(wells))
+    return [{"src_row": row, "arrived_at": dice.choice(times)} for row in rows]
 
 
 def _lookup(table: str, entries: list[tuple]) -> list[dict]:
