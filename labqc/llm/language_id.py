@@ -26,7 +26,7 @@ LONGEST_NGRAM = 4
 LEAST_RELATIVE_USE = 0.25
 SLOTS = 2**22
 PROBES = 3
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 BLOCK_BYTES = 256 * 1024
 
 _BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1

@@ -115,7 +115,8 @@ def test_the_chances_of_all_texts_sum_to_one(spark, tmp_path):
 
 def test_a_model_of_nothing_scores_everything_zero(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path))
-    assert_same_rows(score_documents(documents(spark, [(1, "a b")]), model, 1), [(1, 3, 0, 0.0, 0.0)])
+    scores = score_documents(documents(spark, [(1, "a b")]), model, passes=1)
+    assert_same_rows(scores, [(1, 3, 0, 0.0, 0.0)])
 
 
 def test_a_pair_that_is_everywhere_crowds_no_shard(spark):

@@ -65,7 +65,7 @@ def test_overlapping_windows_merge_and_the_first_occurrence_stays(spark):
 
 
 def test_the_filter_drops_only_what_it_emptied_and_keeps_all_columns(spark):
-    docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "a\nb\nc\nd"), (4, ""), (5, None)])
+    docs = documents(spark, list(enumerate(["a\nb\nc", "a\nb\nc\n", "a\nb\nc\nd", "", None], 1)))
     kept = remove_repeated_lines(docs)
     assert kept.columns == docs.columns
     expected = [(1, "a\nb\nc"), (3, "d"), (4, ""), (5, None)]

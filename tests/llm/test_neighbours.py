@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from labqc.llm import queries
-from labqc.llm.neighbours import PROJECTIONS, CollisionIndex, collision_threshold, nearest_neighbours
+from labqc.llm.neighbours import (
+    PROJECTIONS,
+    CollisionIndex,
+    collision_threshold,
+    nearest_neighbours,
+)
 from tests.support import assert_same_rows, read_rows, tuples
 
 VECTORS = "vec_id long, embedding array<double>"

@@ -40,7 +40,10 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(rows, docs):
         for doc_id, ids in ((doc_id, token_ids(text)) for doc_id, text in rows)
         for start in range(0, len(ids), 64)
     ]
-    found = [(p.doc_id, p.start, p.doc_tokens, np.frombuffer(p.ids, "<u4").tolist()) for p in pieces]
+    found = [
+        (piece.doc_id, piece.start, piece.doc_tokens, np.frombuffer(piece.ids, "<u4").tolist())
+        for piece in pieces
+    ]
     assert_same_rows(found, expected)
     fills = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):

@@ -26,7 +26,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     kept = [sorted(row.doc_id for row in table.collect()) for table in tables]
     assert kept == [[1, 4, 5, 6, 7, 8], [1, 5, 6, 7, 8], [1, 5, 6, 8], [1, 5, 6]]
     final = [(1, PASSAGE), (5, "Its own ending."), (6, essay)]
-    assert_same_rows(tables[-1]["doc_id", "text", "n_chars"], [(*row, len(row[1])) for row in final])
+    measured = [(doc_id, text, len(text)) for doc_id, text in final]
+    assert_same_rows(tables[-1].select("doc_id", "text", "n_chars"), measured)
     ids = b"".join(piece.ids for piece in pieces.orderBy("doc_id", "start").collect())
     assert np.frombuffer(ids, "<u4").tolist() == [i for _, text in final for i in token_ids(text)]
 
