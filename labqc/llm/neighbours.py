@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product, found by counting collisions of random projections."""
 
 import math
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,12 @@ BLOCK_QUERIES = 512
 # The search radius starts small and grows by this factor. Points on the sphere are at most 2 apart.
 FIRST_RADIUS = 0.2
 RADIUS_GROWTH = 1.5
+# So many vectors in double precision stay in the processor's cache.
+VERIFIED_AT_ONCE = 256
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+_NEVER = np.int16(2**15 - 1)
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -46,7 +50,6 @@ def nearest_neighbours(
     non-finite component. An id that is listed several times counts once, with its least vector.
     Only vectors of one length are compared. A query with few candidates gets them all.
     """
-    threshold = collision_threshold(projections, recall)
 
     def search_cell(asked: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(asked) or not len(shard):
@@ -54,13 +57,17 @@ def nearest_neighbours(
         shard, hits = shard.sort_by("vec_id"), []
         ids, index = shard["vec_id"].to_numpy(), CollisionIndex(_matrix(shard), projections)
         for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked), strict=True):
-            rows, scores = index.search(query, count, threshold, allowed=ids != query_id)
+            rows, scores = index.search(query, count, threshold, ids != query_id, depth)
             hits.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], HITS)
 
     queries, vectors = pin(_usable(queries)), pin(_usable(vectors))
     blocks = math.ceil(queries.count() / block_queries) or 1
     shards = math.ceil(vectors.count() / shard_vectors) or 1
+    # A hash deals the neighbours over the shards, so each holds few and need only be sure of those.
+    risk = (1 - recall) / 5
+    depth = 1 + _binomial_quantile(count - 1, 1 / shards, 1 - risk)
+    threshold = collision_threshold(projections, recall + risk)
     asked = _in_cells(queries, "block", blocks, "shard", shards)
     indexed = _in_cells(vectors, "shard", shards, "block", blocks)
     ship_library(vectors.sparkSession)
@@ -72,12 +79,7 @@ def nearest_neighbours(
 def collision_threshold(projections: int, recall: float) -> int:
     """The most collisions that a vector within the radius reaches with a chance of ``recall``."""
     # A window reaches one radius to each side: one standard deviation of a projected difference.
-    hit = math.erf(1 / math.sqrt(2))
-    chances = (
-        math.comb(projections, n) * hit**n * (1 - hit) ** (projections - n)
-        for n in range(projections)
-    )
-    return sum(missed <= 1 - recall for missed in accumulate(chances))
+    return _binomial_quantile(projections, math.erf(1 / math.sqrt(2)), 1 - recall)
 
 
 class CollisionIndex:
@@ -90,7 +92,7 @@ class CollisionIndex:
     """
 
     def __init__(self, vectors: np.ndarray, projections: int = PROJECTIONS, seed: int = 0):
-        norms = np.hypot.reduce(vectors, axis=1, initial=0.0)
+        norms = np.hypot.reduce(vectors, axis=1, dtype=np.float64, initial=0.0)
         self._vectors, self._scale = vectors, norms.max()
         lift = np.sqrt(1 - (norms / self._scale) ** 2)
         lines = np.random.default_rng(seed).standard_normal((projections, vectors.shape[1] + 1))
@@ -102,47 +104,69 @@ class CollisionIndex:
         self._reach = np.linalg.norm(lines, axis=1).max() + 1
         self._origins = 3 * self._reach * np.arange(projections)
         self._sorted = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
-        self._rows = order.ravel()
+        self._rows = order.ravel().astype(np.min_scalar_type(len(vectors)))
 
     def search(
-        self, query: np.ndarray, count: int, threshold: int, allowed: np.ndarray
+        self, query: np.ndarray, count: int, threshold: int, allowed: np.ndarray, depth: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best ``count`` of the ``allowed`` rows and their inner products, best first.
 
         A row is verified once it has ``threshold`` collisions. The search ends when the radius
-        encloses the last of the best, since any better row has then had its full chance.
+        encloses the first ``depth`` of the best, by default all: a better row has had its chance.
         """
-        norm, wanted = math.hypot(*query), min(count, np.count_nonzero(allowed))
+        query, count = query.astype(np.float64), min(count, np.count_nonzero(allowed))
+        norm = math.hypot(*query.tolist())
         centres = self._lines @ (query / norm)
-        lefts = rights = self._places(centres)
-        collisions, unverified = np.zeros(len(allowed), np.int64), allowed.copy()
-        rows, scores, radius = np.empty(0, np.int64), np.empty(0), FIRST_RADIUS
-        while wanted:
-            new_lefts, new_rights = self._places(centres - radius), self._places(centres + radius)
-            gains = zip(
-                np.append(new_lefts, rights).tolist(),
-                np.append(lefts, new_rights).tolist(),
-                strict=True,
-            )
-            gained = np.concatenate([self._rows[start:stop] for start, stop in gains])
-            collisions += np.bincount(gained, minlength=len(collisions))
-            lefts, rights = new_lefts, new_rights
-
-            candidates = np.flatnonzero(unverified & (collisions >= threshold))
-            unverified[candidates] = False
-            exact = np.einsum("nd,d->n", self._vectors.take(candidates, axis=0), query)
-            rows, scores = _best(np.append(rows, candidates), np.append(scores, exact), wanted)
-
-            needed = math.inf
-            if len(rows) == wanted:
-                needed = math.sqrt(max(0, 2 - 2 * max(-1, scores[-1] / norm / self._scale)))
+        windows, radius = self._windows(centres, 0), FIRST_RADIUS
+        # The collisions that each row lacks. One that is verified or barred lacks too many.
+        lacking = np.where(allowed, np.int16(threshold), _NEVER)
+        rows, scores = np.empty(0, np.int64), np.empty(0)
+        while count:
+            narrower, windows = windows, self._windows(centres, radius)
+            lacking -= self._collisions_between(narrower, windows).astype(np.int16)
+            (candidates,) = (lacking <= 0).nonzero()
+            lacking[candidates] = _NEVER
+            rows = np.concatenate([rows, candidates])
+            scores = np.concatenate([scores, self._inner_products(candidates, query)])
+            if len(rows) < count:
+                # Collisions grow at most in proportion to the radius, so a smaller step is futile.
+                short = count - len(rows)
+                reached = threshold - int(np.partition(lacking, short - 1)[short - 1])
+                radius *= max(RADIUS_GROWTH, threshold / max(reached, 1))
+                continue
+            rows, scores = _best(rows, scores, count)
+            cosine = scores[min(depth or count, count) - 1] / norm / self._scale
+            needed = math.sqrt(2 - 2 * min(1, max(-1, cosine)))
             if needed <= radius:
                 break
             radius = min(radius * RADIUS_GROWTH, needed)
         return rows, scores
 
-    def _places(self, projected: np.ndarray) -> np.ndarray:
-        return self._sorted.searchsorted(projected.clip(-self._reach, self._reach) + self._origins)
+    def _windows(self, centres: np.ndarray, radius: float) -> list[list[int]]:
+        """The start and end of the window around each centre, as places in the sorted arrays."""
+        edges = (centres[:, None] + (-radius, radius)).clip(-self._reach, self._reach)
+        return self._sorted.searchsorted(edges + self._origins[:, None]).tolist()
+
+    def _collisions_between(self, inner: list[list[int]], outer: list[list[int]]) -> np.ndarray:
+        gains = []
+        for (old_start, old_end), (start, end) in zip(inner, outer, strict=True):
+            gains += self._rows[start:old_start], self._rows[old_end:end]
+        return np.bincount(np.concatenate(gains), minlength=len(self._vectors))
+
+    def _inner_products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        products = np.empty(len(rows))
+        for start in range(0, len(rows), VERIFIED_AT_ONCE):
+            part = slice(start, start + VERIFIED_AT_ONCE)
+            vectors = self._vectors.take(rows[part], axis=0).astype(np.float64)
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+            products[part] = np.einsum("nd,d->n", vectors, query)
+        return products
+
+
+def _binomial_quantile(trials: int, chance: float, level: float) -> int:
+    """The most successes of which the trials fall short with a chance of at most ``level``."""
+    chances = reduce(np.convolve, [[1 - chance, chance]] * trials, [1.0])
+    return int(np.count_nonzero(np.cumsum(chances)[:-1] <= level))
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,5 +197,4 @@ def _in_cells(rows: DataFrame, own: str, parts: int, other: str, other_parts: in
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return components.astype(np.float64).reshape(len(rows), -1)
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
