@@ -30,7 +30,15 @@ from pyspark.sql import functions as F
 
 from labqc.errors import InputError
 from labqc.llm import files
-from labqc.llm.batches import Batches, blocks_of, from_cells, groups_of, map_batches, to_cells
+from labqc.llm.batches import (
+    Batches,
+    blocks_of,
+    from_cells,
+    groups_of,
+    map_batches,
+    offsets_of,
+    to_cells,
+)
 from labqc.llm.documents import spread, text_bytes, texts
 from labqc.llm.ngram_trie import NgramTrie, Nodes, encode_trie
 from labqc.llm.ngrams import (
@@ -38,9 +46,11 @@ from labqc.llm.ngrams import (
     Layout,
     distinct_keys,
     ngrams_of,
+    pack,
     parcels,
     plan_layout,
     prefix_keys,
+    unpack,
 )
 from labqc.operators.joins import shuffle_partitions
 from labqc.session import settings_applied
@@ -57,7 +67,7 @@ SCORING_PASSES = 3
 NO_SHARE = np.iinfo(np.int16).min
 # Parcels are large rows, and the shuffle files of one job need not outlast it.
 JOB_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
@@ -131,8 +141,8 @@ def train_language_model(
 
     def build_shards(batches: Batches) -> Batches:
         for shard, parts in groups_of(batches, "shard"):
-            records = np.concatenate([from_cells(part["payload"], np.uint64)[0] for part in parts])
-            tallies = _tally(records.reshape(-1, order + 1), layout.value)
+            payloads = pa.concat_arrays([part["payload"] for part in parts])
+            tallies = _tally(np.concatenate(unpack(payloads, ("u8", (order + 1,)))), layout.value)
             name = files.attempt_name(f"shard-{shard:07d}") + ".trie"
             files.write(f"{root}/{name}", encode_trie(_smoothed_levels(tallies, discount)))
             entry = {"shard": shard, "name": name, "crown": _seen_of_crown(tallies)}
@@ -280,10 +290,11 @@ def _answer(batches: Batches, model: LanguageModel) -> Batches:
         name = model.shard_files.get(shard)
         trie = NgramTrie(files.mapped(f"{model.folder}/{name}")) if name else None
         for part in parts:
-            words, offsets = from_cells(part["payload"], np.uint64)
-            answers = _look_up(words.reshape(-1, model.order), trie, model)
-            payload = to_cells(answers.view(np.uint8), offsets // model.order * answers.itemsize)
-            yield part.drop_columns("payload").append_column("payload", payload)
+            asked = unpack(part["payload"], ("u8", (model.order,)))
+            answers = _look_up(np.concatenate(asked), trie, model)
+            bounds = pairwise(offsets_of(list(map(len, asked))))
+            payloads = pa.array([pack(answers[start:stop]) for start, stop in bounds])
+            yield part.drop_columns("payload").append_column("payload", payloads)
 
 
 def _look_up(grams: np.ndarray, trie: NgramTrie | None, model: LanguageModel) -> np.ndarray:
@@ -317,7 +328,7 @@ def _add_up(batches: Batches, model: LanguageModel) -> Batches:
         route, offsets = from_cells(header["route"], model.layout.shard_type)
         arrival = np.empty(len(route), np.int64)
         arrival[np.argsort(route, kind="stable")] = np.arange(len(route))
-        answers = from_cells(payloads[1:], model.answer_type)[0].take(arrival)
+        answers = np.concatenate(unpack(payloads[1:], model.answer_type)).take(arrival)
 
         starts, lengths = offsets[:-1], np.diff(offsets)
         alone = (answers["count"] + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))

@@ -6,16 +6,19 @@ an n-gram that starts with one is sent by its shortest prefix outside the crown
 pair or passage can therefore crowd a shard.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from labqc.llm.batches import Batches, blocks_of, map_batches, mix, offsets_of, run_bounds, to_cells
+from labqc.llm.batches import Batches, blocks_of, map_batches, mix, offsets_of, run_bounds
 
 # One symbol stands before the first word of a text and after its last.
 BOUNDARY = 0
@@ -101,11 +104,21 @@ def plan_layout(texts: DataFrame, order: int, shards: int) -> Layout:
     return Layout(shards, pd.Index(np.union1d(keys[counts >= counts.max(initial=0) / most], ROOT)))
 
 
-def parcels(records: np.ndarray, route: np.ndarray) -> dict[str, pa.Array]:
+def parcels(records: np.ndarray, route: np.ndarray) -> dict[str, Sequence]:
     """One ``payload`` for each ``shard`` on the route, with its records in their present order."""
     order = np.argsort(route, kind="stable")
-    bounds = run_bounds(route[order])
+    records, bounds = records.take(order, axis=0), run_bounds(route[order])
     return {
-        "shard": pa.array(route[order[bounds[:-1]]], pa.int64()),
-        "payload": to_cells(records.take(order, axis=0), bounds * records.shape[1]),
+        "shard": route[order[bounds[:-1]]].astype(np.int64),
+        "payload": [pack(records[start:stop]) for start, stop in pairwise(bounds)],
     }
+
+
+def pack(records: np.ndarray) -> bytes:
+    """Records as a payload. Spark's own shuffle compression makes little of repeated hashes."""
+    return zstandard.compress(records.tobytes(), level=1)
+
+
+def unpack(payloads: pa.Array, record_type: np.typing.DTypeLike) -> list[np.ndarray]:
+    """The records of each payload."""
+    return [np.frombuffer(zstandard.decompress(cell), record_type) for cell in payloads.to_pylist()]
