@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from labqc.llm.arrays import covered_length, covered_spans, indices, let
 from labqc.llm.documents import document_key, keyed_rows, spread
-from labqc.operators.joins import join_derived, shuffle_partitions
+from labqc.operators.joins import shuffle_partitions
+from labqc.sources.workspace import pin
 
 WINDOW_LINES = 3
 LINE_PADDING = " \t\r\f\v"
@@ -50,7 +51,8 @@ def _with_removed(docs: DataFrame, window_lines: int) -> DataFrame:
     later = _later_occurrences(_windows(docs, window_lines))
     starts = later.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     covered = starts.select("key", covered_spans(F.col("starts"), window_lines).alias("spans"))
-    rows = join_derived(keyed_rows(docs), covered, ["key"], spread_by=["key"])
+    # With both sides shuffled afresh, Spark splits the task of a row that is repeated very often.
+    rows = keyed_rows(docs).join(pin(covered).hint("merge"), "key", "left")
 
     def line_ranges(filled: Column) -> Column:
         return F.transform(
