@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from labqc.errors import InputError
 from labqc.llm import files
 from labqc.llm.batches import (
+    BLOCK_BYTES,
     Batches,
     blocks_of,
     from_cells,
@@ -50,6 +51,7 @@ from labqc.llm.ngrams import (
     parcels,
     plan_layout,
     prefix_keys,
+    shard_bytes_for,
     unpack,
 )
 from labqc.operators.joins import shuffle_partitions
@@ -60,8 +62,7 @@ from labqc.sources.workspace import pin
 ORDER = 3
 DISCOUNT = 1.0
 STEPS_PER_DECADE = 128
-SHARD_BYTES = 4 * 1024 * 1024
-# Every task is sent the crown, which has a few entries per shard.
+# Every task is sent the crown, which has a few entries per shard. Beyond this, shards grow instead.
 MAX_SHARDS = 2**20
 SCORING_PASSES = 3
 NO_SHARE = np.iinfo(np.int16).min
@@ -116,23 +117,25 @@ def train_language_model(
     folder: str,
     order: int = ORDER,
     discount: float = DISCOUNT,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> LanguageModel:
     """Count all n-grams of all texts, and store the model in a new ``folder``.
 
-    There is one shard for every ``shard_bytes`` of text, and a task needs about 30 times that in
-    memory. Every row counts, also a repeated one. A null or blank text is one end token. An empty
-    table gives a model that knows nothing, under which every score is 0.
+    There is one shard for every ``shard_bytes`` of text, by default as suits the corpus, and a task
+    needs about 30 times that in memory. Every row counts in full, also a repeated or very long one.
+    A null or blank text is one end token. An empty table gives a model that knows nothing, under
+    which every score is 0. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("the order must be positive, and the discount above 0 and at most 1")
     spark, corpus = docs.sparkSession, spread(texts(docs).select("text"))
-    root, shards = files.qualified(spark, folder), math.ceil(text_bytes(docs) / shard_bytes) or 1
-    if shards > MAX_SHARDS:
-        raise InputError(f"this corpus needs {shards} shards of {shard_bytes} bytes: choose larger")
+    root, corpus_bytes = files.qualified(spark, folder), text_bytes(docs)
+    shard_bytes = shard_bytes or shard_bytes_for(corpus_bytes)
+    shards = min(math.ceil(corpus_bytes / shard_bytes), MAX_SHARDS) or 1
+    block_bytes = max(shard_bytes, BLOCK_BYTES)
 
     def send_counts(batches: Batches) -> Batches:
-        for block in blocks_of(batches):
+        for block in blocks_of(batches, block_bytes=block_bytes):
             grams, _ = ngrams_of(block["text"], order)
             keys = prefix_keys(grams)
             numbers, rows = distinct_keys(keys[-1])
@@ -149,19 +152,19 @@ def train_language_model(
             yield pa.RecordBatch.from_pylist([entry], SHARD_LIST)
 
     with settings_applied(spark, JOB_SETTINGS):
-        layout = spark.sparkContext.broadcast(plan_layout(corpus, order, shards))
+        layout = spark.sparkContext.broadcast(plan_layout(corpus, order, shards, block_bytes))
         counts = map_batches(corpus, send_counts, "shard long, payload binary")
         gathered = counts.repartition("shard").sortWithinPartitions("shard")
         map_batches(gathered, build_shards, SHARD_LIST).write.parquet(f"{root}/shards")
-    description = {"order": order, "discount": discount, "shards": shards}
-    Storage(spark).write_text(f"{root}/model.json", json.dumps(description))
+    settings = {"order": order, "discount": discount, "shards": shards, "block_bytes": block_bytes}
+    Storage(spark).write_text(f"{root}/model.json", json.dumps(settings))
     return load_language_model(spark, root)
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """Open a stored model, adding up what each shard has seen of the crown."""
     root = files.qualified(spark, folder)
-    description = json.loads(Storage(spark).read_text(f"{root}/model.json"))
+    settings = json.loads(Storage(spark).read_text(f"{root}/model.json"))
     shards = spark.read.parquet(f"{root}/shards")
     seen = shards.select(F.inline("crown"))
     sums = seen.groupBy("key", "parent").agg(*(F.sum(c).alias(c) for c in ("count", "followers")))
@@ -171,9 +174,9 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     inner_followers = crown["parent"].value_counts().reindex(crown.index, fill_value=0)
     return LanguageModel(
         folder=root,
-        order=description["order"],
-        discount=description["discount"],
-        layout=Layout(description["shards"], crown.index),
+        order=settings["order"],
+        discount=settings["discount"],
+        layout=Layout(settings["shards"], crown.index, settings["block_bytes"]),
         shard_files=dict(shards.select("shard", "name").collect()),
         crown_counts=crown["count"].to_numpy(),
         crown_followers=(crown["followers"] + inner_followers).to_numpy(),
@@ -189,7 +192,8 @@ def score_documents(
     ``base_score`` is the score by single words alone. The documents are scored in ``passes`` equal
     parts, which divides the disk space for shuffles by as much.
 
-    A null or blank text is one end token. Repeated rows and rows without an id are all scored.
+    A null or blank text is one end token, and a long one is scored whole. Repeated rows and rows
+    without an id are all scored. An empty table has no scores, and further columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -272,7 +276,8 @@ def _seen_of_crown(tallies: list[_Tally]) -> list[dict[str, int]]:
 
 def _ask(batches: Batches, model: LanguageModel) -> Batches:
     """Send the n-grams of each block to their shards, and a header under a negative number."""
-    for number, block in enumerate(blocks_of(batches), TaskContext.get().partitionId() << 32):
+    blocks = blocks_of(batches, block_bytes=model.layout.block_bytes)
+    for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
         grams, offsets = ngrams_of(block["text"], model.order)
         route = model.layout.route(prefix_keys(grams))
         header = pa.record_batch([block["doc_id"], to_cells(route, offsets)], BLOCK_HEADER)

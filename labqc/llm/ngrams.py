@@ -6,6 +6,7 @@ an n-gram that starts with one is sent by its shortest prefix outside the crown
 pair or passage can therefore crowd a shard.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from labqc.llm.batches import Batches, blocks_of, map_batches, mix, offsets_of, run_bounds
+from labqc.llm.batches import (
+    BLOCK_BYTES,
+    Batches,
+    blocks_of,
+    map_batches,
+    mix,
+    offsets_of,
+    run_bounds,
+)
 
 # One symbol stands before the first word of a text and after its last.
 BOUNDARY = 0
@@ -26,6 +35,8 @@ BOUNDARY = 0
 ROOT = 1
 # A prefix outside the crown has at most ``2 / CROWN_PER_SHARD`` of a usual shard's n-grams.
 CROWN_PER_SHARD = 4
+# The bytes of text, about twenty words, whose n-grams make a parcel worth sending.
+TEXT_PER_PARCEL = 128
 
 
 def ngrams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +72,11 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Layout:
-    """The number of shards, and the keys of the crown."""
+    """The number of shards, the keys of the crown, and how much text a task sends off at once."""
 
     shards: int
     crown: pd.Index
+    block_bytes: int = BLOCK_BYTES
 
     @property
     def shard_type(self) -> np.dtype:
@@ -80,7 +92,18 @@ class Layout:
         return (deciding % self.shards).astype(self.shard_type)
 
 
-def plan_layout(texts: DataFrame, order: int, shards: int) -> Layout:
+def shard_bytes_for(corpus_bytes: int) -> int:
+    """The text per shard, and per block, that suits a corpus.
+
+    Every block sends a parcel to every shard. Both grow with the square root of the corpus, to
+    about 110 MB at 100 TB, so that parcels do not dwindle to single n-grams.
+    """
+    return max(BLOCK_BYTES, math.isqrt(corpus_bytes * TEXT_PER_PARCEL))
+
+
+def plan_layout(
+    texts: DataFrame, order: int, shards: int, block_bytes: int = BLOCK_BYTES
+) -> Layout:
     """Find the crown in one pass: at most ``CROWN_PER_SHARD * shards`` prefixes of each length.
 
     Each block reports the prefixes that reach the crown's share within it. What it leaves out sums
@@ -89,7 +112,7 @@ def plan_layout(texts: DataFrame, order: int, shards: int) -> Layout:
     most = CROWN_PER_SHARD * shards
 
     def report_frequent(batches: Batches) -> Batches:
-        for block in blocks_of(batches):
+        for block in blocks_of(batches, block_bytes=block_bytes):
             grams, _ = ngrams_of(block["text"], order)
             yield pa.record_batch({"key": [ROOT], "count": [len(grams)]})
             for keys in prefix_keys(grams):
@@ -101,7 +124,8 @@ def plan_layout(texts: DataFrame, order: int, shards: int) -> Layout:
     sums = reports.groupBy("key").agg(F.sum("count").alias("count"))
     leaders = sums.orderBy(F.desc("count")).limit(most * order + 1).toArrow()
     keys, counts = leaders["key"].to_numpy(), leaders["count"].to_numpy()
-    return Layout(shards, pd.Index(np.union1d(keys[counts >= counts.max(initial=0) / most], ROOT)))
+    crown = np.union1d(keys[counts >= counts.max(initial=0) / most], ROOT)
+    return Layout(shards, pd.Index(crown), block_bytes)
 
 
 def parcels(records: np.ndarray, route: np.ndarray) -> dict[str, Sequence]:
