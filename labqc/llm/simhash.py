@@ -13,7 +13,7 @@ from labqc.llm.batches import Batches, blocks_of, groups_of, map_batches
 from labqc.llm.documents import document_key, keyed_rows, spread
 from labqc.llm.gray_index import GrayIndex
 from labqc.operators.graph import with_components
-from labqc.operators.joins import join_derived, shuffle_partitions
+from labqc.operators.joins import join_derived, join_salted, shuffle_partitions
 from labqc.sources.workspace import pin
 
 SHINGLE_WORDS = 3
@@ -39,10 +39,10 @@ def near_duplicate_groups(
     result. A row without an id takes part, and a component of only such rows has a null id.
     """
     members = pin(_fingerprints(docs, shingle_words))
-    rooted = _components(members, max_distance, bucket_size)
+    rooted = pin(_components(members, max_distance, bucket_size))
     names = rooted.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
-    named = join_derived(rooted.select("fingerprint", "root"), names, ["root"]).drop("root")
-    return join_derived(members, named, ["fingerprint"]).select("key.doc_id", *named.columns)
+    named = join_salted(rooted.select("fingerprint", "root"), names, ["root"]).drop("root")
+    return join_salted(members, named, ["fingerprint"]).select("key.doc_id", *named.columns)
 
 
 def keep_one_per_group(
@@ -58,7 +58,7 @@ def keep_one_per_group(
     rooted = _components(_fingerprints(docs, shingle_words), max_distance, bucket_size)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("key"))
     rows = keyed_rows(docs).dropDuplicates(["key"])
-    return rows.join(firsts.hint("merge"), "key", "semi").select("row.*")
+    return rows.join(firsts.hint("merge"), "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
