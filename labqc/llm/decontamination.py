@@ -76,7 +76,8 @@ def flag_contamination(
 
     Null and empty texts, and all texts if the benchmark is empty, are clean. Repeated rows and rows
     without an id each get their result. A repeated item counts once, and one without an id still
-    contaminates.
+    contaminates. Long texts are searched whole, an empty table gives no rows, and further columns
+    are ignored.
     """
     summaries = _leaks(docs, benchmark, rule).groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -209,7 +210,7 @@ def _consistent_places(passages: DataFrame) -> DataFrame:
 
         return let(F.filter("starts", is_sound), covered)
 
-    def judge(slots: Column) -> Column:
+    def check(slots: Column) -> Column:
         changed = F.filter(slots, lambda one: one["was"] != one["now"])
         conflicts = F.filter(changed, lambda one: F.exists(slots, lambda o: contradicts(one, o)))
         places = let(conflicts, without_conflicts)
@@ -217,8 +218,8 @@ def _consistent_places(passages: DataFrame) -> DataFrame:
 
     slots = F.transform(F.filter(covered(F.col("starts")), lambda i: _is_slot(template[i])), slot)
     identity = ["key", "item", "item_id", F.size(template).alias("length")]
-    judged = passages.select(*identity, F.inline(F.transform(F.array(slots), judge)))
-    places = judged.withColumn("place", F.explode("places"))
+    checked = passages.select(*identity, F.inline(F.transform(F.array(slots), check)))
+    places = checked.withColumn("place", F.explode("places"))
     return places.withColumn("is_changed", F.array_contains("changed", F.col("place")))
 
 

@@ -21,7 +21,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     Records of other types, or without headers, give nothing. A null, empty or unreadable block
     gives an empty text. A header that the source lacks is left out. A repeated response gives
-    repeated derivatives. Columns other than ``headers`` and ``block`` are ignored.
+    repeated derivatives. Long pages are converted whole, an empty table gives no records, and
+    columns other than ``headers`` and ``block`` are ignored.
     """
 
     def read_responses(batches: Batches) -> Batches:

@@ -107,7 +107,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     The score is the share of the text's n-grams that the language has, less those that its filter
     reports by chance. Ties go to the commoner language. A text that is null or has no letter is
     ``und`` with score 0, as is every text if no language was learnt. Repeated rows and rows without
-    an id each get their result.
+    an id each get their result. An empty table gives no rows, and further columns are ignored.
     """
     rows = spread(docs.select("doc_id", "text"))
     return rows.select(doc_id(), _prediction(docs, filters)).select("doc_id", "prediction.*")

@@ -24,7 +24,8 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
 
     A text with fewer lines than a window, or an empty or null one, stays as it is. Rows without an
     id come last, and rows with one id are ordered by a hash of their text. Rows that agree in id
-    and text are one document and get the same result.
+    and text are one document and get the same result. Long texts are read whole, an empty table
+    gives no rows, and further columns are ignored.
     """
     rows = _with_removed(docs.select("doc_id", "text"), window_lines)
     n_lines = F.when(F.col("row.text") != "", F.size(F.split("row.text", "\n"))).otherwise(0)
@@ -38,7 +39,10 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` with the texts that ``dedup_lines`` leaves, and without those it leaves blank."""
+    """``docs`` with the texts that ``dedup_lines`` leaves, less those that it empties.
+
+    All other columns pass through, whatever their names. A text that was null or blank stays.
+    """
     rows = _with_removed(docs, window_lines).withColumn("remaining", _remaining_text())
     has_content = F.btrim("remaining", F.lit(LINE_PADDING + "\n")) != ""
     kept = rows.where((F.size("removed") == 0) | has_content)
@@ -102,12 +106,12 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     spread over all tasks, and only the first of each heat takes part in the final.
     """
 
-    def judged(rows: DataFrame, *heat: Column) -> DataFrame:
+    def compared(rows: DataFrame, *heat: Column) -> DataFrame:
         place, rivals = F.struct("key", "start"), Window.partitionBy("high", "low", *heat)
         return rows.withColumn("is_later", place > F.min(place).over(rivals))
 
-    heats = judged(windows, F.pmod(F.xxhash64("key"), shuffle_partitions(windows.sparkSession)))
-    final = judged(heats.where(~F.col("is_later")))
+    heats = compared(windows, F.pmod(F.xxhash64("key"), shuffle_partitions(windows.sparkSession)))
+    final = compared(heats.where(~F.col("is_later")))
     return heats.where("is_later").unionByName(final.where("is_later"))
 
 

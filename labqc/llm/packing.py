@@ -51,7 +51,7 @@ def pack_documents(
     retried tasks. Longer lanes leave less padding.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also one that is repeated or has
-    no id. An empty table has no pieces.
+    no id. An empty table has no pieces, and further columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     lanes = max(1, math.ceil(text_bytes(docs) / lane_bytes))

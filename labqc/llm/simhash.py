@@ -36,7 +36,8 @@ def near_duplicate_groups(
     the fingerprints in one tree of the index.
 
     A null or blank text has fingerprint 0 and links like any other. Repeated rows each get a
-    result. A row without an id takes part, and a component of only such rows has a null id.
+    result. A row without an id takes part, and a component of only such rows has a null id. Long
+    texts count whole, an empty table gives no rows, and further columns are ignored.
     """
     members = pin(_fingerprints(docs, shingle_words))
     rooted = pin(_components(members, max_distance, bucket_size))
@@ -53,7 +54,8 @@ def keep_one_per_group(
 ) -> DataFrame:
     """One row of ``docs`` for each component of ``near_duplicate_groups``: that of its lowest id.
 
-    Among rows with that id, a hash of the text decides. A repeated row is kept once.
+    Among rows with that id, a hash of the text decides. A repeated row is kept once. All columns
+    pass through, whatever their names.
     """
     rooted = _components(_fingerprints(docs, shingle_words), max_distance, bucket_size)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("key"))

@@ -48,7 +48,8 @@ def write_token_files(
 
     A null or empty text is ``end_id`` alone, and a long one is never cut. Every row is stored, also
     a repeated one. Rows with one id are ordered by a hash of their text, and rows without an id
-    come last. An empty table gives an empty manifest. A folder that has a manifest is an error.
+    come last. An empty table gives an empty manifest, and further columns are ignored. A folder
+    that already has a manifest is an error.
     """
     spark = docs.sparkSession
     root, encoder = files.qualified(spark, folder), shared_encoder(spark, tokenizer_path)

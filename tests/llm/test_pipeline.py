@@ -1,9 +1,19 @@
 """The corpus pipeline, stage by stage."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import PASSAGE, document_table, token_ids, write_corpus
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    PASSAGE,
+    document_table,
+    documents,
+    token_ids,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 # The question is made up for the test.
@@ -39,3 +49,20 @@ def test_any_table_passes_through_with_its_columns(spark, rows, tmp_path):
     expected = [(row.doc_id, len(token_ids(row.text))) for row in tables[-1].collect()]
     assert len(expected) >= len(rows) / 2
     assert_same_rows(pieces.where("start = 0").select("doc_id", "doc_tokens"), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped_ids"),
+    [
+        ("language_id", [1, 2, 3, 10, None]),
+        ("line_dedup", [7]),
+        ("simhash_near_dedup", [2, 3, 6, 7, None]),
+        ("benchmark_decontamination", [6, 6, 7, None]),
+        ("packing", []),
+    ],
+)
+def test_each_stage_takes_awkward_rows_by_itself(spark, tmp_path, name, dropped_ids):
+    docs = documents(spark, AWKWARD_TEXTS).selectExpr("*", "map('kind', 1) AS details")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, [], [PASSAGE]))
+    kept = [row.doc_id for row in result.collect() if name != "packing" or row.start == 0]
+    assert Counter([*kept, *dropped_ids]) == Counter(doc_id for doc_id, _ in AWKWARD_TEXTS)
