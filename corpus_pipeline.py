@@ -2,6 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again by the next, so no stage is computed twice and none is lost with an executor.
+
+Every stage reads whole texts, takes an empty table, and treats a row without an id like any other,
+except that it loses ties. Further columns pass through all stages but the last, whatever their
+names. Repeated rows stay together until the near-duplicate stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of three-line passages, and the documents that had nothing else."""
+    """Remove later occurrences of three-line passages, and the documents that had nothing else.
+
+    Null and empty texts stay. ``n_chars`` is set to the length of what remains.
+    """
     shortened = remove_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -33,17 +40,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: the one with the lowest id."""
+    """Keep the lowest id of each group of near duplicates. Null and blank texts are one group."""
     return keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the folder's ``benchmark`` table."""
+    """Drop the documents that leak an item of the ``benchmark`` table. Null texts are clean."""
     return remove_contaminated(docs, Tables(spark, sf_dir).read_as_stored("benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts and place them in sequences: one row per piece, with its token ids."""
+    """Place the texts in sequences, one row per piece with its ids. A null text is the end id."""
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -59,8 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``, and return the packed pieces.
 
-    Each stage's table is left in a new ``output_dir``, by default in the shared folder. An empty
-    table passes through all stages, and further columns pass through all but the last.
+    Each stage's table is left in a new ``output_dir``, by default in the shared folder.
     """
     folder = work_folder(spark, output_dir)
     docs = Tables(spark, sf_dir).read_as_stored("documents")
