@@ -16,7 +16,7 @@ from labqc.llm import files
 from labqc.llm.batches import from_cells, offsets_of, to_cells
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 WORDS_PER_CALL = 1024
 
 
