@@ -16,7 +16,9 @@ from labqc.llm.documents import document_key, keyed_rows, spread
 from labqc.operators.joins import join_derived
 from labqc.sources.workspace import pin
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# The kinds of token. All but the first are *slots*, and their kind is their placeholder.
+PLAIN, NUMBER, NAME, UNIT = range(4)
+KIND_BITS = 2
 # Kana and Han are written without spaces, so each of their characters is a token.
 UNSPACED = r"\u3040-\u30FF\u4E00-\u9FFF"
 # A token is a word, a number, or a single sign of those scripts or of a unit. The rest is ignored.
@@ -49,10 +51,10 @@ OPENING_WORDS = """
 class LeakRule:
     """What counts as a leak.
 
-    Templates are compared in runs of ``window`` tokens, of which at least half are plain words. A
-    shorter item is one window, and an item of under ``least_item`` tokens is too short to prove
-    anything. A document leaks an item if consistent windows cover ``enough_tokens`` of the item's
-    tokens, or ``enough_share`` of them.
+    Templates are compared in runs of ``window`` tokens. A run that is mostly slots says too little
+    as a template, and must match word for word. A shorter item is one window, and an item of under
+    ``least_item`` tokens is too short to prove anything. A document leaks an item if consistent
+    windows cover ``enough_tokens`` of the item's tokens, or ``enough_share`` of them.
     """
 
     window: int = 8
@@ -71,8 +73,8 @@ def flag_contamination(
 
     The result has ``doc_id``, ``contaminated``, the leaked ``item_ids``, and the most
     ``matched_tokens`` and ``changed_slots`` of any of them. Changed slots mark a question that was
-    given other parameters. Punctuation and spacing do not matter, and a copy is also found if it
-    is all in lower or all in upper case.
+    given other parameters. Punctuation and spacing do not matter, and a copy is also found in
+    lower, upper or title case.
 
     Null and empty texts, and all texts if the benchmark is empty, are clean. Repeated rows and rows
     without an id each get their result. A repeated item counts once, and one without an id still
@@ -104,15 +106,15 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
 
 
-def canonical(token: Column) -> Column:
-    """The placeholder for a token, or else the token in lower case."""
+def kind_of(token: Column) -> Column:
+    """Whether a token is a ``NUMBER``, a ``UNIT``, a ``NAME`` or ``PLAIN``."""
     word = F.lower(token)
     is_name = (token != word) & token.rlike(CAPITALISED) & ~word.isin(OPENING_WORDS)
     return (
         F.when(F.ascii(token).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
         .when(word.isin(UNITS), UNIT)
         .when(is_name, NAME)
-        .otherwise(word)
+        .otherwise(PLAIN)
     )
 
 
@@ -120,7 +122,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per document and leaked item."""
     keyed = spread(docs.select("doc_id", "text")).select(document_key(), "text")
     items = _items(benchmark, rule)
-    passages = _with_passages(keyed, _alignments(keyed, items))
+    passages = _with_passages(keyed, _alignments(keyed, items, rule.window))
     places = _consistent_places(join_derived(passages, items.drop("width"), ["item"], "inner"))
 
     changed = F.when(F.col("is_changed"), F.col("place"))
@@ -138,33 +140,47 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.xxhash64("item_id", "tokens").alias("item"),
         "item_id",
         F.transform("tokens", F.lower).alias("words"),
-        F.transform("tokens", canonical).alias("template"),
+        F.transform("tokens", kind_of).alias("kinds"),
         F.least(F.size("tokens"), F.lit(rule.window)).alias("width"),
     )
     return pin(items.where(F.size("words") >= max(rule.least_item, 1)))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """One row for each run of ``width`` of the token ``hashes``, with its ``start`` and hash."""
-    starts = F.explode(indices(F.size("hashes") - F.col("width") + 1))
-    window = F.xxhash64("width", F.slice("hashes", F.col("start") + 1, F.col("width")))
-    return rows.withColumn("start", starts).withColumn("window", window).drop("hashes")
+def _code(token: Column, kind: Column) -> Column:
+    """A token as one number: the hash of its lower case, with its kind in the lowest bits."""
+    return F.shiftleft(F.xxhash64(F.lower(token)), KIND_BITS) + kind
 
 
-def _alignments(keyed: DataFrame, items: DataFrame) -> DataFrame:
+def _windows(rows: DataFrame, longest: int) -> DataFrame:
+    """A row for each run of ``width`` token ``codes``, with its ``start`` and two hashes.
+
+    ``wording`` stands for its words. ``window`` stands for its template, if that says enough.
+    """
+    start, width = F.col("start"), F.col("width")
+    codes = [F.when(width > i, F.col("codes")[start + i]).otherwise(0) for i in range(longest)]
+    kinds = [code.bitwiseAND(2**KIND_BITS - 1) for code in codes]
+    template = (F.when(k == PLAIN, code).otherwise(k) for code, k in zip(codes, kinds, strict=True))
+    wording = F.xxhash64(*(F.shiftright(code, KIND_BITS) for code in codes))
+    slots = sum((kind != PLAIN).cast("int") for kind in kinds)
+    window = F.when(2 * slots <= width, F.xxhash64(*template)).otherwise(wording)
+    placed = rows.withColumn("start", F.explode(indices(F.size("codes") - width + 1)))
+    return placed.withColumns({"window": window, "wording": wording}).drop("codes")
+
+
+def _alignments(keyed: DataFrame, items: DataFrame, longest: int) -> DataFrame:
     """The ``starts`` of the windows of an item that a document has at one ``shift`` from them."""
-    as_written = F.transform("template", lambda token: F.xxhash64(token))
-    # In a copy of one case no names can be told, so items are also known with names as plain words.
-    caseless = F.transform("words", lambda word: F.xxhash64(canonical(word)))
-    known = _windows(items.withColumn("hashes", F.explode(F.array(as_written, caseless))))
-    slots = F.filter(F.slice("template", F.col("start") + 1, F.col("width")), _is_slot)
-    known = known.where(2 * F.size(slots) <= F.col("width"))
-    known = known.select("window", "item", F.col("start").alias("item_start")).distinct()
+    # In a copy of another case the names cannot be told, so an item is also known without them.
+    caseless = F.transform("words", lambda word: _code(word, kind_of(word)))
+    readings = F.explode(F.array(F.zip_with("words", "kinds", _code), caseless))
+    known = _windows(items.withColumn("codes", readings), longest)
+    hashes = F.explode(F.array("window", "wording")).alias("window")
+    known = known.select(hashes, "item", F.col("start").alias("item_start")).distinct()
 
     widths = [width for (width,) in items.select("width").distinct().collect()]
-    hashes = F.transform(tokens(F.col("text")), lambda token: F.xxhash64(canonical(token)))
-    templates = keyed.select("key", hashes.alias("hashes"))
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
+    codes = F.transform(tokens(F.col("text")), lambda token: _code(token, kind_of(token)))
+    coded = keyed.select("key", codes.alias("codes"))
+    coded = coded.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+    windows = _windows(coded, longest)
 
     shared = join_derived(windows, known, ["window"], "inner", ["key"])
     shift = (F.col("start") - F.col("item_start")).alias("shift")
@@ -190,7 +206,7 @@ def _consistent_places(passages: DataFrame) -> DataFrame:
     A changed slot is in conflict if its word became something else in another place, or if it is a
     name and another name became the same.
     """
-    width, template = F.col("width"), F.col("template")
+    width, kinds = F.col("width"), F.col("kinds")
 
     def covered(starts: Column) -> Column:
         spans = covered_spans(starts, width)
@@ -202,7 +218,7 @@ def _consistent_places(passages: DataFrame) -> DataFrame:
 
     def contradicts(one: Column, other: Column) -> Column:
         same_before, same_now = one["was"] == other["was"], one["now"] == other["now"]
-        return F.when(same_before, ~same_now).otherwise(same_now & (template[one["place"]] == NAME))
+        return F.when(same_before, ~same_now).otherwise(same_now & (kinds[one["place"]] == NAME))
 
     def without_conflicts(conflicts: Column) -> Column:
         def is_sound(start: Column) -> Column:
@@ -216,12 +232,8 @@ def _consistent_places(passages: DataFrame) -> DataFrame:
         places = let(conflicts, without_conflicts)
         return F.struct(places.alias("places"), changed["place"].alias("changed"))
 
-    slots = F.transform(F.filter(covered(F.col("starts")), lambda i: _is_slot(template[i])), slot)
-    identity = ["key", "item", "item_id", F.size(template).alias("length")]
+    slots = F.transform(F.filter(covered(F.col("starts")), lambda i: kinds[i] != PLAIN), slot)
+    identity = ["key", "item", "item_id", F.size(kinds).alias("length")]
     checked = passages.select(*identity, F.inline(F.transform(F.array(slots), check)))
     places = checked.withColumn("place", F.explode("places"))
     return places.withColumn("is_changed", F.array_contains("changed", F.col("place")))
-
-
-def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
