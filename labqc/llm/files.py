@@ -6,6 +6,7 @@ writes under a new name and reports it in its output, so the files of a lost att
 
 import uuid
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -32,8 +33,8 @@ def create(uri: str) -> pa.NativeFile:
 
 def write(uri: str, content: bytes) -> None:
     """Store ``content`` as a new file."""
-    with create(uri) as stream:
-        stream.write(content)
+    with create(uri) as file:
+        file.write(content)
 
 
 def stream(uri: str) -> pa.NativeFile:
@@ -49,6 +50,20 @@ def mapped(uri: str) -> pa.Buffer:
         return file.read_buffer()
 
 
+def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
+    """Store named flat arrays as a new Arrow file."""
+    cells = {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()}
+    row = pa.record_batch(cells)
+    with create(uri) as file, pa.ipc.new_file(file, row.schema) as writer:
+        writer.write(row)
+
+
+def mapped_arrays(uri: str) -> dict[str, np.ndarray]:
+    """Views of the arrays in such a file."""
+    row = pa.ipc.open_file(mapped(uri)).get_batch(0)
+    return {name: row[name].values.to_numpy() for name in row.column_names}
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     # Hadoop prints a path without escapes, so a local one must not be parsed as a URI.
     if uri.startswith("file:"):

@@ -1,199 +1,131 @@
-"""Nearest neighbours by inner product, found by counting collisions of random projections."""
+"""Nearest neighbours by inner product, over a stored and sharded collision-counting index."""
 
 import math
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from labqc.llm import files
 from labqc.llm.batches import ship_library
+from labqc.llm.collision_index import CollisionIndex, Search, collision_threshold
+from labqc.operators.joins import shuffle_partitions
 from labqc.operators.ordering import top_per_key
-from labqc.sources.workspace import pin
+from labqc.sources.workspace import work_folder
 
 NEIGHBOURS = 20
 PROJECTIONS = 48
 RECALL = 0.95
 SHARD_VECTORS = 16 * 1024
-BLOCK_QUERIES = 512
-# The search radius starts small and grows by this factor. Points on the sphere are at most 2 apart.
-FIRST_RADIUS = 0.2
-RADIUS_GROWTH = 1.5
-# So many vectors in double precision stay in the processor's cache.
-VERIFIED_AT_ONCE = 256
+SHARDS_PER_SHELF = 64
+BLOCK_QUERIES = 2048
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-_NEVER = np.int16(2**15 - 1)
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The ``uri`` of each shard, its vectors' ``dimensions``, and the ``shelf`` that it is on."""
+
+    shards: DataFrame
+    shelves: int
+    projections: int
+
+
+def build_vector_index(
+    vectors: DataFrame,
+    folder: str | None = None,
+    projections: int = PROJECTIONS,
+    shard_vectors: int = SHARD_VECTORS,
+    shards_per_shelf: int = SHARDS_PER_SHELF,
+) -> VectorIndex:
+    """Index every ``embedding`` under its ``vec_id``, in files of about ``shard_vectors``.
+
+    Rows without an id take no part, nor do vectors that are null, empty or zero or have a null or
+    non-finite component. An id that is listed several times counts once, with its least vector. An
+    empty table gives an empty index, and further columns are ignored.
+    """
+    spark = vectors.sparkSession
+    root = files.qualified(spark, work_folder(spark, folder))
+
+    def write_shard(rows: pa.Table) -> pa.Table:
+        uri = f"{root}/{files.attempt_name('shard')}.arrow"
+        ids = rows["vec_id"].to_numpy()
+        files.write_arrays(uri, CollisionIndex.arrays(ids, _matrix(rows), projections))
+        return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("uri", [[uri]])
+
+    ship_library(spark)
+    count = math.ceil(vectors.count() / shard_vectors) or 1
+    shelves = math.ceil(count / shards_per_shelf)
+    dealt = _usable(vectors).withColumn("shard", _dealt(count)).groupBy("dimensions", "shard")
+    written = dealt.applyInArrow(write_shard, "dimensions int, shard int, uri string")
+    written.withColumn("shelf", F.col("shard") % shelves).write.parquet(f"{root}/shards")
+    return VectorIndex(spark.read.parquet(f"{root}/shards"), shelves, projections)
 
 
 def nearest_neighbours(
     queries: DataFrame,
-    vectors: DataFrame,
+    index: VectorIndex,
     count: int = NEIGHBOURS,
     recall: float = RECALL,
-    projections: int = PROJECTIONS,
-    shard_vectors: int = SHARD_VECTORS,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """For each query, the ``count`` vectors of other ids with the largest inner product.
-
-    Both tables have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1,
-    ``vec_id`` and the exact ``score``. Each true neighbour is found with a chance of at least
-    ``recall``, whatever the data, and ties go to the lower id.
+    """For each query, the ``count`` indexed vectors of other ids with the largest inner product.
 
-    Every vector is indexed, in shards of about ``shard_vectors``. A task searches one shard for one
-    block of queries, and sends on only each query's best.
+    The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Each true
+    neighbour is found with a chance of at least ``recall``, whatever the data, and ties go to the
+    lower id. A task takes one block of queries along one shelf of shards, and sends on only each
+    query's best, so the indexed vectors are never shuffled again.
 
-    Rows without an id take no part, nor do vectors that are null, empty or zero or have a null or
-    non-finite component. An id that is listed several times counts once, with its least vector.
-    Only vectors of one length are compared. A query with few candidates gets them all.
+    Odd rows of ``queries`` are treated as by ``build_vector_index``. Only vectors of one length
+    are compared. A query with few candidates gets them all, and one without any has no rows.
     """
+    spark, threshold = queries.sparkSession, collision_threshold(index.projections, recall)
 
-    def search_cell(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(asked) or not len(shard):
+    def search_shelf(block: pa.Table, shelf: pa.Table) -> pa.Table:
+        if not len(block):
             return HITS.empty_table()
-        shard, hits = shard.sort_by("vec_id"), []
-        ids, index = shard["vec_id"].to_numpy(), CollisionIndex(_matrix(shard), projections)
-        for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked), strict=True):
-            rows, scores = index.search(query, count, threshold, ids != query_id, depth)
-            hits.append((np.full(len(rows), query_id), ids[rows], scores))
+        asked = zip(block["vec_id"].to_pylist(), _matrix(block).astype(np.float64), strict=True)
+        searches = [Search(query_id, query, count) for query_id, query in asked]
+        for uri in shelf.sort_by("shard")["uri"].to_pylist():
+            shard = CollisionIndex(files.mapped_arrays(uri))
+            for search in searches:
+                shard.extend(search, threshold)
+        hits = ((np.full(len(one.ids), one.query_id), one.ids, one.scores) for one in searches)
         return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], HITS)
 
-    queries, vectors = pin(_usable(queries)), pin(_usable(vectors))
-    blocks = math.ceil(queries.count() / block_queries) or 1
-    shards = math.ceil(vectors.count() / shard_vectors) or 1
-    # A hash deals the neighbours over the shards, so each holds few and need only be sure of those.
-    risk = (1 - recall) / 5
-    depth = 1 + _binomial_quantile(count - 1, 1 / shards, 1 - risk)
-    threshold = collision_threshold(projections, recall + risk)
-    asked = _in_cells(queries, "block", blocks, "shard", shards)
-    indexed = _in_cells(vectors, "shard", shards, "block", blocks)
-    ship_library(vectors.sparkSession)
-    hits = asked.cogroup(indexed).applyInArrow(search_cell, from_arrow_schema(HITS))
+    ship_library(spark)
+    to_fill_cores = math.ceil(4 * spark.sparkContext.defaultParallelism / index.shelves)
+    blocks = max(to_fill_cores, math.ceil(queries.count() / block_queries))
+    tasks = min(blocks * index.shelves, shuffle_partitions(spark))
+    asked = _usable(queries).withColumn("block", _dealt(blocks))
+    asked = _in_cells(asked, "shelf", index.shelves, tasks)
+    shelved = _in_cells(index.shards, "block", blocks, tasks)
+    hits = asked.cogroup(shelved).applyInArrow(search_shelf, from_arrow_schema(HITS))
     best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def collision_threshold(projections: int, recall: float) -> int:
-    """The most collisions that a vector within the radius reaches with a chance of ``recall``."""
-    # A window reaches one radius to each side: one standard deviation of a projected difference.
-    return _binomial_quantile(projections, math.erf(1 / math.sqrt(2)), 1 - recall)
-
-
-class CollisionIndex:
-    """The index of Huang et al., "Query-Aware Locality-Sensitive Hashing" (2015).
-
-    Each random projection is one sorted array. A vector collides with a query there if it lies in
-    a window centred on the query. Instead of hashing again for a larger radius, the search widens
-    the windows and counts only what they gain. One extra coordinate lifts all vectors onto a unit
-    sphere, where a larger inner product is a smaller distance.
-    """
-
-    def __init__(self, vectors: np.ndarray, projections: int = PROJECTIONS, seed: int = 0):
-        norms = np.hypot.reduce(vectors, axis=1, dtype=np.float64, initial=0.0)
-        self._vectors, self._scale = vectors, norms.max()
-        lift = np.sqrt(1 - (norms / self._scale) ** 2)
-        lines = np.random.default_rng(seed).standard_normal((projections, vectors.shape[1] + 1))
-        self._lines = lines[:, :-1]
-        projected = np.einsum("pd,nd->pn", lines, np.column_stack([vectors / self._scale, lift]))
-        order = np.argsort(projected, axis=1)
-
-        # The arrays lie end to end, each on its own stretch of numbers, so one search serves all.
-        self._reach = np.linalg.norm(lines, axis=1).max() + 1
-        self._origins = 3 * self._reach * np.arange(projections)
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(vectors)))
-
-    def search(
-        self, query: np.ndarray, count: int, threshold: int, allowed: np.ndarray, depth: int = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``count`` of the ``allowed`` rows and their inner products, best first.
-
-        A row is verified once it has ``threshold`` collisions. The search ends when the radius
-        encloses the first ``depth`` of the best, by default all: a better row has had its chance.
-        """
-        query, count = query.astype(np.float64), min(count, np.count_nonzero(allowed))
-        norm = math.hypot(*query.tolist())
-        centres = self._lines @ (query / norm)
-        windows, radius = self._windows(centres, 0), FIRST_RADIUS
-        # The collisions that each row lacks. One that is verified or barred lacks too many.
-        lacking = np.where(allowed, np.int16(threshold), _NEVER)
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        while count:
-            narrower, windows = windows, self._windows(centres, radius)
-            lacking -= self._collisions_between(narrower, windows).astype(np.int16)
-            (candidates,) = (lacking <= 0).nonzero()
-            lacking[candidates] = _NEVER
-            rows = np.concatenate([rows, candidates])
-            scores = np.concatenate([scores, self._inner_products(candidates, query)])
-            if len(rows) < count:
-                # Collisions grow at most in proportion to the radius, so a smaller step is futile.
-                short = count - len(rows)
-                reached = threshold - int(np.partition(lacking, short - 1)[short - 1])
-                radius *= max(RADIUS_GROWTH, threshold / max(reached, 1))
-                continue
-            rows, scores = _best(rows, scores, count)
-            cosine = scores[min(depth or count, count) - 1] / norm / self._scale
-            needed = math.sqrt(2 - 2 * min(1, max(-1, cosine)))
-            if needed <= radius:
-                break
-            radius = min(radius * RADIUS_GROWTH, needed)
-        return rows, scores
-
-    def _windows(self, centres: np.ndarray, radius: float) -> list[list[int]]:
-        """The start and end of the window around each centre, as places in the sorted arrays."""
-        edges = (centres[:, None] + (-radius, radius)).clip(-self._reach, self._reach)
-        return self._sorted.searchsorted(edges + self._origins[:, None]).tolist()
-
-    def _collisions_between(self, inner: list[list[int]], outer: list[list[int]]) -> np.ndarray:
-        gains = []
-        for (old_start, old_end), (start, end) in zip(inner, outer, strict=True):
-            gains += self._rows[start:old_start], self._rows[old_end:end]
-        return np.bincount(np.concatenate(gains), minlength=len(self._vectors))
-
-    def _inner_products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        products = np.empty(len(rows))
-        for start in range(0, len(rows), VERIFIED_AT_ONCE):
-            part = slice(start, start + VERIFIED_AT_ONCE)
-            vectors = self._vectors.take(rows[part], axis=0).astype(np.float64)
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-            products[part] = np.einsum("nd,d->n", vectors, query)
-        return products
-
-
-def _binomial_quantile(trials: int, chance: float, level: float) -> int:
-    """The most successes of which the trials fall short with a chance of at most ``level``."""
-    chances = reduce(np.convolve, [[1 - chance, chance]] * trials, [1.0])
-    return int(np.count_nonzero(np.cumsum(chances)[:-1] <= level))
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > count:
-        contending = ~(scores < np.partition(scores, -count)[-count])
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort((rows, -scores))[:count]
-    return rows[order], scores[order]
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
     nonzero = F.exists("embedding", lambda part: part != 0)
     rows = vectors.where(F.isnotnull("vec_id") & finite & nonzero)
     by_id = rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
-
-
-def _in_cells(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> GroupedData:
-    """Deal rows into ``parts``, and copy each part for every part of the other side."""
-    dealt = rows.select(
-        "*",
-        F.size("embedding").alias("dimensions"),
-        F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
-    )
-    return dealt.groupBy("dimensions", "shard", "block")
+    least = F.min("embedding")
+    return by_id.agg(least.alias("embedding"), F.size(least).alias("dimensions"))
+
+
+def _dealt(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+
+
+def _in_cells(rows: DataFrame, other_side: str, parts: int, tasks: int) -> GroupedData:
+    """Copy rows for each part of the other side, and group them by block and shelf."""
+    copies = rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    cell = ["dimensions", "shelf", "block"]
+    return copies.repartition(tasks, *cell).groupBy(*cell)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

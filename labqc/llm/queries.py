@@ -7,7 +7,7 @@ from labqc.llm.decontamination import flag_contamination
 from labqc.llm.language_id import identify_languages, train_language_filters
 from labqc.llm.language_model import score_documents, train_language_model
 from labqc.llm.line_dedup import dedup_lines
-from labqc.llm.neighbours import nearest_neighbours
+from labqc.llm.neighbours import build_vector_index, nearest_neighbours
 from labqc.llm.packing import pack_documents
 from labqc.llm.secret_scan import BASE_RULES, scan_secrets
 from labqc.llm.simhash import near_duplicate_groups
@@ -64,10 +64,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(_documents(spark, data_dir), benchmark)
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     vectors = Tables(spark, data_dir).read_as_stored("embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+    index = build_vector_index(vectors, output_dir)
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), index)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

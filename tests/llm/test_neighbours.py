@@ -6,12 +6,8 @@ import numpy as np
 import pytest
 
 from labqc.llm import queries
-from labqc.llm.neighbours import (
-    PROJECTIONS,
-    CollisionIndex,
-    collision_threshold,
-    nearest_neighbours,
-)
+from labqc.llm.collision_index import CollisionIndex, Search, collision_threshold
+from labqc.llm.neighbours import PROJECTIONS, build_vector_index, nearest_neighbours
 from tests.support import assert_same_rows, read_rows, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -48,26 +44,20 @@ def test_recall_holds_over_many_cells_and_very_different_norms(spark):
     chance = np.random.default_rng(3)
     vectors = chance.standard_normal((1500, 12)) * chance.lognormal(0, 1.5, (1500, 1))
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    asked = table.where("vec_id < 90")
-    result = nearest_neighbours(asked, table, 10, shard_vectors=400, block_queries=40)
+    index = build_vector_index(table, shard_vectors=300, shards_per_shelf=2)
+    result = nearest_neighbours(table.where("vec_id < 90"), index, 10)
     assert recall_of(result, vectors, range(90), 10) >= 0.95
 
 
-def test_few_vectors_are_verified_when_neighbours_stand_out(monkeypatch):
+def test_few_vectors_are_verified_when_neighbours_stand_out():
     chance = np.random.default_rng(4)
     vectors = chance.standard_normal((100, 32)).repeat(30, 0) + chance.normal(0, 0.2, (3000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, verified, einsum = CollisionIndex(vectors), [], np.einsum
-
-    def counting_einsum(formula, candidates, query):
-        verified.append(len(candidates))
-        return einsum(formula, candidates, query)
-
-    monkeypatch.setattr(np, "einsum", counting_einsum)
-    threshold = collision_threshold(PROJECTIONS, 0.95)
-    rows, _ = index.search(vectors[0], 10, threshold, np.arange(3000) > 0)
-    assert len(rows) == 10 and rows.max() < 30
-    assert 10 <= sum(verified) < 100
+    index = CollisionIndex(CollisionIndex.arrays(np.arange(3000), vectors, PROJECTIONS))
+    search = Search(0, vectors[0], 10)
+    verified = index.extend(search, collision_threshold(PROJECTIONS, 0.95))
+    assert len(search.ids) == 10 and set(search.ids) < set(range(1, 30))
+    assert 10 <= verified < 100
 
 
 def test_odd_vectors_ties_and_repeats_have_defined_results(spark):
@@ -76,17 +66,19 @@ def test_odd_vectors_ties_and_repeats_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     table = spark.createDataFrame([*rows, *enumerate(unusable, 10)], VECTORS)
     table = table.selectExpr("*", "1 AS shard", "2 AS block", "3 AS score")
+    index = build_vector_index(table, shard_vectors=4)
     assert_same_rows(
-        nearest_neighbours(table.where("vec_id = 0 OR vec_id >= 7"), table),
+        nearest_neighbours(table.where("vec_id = 0 OR vec_id >= 7"), index),
         [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 6, 0.5), (0, 4, 4, -1.0)],
     )
-    assert nearest_neighbours(table.limit(0), table).isEmpty()
-    assert nearest_neighbours(table, table.limit(0)).isEmpty()
+    assert nearest_neighbours(table.limit(0), index).isEmpty()
+    assert nearest_neighbours(table, build_vector_index(table.limit(0))).isEmpty()
 
 
 def test_a_crowd_of_copies_gives_its_lowest_ids(spark):
     vector = np.random.default_rng(5).standard_normal(33).tolist()
     table = spark.createDataFrame([(i, vector) for i in range(500)], VECTORS)
-    result = nearest_neighbours(table.where("vec_id IN (1, 499)"), table, 3, shard_vectors=100)
+    index = build_vector_index(table, shard_vectors=100)
+    result = nearest_neighbours(table.where("vec_id IN (1, 499)"), index, 3)
     expected = [(1, 1, 0), (1, 2, 2), (1, 3, 3), (499, 1, 0), (499, 2, 1), (499, 3, 2)]
     assert_same_rows(result.drop("score"), expected)
