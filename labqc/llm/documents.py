@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from labqc.operators.joins import estimated_bytes
 
+# All keys have this one type. A join that had to cast one side would shuffle that side again.
+KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, digest: bigint>"
 # Below the first size a task costs more than it saves. Below the second, files are rarely split.
 LEAST_TASK_BYTES = 256 * 1024
 UNSPLIT_TASK_BYTES = 4 * 1024 * 1024
@@ -28,8 +30,7 @@ def text() -> Column:
 def document_key() -> Column:
     """A small value that identifies a document, and sorts by id with missing ids last."""
     digest = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    unnamed = F.col("doc_id").isNull()
-    return F.struct(unnamed.alias("unnamed"), doc_id(), digest.alias("digest")).alias("key")
+    return F.struct(F.isnull("doc_id"), doc_id(), digest).cast(KEY_TYPE).alias("key")
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from labqc.llm.batches import Batches, blocks_of, groups_of, map_batches
-from labqc.llm.documents import document_key, keyed_rows, spread
+from labqc.llm.documents import KEY_TYPE, document_key, keyed_rows, spread
 from labqc.llm.gray_index import GrayIndex
 from labqc.operators.graph import with_components
 from labqc.operators.joins import join_derived, join_salted, shuffle_partitions
@@ -116,8 +116,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     keyed = spread(docs.select("doc_id", "text")).select(document_key(), content)
-    schema = f"key {keyed.schema['key'].dataType.simpleString()}, fingerprint long"
-    return map_batches(keyed, take_fingerprints, schema)
+    return map_batches(keyed, take_fingerprints, f"key {KEY_TYPE}, fingerprint long")
 
 
 def _components(members: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:

@@ -11,7 +11,7 @@ from labqc.llm import gray_index, queries, simhash
 from labqc.llm.gray_index import GrayIndex, gray_rank
 from labqc.llm.simhash import keep_one_per_group, near_duplicate_groups, spanning_links
 from tests.llm.support import ascii_words, documents
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 def plain_fingerprint(text):
@@ -97,6 +97,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], rows[4], *rows[6:]])
 
 
+def test_the_kept_texts_are_shuffled_only_once(spark, small_dir):
+    kept = keep_one_per_group(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    above_the_scan = plan_of(kept).partition("FileScan")[0]
+    assert above_the_scan.count("Exchange") == 1
+
+
 def test_the_query_prints_fingerprints_in_hexadecimal(spark, small_dir, realistic_rows):
     expected = [(i, f"{value:016x}", name) for i, value, name in plain_groups(realistic_rows)]
     assert_same_rows(queries.simhash_groups(spark, small_dir), expected)
