@@ -22,13 +22,11 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labqc.errors import InputError
 from labqc.llm import files
 from labqc.llm.batches import (
     BLOCK_BYTES,
