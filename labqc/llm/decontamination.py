@@ -4,6 +4,9 @@ Items and documents are reduced to *templates*, in which such words are typed pl
 join finds the windows of tokens that they share. The words behind the placeholders of a shared
 passage must then correspond: a question keeps its sense if Ann becomes Bea throughout, but not if
 Ann becomes Bea in one place and Cy in another. Everything here runs as Spark expressions.
+
+Many items and many documents may share a stock phrase. It pairs none of them as long as it is too
+short to be a leak by itself, yet it still counts towards a leak that other windows reveal.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labqc.llm.arrays import covered_spans, indices, let
 from labqc.llm.documents import document_key, keyed_rows, spread
-from labqc.operators.joins import join_derived
+from labqc.operators.joins import join_derived, keep_matching
 from labqc.sources.workspace import pin
 
 # The kinds of token. All but the first are *slots*, and their kind is their placeholder.
@@ -122,7 +125,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per document and leaked item."""
     keyed = spread(docs.select("doc_id", "text")).select(document_key(), "text")
     items = _items(benchmark, rule)
-    passages = _with_passages(keyed, _alignments(keyed, items, rule.window))
+    known = _item_windows(items, rule.window)
+    hits = _hits(keyed, known, rule.window)
+    passages = _with_passages(keyed, _alignments(_suspects(hits, known, rule), hits, known))
     places = _consistent_places(join_derived(passages, items.drop("width"), ["item"], "inner"))
 
     changed = F.when(F.col("is_changed"), F.col("place"))
@@ -130,8 +135,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.size(F.collect_set("place")).cast("bigint").alias("matched_tokens"),
         F.size(F.collect_set(changed)).cast("bigint").alias("changed_slots"),
     )
-    enough = F.least(F.lit(rule.enough_tokens), F.col("length") * rule.enough_share)
-    return covered.where(F.col("matched_tokens") >= enough)
+    return covered.where(F.col("matched_tokens") >= _enough(rule))
+
+
+def _enough(rule: LeakRule) -> Column:
+    """The number of covered tokens from which an item of this ``length`` is leaked."""
+    return F.least(F.lit(rule.enough_tokens), F.col("length") * rule.enough_share)
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -167,22 +176,64 @@ def _windows(rows: DataFrame, longest: int) -> DataFrame:
     return placed.withColumns({"window": window, "wording": wording}).drop("codes")
 
 
-def _alignments(keyed: DataFrame, items: DataFrame, longest: int) -> DataFrame:
-    """The ``starts`` of the windows of an item that a document has at one ``shift`` from them."""
+def _item_windows(items: DataFrame, longest: int) -> DataFrame:
+    """Each hash under which the ``window`` at an ``item_start`` may turn up in a document."""
     # In a copy of another case the names cannot be told, so an item is also known without them.
     caseless = F.transform("words", lambda word: _code(word, kind_of(word)))
     readings = F.explode(F.array(F.zip_with("words", "kinds", _code), caseless))
-    known = _windows(items.withColumn("codes", readings), longest)
-    hashes = F.explode(F.array("window", "wording")).alias("window")
-    known = known.select(hashes, "item", F.col("start").alias("item_start")).distinct()
+    known = _windows(items.withColumn("codes", readings), longest).select(
+        F.explode(F.array("window", "wording")).alias("window"),
+        "item",
+        "width",
+        F.size("words").alias("length"),
+        F.col("start").alias("item_start"),
+    )
+    return pin(known.distinct())
 
-    widths = [width for (width,) in items.select("width").distinct().collect()]
+
+def _hits(keyed: DataFrame, known: DataFrame, longest: int) -> DataFrame:
+    """Each ``window`` of a document that any item has, with its ``start`` in the document."""
+    widths = [width for (width,) in known.select("width").distinct().collect()]
     codes = F.transform(tokens(F.col("text")), lambda token: _code(token, kind_of(token)))
     coded = keyed.select("key", codes.alias("codes"))
     coded = coded.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    windows = _windows(coded, longest)
+    windows = _windows(coded, longest).select("key", "window", "start")
+    return pin(keep_matching(windows, known.select("window")).distinct())
+
 
-    shared = join_derived(windows, known, ["window"], "inner", ["key"])
+def _suspects(hits: DataFrame, known: DataFrame, rule: LeakRule) -> DataFrame:
+    """The pairs of ``key`` and ``item`` that share more than the item's stock phrase.
+
+    That phrase is the places under the windows that the most items have, as many as stay short of a
+    leak. Every leak has a window that reaches beyond them, so none is lost.
+    """
+
+    def places_from(start: Column) -> Column:
+        return F.sequence(start, start + F.col("width") - 1)
+
+    def grow(stock: Column, start: Column) -> Column:
+        grown = F.array_union(stock, places_from(start))
+        return F.when(F.size(grown) < _enough(rule), grown).otherwise(stock)
+
+    def is_telling(window: Column) -> Column:
+        return F.size(F.array_except(places_from(window["item_start"]), "stock")) > 0
+
+    uses = known.groupBy("window").agg(F.count("*").alias("uses"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("uses", "item_start", "window")), False)
+    telling = (
+        join_derived(known, uses, ["window"])
+        .groupBy("item", "width", "length")
+        .agg(commonest_first.alias("windows"))
+        .withColumn("stock", F.aggregate("windows.item_start", F.array().cast("array<int>"), grow))
+        .select("item", F.explode(F.filter("windows", is_telling)["window"]).alias("window"))
+    )
+    return join_derived(hits, telling, ["window"], "inner").select("key", "item").distinct()
+
+
+def _alignments(suspects: DataFrame, hits: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``starts`` of the windows of an item that a document has at one ``shift`` from them."""
+    sought = join_derived(suspects, known.drop("length"), ["item"], "inner")
+    shared = sought.join(hits.hint("merge"), ["key", "window"])
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     starts = F.sort_array(F.collect_set("item_start")).alias("starts")
     return shared.groupBy("key", "item", "width", shift).agg(starts)
