@@ -4,18 +4,21 @@ Every language has a Bloom filter of its n-grams. The filters are bit-sliced: a
 per language, so the AND of an n-gram's few slots names all languages that have it.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labqc.errors import InputError
+from labqc.llm import files
 from labqc.llm.batches import Batches, blocks_of, groups_of, map_batches, mix, ship_library
 from labqc.llm.documents import doc_id, spread, text
 from labqc.operators.ordering import top_per_key
+from labqc.sources.storage import Storage
 from labqc.sources.workspace import pin
 
 UNDETERMINED = "und"
@@ -101,6 +104,24 @@ def train_language_filters(
     return LanguageFilters(languages, slices, (filled / (SLOTS + 1)) ** PROBES)
 
 
+def save_language_filters(spark: SparkSession, filters: LanguageFilters, path: str) -> None:
+    """Store the filters as one file, so that corpora without labels can be identified later."""
+    arrays = {
+        "languages": np.frombuffer(json.dumps(list(filters.languages)).encode(), np.uint8),
+        "slices": filters.slices.ravel(),
+        "rates": filters.false_positive_rates,
+    }
+    with Storage(spark).replacing(path) as draft:
+        files.write_arrays(draft, arrays)
+
+
+def load_language_filters(spark: SparkSession, path: str) -> LanguageFilters:
+    """Open the file of ``save_language_filters``."""
+    arrays = files.mapped_arrays(files.qualified(spark, path))
+    languages = json.loads(arrays["languages"].tobytes())
+    return LanguageFilters(languages, arrays["slices"].reshape(-1, SLOTS), arrays["rates"])
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Give each row its ``doc_id``, the ``lang_pred`` of its whole text and a ``score``.
 

@@ -1,11 +1,12 @@
 """Nearest neighbours by inner product, over a stored and sharded collision-counting index."""
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,6 +15,7 @@ from labqc.llm.batches import ship_library
 from labqc.llm.collision_index import CollisionIndex, Search, collision_threshold
 from labqc.operators.joins import shuffle_partitions
 from labqc.operators.ordering import top_per_key
+from labqc.sources.storage import Storage
 from labqc.sources.workspace import work_folder
 
 NEIGHBOURS = 20
@@ -51,18 +53,27 @@ def build_vector_index(
     root = files.qualified(spark, work_folder(spark, folder))
 
     def write_shard(rows: pa.Table) -> pa.Table:
-        uri = f"{root}/{files.attempt_name('shard')}.arrow"
-        ids = rows["vec_id"].to_numpy()
-        files.write_arrays(uri, CollisionIndex.arrays(ids, _matrix(rows), projections))
-        return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("uri", [[uri]])
+        name, ids = f"{files.attempt_name('shard')}.arrow", rows["vec_id"].to_numpy()
+        files.write_arrays(f"{root}/{name}", CollisionIndex.arrays(ids, _matrix(rows), projections))
+        return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("name", [[name]])
 
     ship_library(spark)
     count = math.ceil(vectors.count() / shard_vectors) or 1
     shelves = math.ceil(count / shards_per_shelf)
     dealt = _usable(vectors).withColumn("shard", _dealt(count)).groupBy("dimensions", "shard")
-    written = dealt.applyInArrow(write_shard, "dimensions int, shard int, uri string")
+    written = dealt.applyInArrow(write_shard, "dimensions int, shard int, name string")
     written.withColumn("shelf", F.col("shard") % shelves).write.parquet(f"{root}/shards")
-    return VectorIndex(spark.read.parquet(f"{root}/shards"), shelves, projections)
+    settings = {"shelves": shelves, "projections": projections}
+    Storage(spark).write_text(f"{root}/index.json", json.dumps(settings))
+    return load_vector_index(spark, root)
+
+
+def load_vector_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """Open the index that was built in ``folder`` or copied there."""
+    root = files.qualified(spark, folder)
+    settings = json.loads(Storage(spark).read_text(f"{root}/index.json"))
+    shards = spark.read.parquet(f"{root}/shards")
+    return VectorIndex(shards.withColumn("uri", F.concat(F.lit(f"{root}/"), "name")), **settings)
 
 
 def nearest_neighbours(

@@ -12,6 +12,8 @@ from labqc.llm.language_id import (
     LanguageFilters,
     identify_languages,
     keep_identified,
+    load_language_filters,
+    save_language_filters,
     train_language_filters,
 )
 from tests.llm.support import documents
@@ -86,3 +88,11 @@ def test_the_filter_drops_unknown_and_unwanted_languages(spark, filters):
     docs = documents(spark, LABELLED)
     assert_same_rows(keep_identified(docs, filters), docs.where("doc_id <= 3").collect())
     assert_same_rows(keep_identified(docs, filters, languages=["ru"]).select("doc_id"), [(3,)])
+
+
+def test_stored_filters_predict_the_same_and_replace_earlier_ones(spark, filters, tmp_path):
+    docs, path = documents(spark, LABELLED), str(tmp_path / "languages.arrow")
+    for trained in (train_language_filters(documents(spark, [])), filters):
+        save_language_filters(spark, trained, path)
+        result = identify_languages(docs.drop("lang"), load_language_filters(spark, path))
+        assert_same_rows(result, identify_languages(docs, trained).collect())

@@ -1,13 +1,19 @@
 """Collision counting against brute force."""
 
 import math
+import shutil
 
 import numpy as np
 import pytest
 
 from labqc.llm import queries
 from labqc.llm.collision_index import CollisionIndex, Search, collision_threshold
-from labqc.llm.neighbours import PROJECTIONS, build_vector_index, nearest_neighbours
+from labqc.llm.neighbours import (
+    PROJECTIONS,
+    build_vector_index,
+    load_vector_index,
+    nearest_neighbours,
+)
 from tests.support import assert_same_rows, read_rows, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -82,3 +88,14 @@ def test_a_crowd_of_copies_gives_its_lowest_ids(spark):
     result = nearest_neighbours(table.where("vec_id IN (1, 499)"), index, 3)
     expected = [(1, 1, 0), (1, 2, 2), (1, 3, 3), (499, 1, 0), (499, 2, 1), (499, 3, 2)]
     assert_same_rows(result.drop("score"), expected)
+
+
+def test_a_copy_of_an_index_is_searched_in_its_new_place(spark, tmp_path):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 4)], VECTORS)
+    build_vector_index(table, str(tmp_path / "built"), projections=16, shard_vectors=2)
+    shutil.copytree(tmp_path / "built", tmp_path / "copy")
+    index = load_vector_index(spark, str(tmp_path / "copy"))
+    assert index.projections == 16
+    assert all("/copy/" in shard.uri for shard in index.shards.collect())
+    result = nearest_neighbours(table.where("vec_id = 1"), index)
+    assert_same_rows(result, [(1, 1, 3, 4.0), (1, 2, 2, 3.0)])
