@@ -8,14 +8,20 @@ except that it loses ties. Further columns pass through all stages but the last,
 names. Repeated rows stay together until the near-duplicate stage keeps one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labqc.errors import InputError
 from labqc.llm.decontamination import remove_contaminated
 from labqc.llm.language_id import keep_identified, train_language_filters
 from labqc.llm.line_dedup import remove_repeated_lines
 from labqc.llm.packing import pack_documents
 from labqc.llm.simhash import keep_one_per_group
+from labqc.session import build_session
+from labqc.sources.storage import Storage, save_replacing
 from labqc.sources.tables import Tables
 from labqc.sources.workspace import work_folder
 
@@ -63,14 +69,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``, and return the packed pieces.
 
-    Each stage's table is left in a new ``output_dir``, by default in the shared folder.
+    Each stage's table appears in ``output_dir`` once it is complete, by default in a new shared
+    folder. A folder that already has such tables is an error, unless ``resume`` says that they come
+    from a stopped run over the same input. The run then goes on at the first one that is missing.
     """
-    folder = work_folder(spark, output_dir)
+    folder, storage = work_folder(spark, output_dir), Storage(spark)
+    if not resume and any(storage.exists(f"{folder}/{name}") for name, _ in STAGES):
+        raise InputError(f"{folder} holds an earlier run: resume it, or choose another folder")
     docs = Tables(spark, sf_dir).read_as_stored("documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        resume = resume and storage.is_complete(path)
+        if not resume:
+            save_replacing(spark, stage(spark, docs, sf_dir).write.format("parquet"), path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="the folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are complete")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        run(spark, options.data_dir, options.output_dir, options.resume)
+    except InputError as error:
+        parser.error(str(error))
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output_dir}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
