@@ -14,7 +14,7 @@ from tests.llm.support import (
     token_ids,
     write_corpus,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, failing
 
 # The question is made up for the test.
 QUESTION = "If {} walks {} miles to the old mill and back again, how far is the whole long way?"
@@ -42,6 +42,21 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert np.frombuffer(ids, "<u4").tolist() == [i for _, text in final for i in token_ids(text)]
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    *earlier, (last_name, last) = corpus_pipeline.STAGES
+    only_once = [(name, failing(stage, on_calls={2})) for name, stage in earlier]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*only_once, (last_name, failing(last, {1}))])
+    folders = [write_corpus(tmp_path, [(1, PASSAGE), (2, PASSAGE), (3, "1")]), f"{tmp_path}/out"]
+    with pytest.raises(OSError, match="outage"):
+        corpus_pipeline.main(folders)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(folders)
+    assert "holds an earlier run" in capsys.readouterr().err
+
+    corpus_pipeline.main([*folders, "--resume"])
+    assert capsys.readouterr().out.split()[1::2] == ["2", "1", "1", "1", "1"]
+
+
 def test_any_table_passes_through_with_its_columns(spark, rows, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows), f"{tmp_path}/out")
     tables = stage_tables(spark, tmp_path / "out")
