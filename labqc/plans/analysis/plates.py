@@ -1,12 +1,11 @@
 """What happens on a plate: its size, its controls, and the positions that fail."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_start
 from labqc.functions.rates import ratio, well_failed, well_has_code
 from labqc.functions.records import plate_of, position_of, suffix_of
-from labqc.operators.joins import join_null_safe
 from labqc.operators.lookups import attach_placement
 from labqc.operators.totals import counts, plate_totals, sums, well_totals
 from labqc.schemas import ROW_ORDER
@@ -20,52 +19,55 @@ _BITS_PER_WORD = 64
 
 def summarise_plates(wells: DataFrame) -> DataFrame:
     """One row per plate with its size, failures, codes, and the months and instruments it spans."""
-    failed = well_failed()
-    stretches = wells.groupBy(
-        plate_of(),
-        "instrument_id",
-        "test_date",
-        F.when(failed, F.col("error_type_id")).alias("failed_code"),
-    ).agg(
-        F.min(ROW_ORDER).alias(ROW_ORDER),
-        F.count("*").alias("wells"),
-        *counts(failed_wells=failed, failed_controls=failed & F.col("is_control_test")),
-    )
-    plates = stretches.groupBy("plate").agg(
-        F.min_by("instrument_id", ROW_ORDER).alias("instrument_id"),
+
+    def of_stretches(name: str) -> Column:
+        return F.when(F.col("is_stretch"), F.col(name))
+
+    def total(name: str) -> Column:
+        return F.sum(of_stretches(name)).alias(name)
+
+    parts = _stretches_and_words(wells)
+    return parts.groupBy("plate").agg(
+        F.min_by("instrument_id", of_stretches(ROW_ORDER)).alias("instrument_id"),
         F.count_distinct("instrument_id").alias("instruments"),
         F.min("test_date").alias("first_date"),
         F.max("test_date").alias("last_date"),
         F.array_size(F.collect_set(month_start())).cast("bigint").alias("months"),
-        *sums("wells", "failed_wells", "failed_controls"),
+        total("wells"),
+        F.sum(F.when(~F.col("is_stretch"), F.bit_count("bits"))).alias("record_ids"),
+        total("failed_wells"),
+        total("failed_controls"),
         F.sort_array(F.collect_set("failed_code")).alias("error_codes"),
     )
-    failures = ["failed_wells", "failed_controls", "error_codes"]
-    return join_null_safe(plates, _count_record_ids(wells), ["plate"], "inner").select(
-        *plates.drop(*failures).columns, "record_ids", *failures
-    )
 
 
-def _count_record_ids(wells: DataFrame) -> DataFrame:
-    """Count each plate's distinct record ids exactly, without shuffling one row per well.
+def _stretches_and_words(wells: DataFrame) -> DataFrame:
+    """Reduce each plate in two ways in one scan, without shuffling one row per well.
 
-    A plainly numbered well sets one bit in a 64-bit word of its plate, and tasks combine those
-    words before the shuffle. Any other id gets a word to itself.
+    A *stretch* is its wells of one instrument, day and failing code. A *word* serves to count its
+    distinct record ids exactly: a plainly numbered well sets one of a word's 64 ``bits``, and any
+    other id gets a word to itself.
     """
-    record_id = F.col("test_record_id")
-    number = suffix_of(record_id, _PLAIN_WELL_NUMBER).cast("int")
-    bit_index = F.coalesce(F.col("number") % _BITS_PER_WORD, F.lit(0))
-    bit = F.call_function("shiftleft", record_id.isNotNull().cast("bigint"), bit_index)
-    return (
-        wells.withColumn("number", number)
-        .groupBy(
-            plate_of(),
-            F.floor(F.col("number") / _BITS_PER_WORD),
-            F.when(F.col("number").isNull(), record_id),
-        )
-        .agg(F.bit_or(bit).alias("word"))
-        .groupBy("plate")
-        .agg(F.sum(F.bit_count("word")).alias("record_ids"))
+    record_id, number, failed = F.col("test_record_id"), F.col("number"), well_failed()
+    place = F.zeroifnull(number % _BITS_PER_WORD)
+    numbered = wells.withColumn("number", suffix_of(record_id, _PLAIN_WELL_NUMBER).cast("int"))
+    parsed = numbered.withColumns(
+        {
+            "plate": plate_of(),
+            "failed_code": F.when(failed, F.col("error_type_id")),
+            "word": F.floor(number / _BITS_PER_WORD),
+            "other_id": F.when(number.isNull(), record_id),
+            "bit": F.call_function("shiftleft", record_id.isNotNull().cast("bigint"), place),
+        }
+    )
+    stretch, word = ["instrument_id", "test_date", "failed_code"], ["word", "other_id"]
+    both = parsed.groupingSets([["plate", *stretch], ["plate", *word]], "plate", *stretch, *word)
+    return both.agg(
+        (F.grouping("word") == 1).alias("is_stretch"),
+        F.bit_or("bit").alias("bits"),
+        F.min(ROW_ORDER).alias(ROW_ORDER),
+        F.count("*").alias("wells"),
+        *counts(failed_wells=failed, failed_controls=failed & F.col("is_control_test")),
     )
 
 
