@@ -6,6 +6,8 @@ from contextlib import closing
 
 import pytest
 
+from labqc import schemas
+from labqc.plans.catalog import all_jobs
 from labqc.session import build_session
 from labqc.sources import tasks
 from labqc.sources.jdbc import Database
@@ -13,6 +15,7 @@ from labqc.sources.tables import Tables
 from labqc.sources.transfer import transfer_tables
 from tests.awkward import awkward_tables
 from tests.example import EXAMPLE_TABLES
+from tests.small_feeds import REGISTER
 from tests.support import plan_of, write_tables
 
 
@@ -98,6 +101,17 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that runs a job on some wells, a small register, and any further tables."""
+
+    def run_job(name, wells, **tables):
+        contents = {schemas.PLATE_FEED: wells, schemas.INSTRUMENTS: REGISTER, **tables}
+        return all_jobs()[name](spark, write_tables(tmp_path, contents))
+
+    return run_job
+
+
 @pytest.fixture
 def spark_settings(spark):
     """A function that changes a session setting until the test ends."""

@@ -1,48 +1,10 @@
 """Jobs on made-up rows at and beside each threshold and tie, against results derived by hand."""
 
-from datetime import date, datetime, timedelta
-
-import pytest
+from datetime import date, datetime
 
 from labqc import schemas
-from labqc.plans.catalog import all_jobs
-from tests.support import assert_same_rows, day, write_tables
-
-MONDAY, JANUARY, FEBRUARY = day("2023-01-02"), day("2023-01-01"), day("2023-02-01")
-REGISTER = [
-    {"instrument_id": "A", "instrument_model": "orla®", "supplier_site_id": 1},
-    {"instrument_id": "B", "instrument_model": "ORLA", "supplier_site_id": 2},
-    {"instrument_id": "07", "instrument_model": "Vex", "supplier_site_id": 1},
-]
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """A function that runs a job on some wells, the register above, and any further tables."""
-
-    def run_job(name, wells, **tables):
-        contents = {schemas.PLATE_FEED: wells, schemas.INSTRUMENTS: REGISTER, **tables}
-        return all_jobs()[name](spark, write_tables(tmp_path, contents))
-
-    return run_job
-
-
-def after(days=0, weeks=0):
-    return MONDAY + timedelta(days=days, weeks=weeks)
-
-
-def wells(when, failed=0, passed=0, code=None, plate="P", instrument="A", country=None):
-    """The failed and then the passed wells of one plate."""
-    shared = {"test_date": when, "instrument_id": instrument, "country_code": country}
-    return [
-        {**shared, "test_record_id": f"{plate}|{n}", "error_count": count, "error_type_id": code}
-        for n, count in enumerate([1] * failed + [0] * passed, start=1)
-    ]
-
-
-def samples(when, failed=0, passed=0, instrument=7, country=None):
-    shared = {"test_date": when, "instrument_id": instrument, "country_code": country}
-    return [{**shared, "error_code_list": codes} for codes in [""] * failed + [None] * passed]
+from tests.small_feeds import FEBRUARY, JANUARY, MONDAY, REGISTER, after, samples, wells
+from tests.support import assert_same_rows, day
 
 
 def staged(stage_id, record_id, hour=0, **values):
