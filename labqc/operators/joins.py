@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labqc.operators.screens import KeyScreen
 from labqc.schemas import ROW_ORDER
 from labqc.sources.workspace import pin
 
@@ -65,11 +66,13 @@ def join_derived(
     """Join with a table that has few rows per key: by broadcast if it measures small, else salted.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Spark would find out the size too, but
-    only after shuffling ``rows``.
+    only after shuffling ``rows``. A salted semi-join shuffles only the rows that pass a screen.
     """
     other = pin(other)
     if fits_a_broadcast(other):
         return join_null_safe(rows, F.broadcast(other), keys, how)
+    if how == "semi":
+        rows = KeyScreen(other.select(*keys)).candidates(rows)
     return join_salted(rows, other, keys, how, spread_by)
 
 

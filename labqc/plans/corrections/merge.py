@@ -1,12 +1,11 @@
 """Upserting staged wells into the stored plate feed."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_folder
-from labqc.operators.joins import fits_a_broadcast, join_derived, keep_matching
+from labqc.operators.joins import estimated_bytes, fits_a_broadcast, join_derived
+from labqc.operators.screens import KeyScreen
 from labqc.plans.corrections.staging import invalid_wells, latest_wells, load_order, valid_wells
 from labqc.schemas import PLATE_FEED, ROW_ORDER, STAGED_WELLS, WELL_COLUMNS, table_ddl
 from labqc.sources.stored import BatchLog, VersionedTable
@@ -15,6 +14,8 @@ from labqc.sources.workspace import pin, work_folder
 
 QUARANTINE_SCHEMA = f"{table_ddl(STAGED_WELLS)}, status string"
 PENDING = "pending"
+# A month stored in no more than this is cheap to shuffle, and not worth more than one file.
+SMALL_MONTH_BYTES = 4 * 1024 * 1024
 _STORED_FEED_SCHEMA = (
     f"{table_ddl(PLATE_FEED)}, stage_id bigint, loaded_at timestamp_ntz, is_pending boolean"
 )
@@ -28,7 +29,8 @@ def effective_changes(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     the outcome.
     """
     replaced = (
-        keep_matching(stored, corrections.select("test_record_id"))
+        KeyScreen(corrections.select("test_record_id"))
+        .candidates(stored)
         .groupBy("test_record_id")
         .agg(F.min(ROW_ORDER).alias(ROW_ORDER), F.max(load_order()).alias("stored_order"))
     )
@@ -67,12 +69,19 @@ class StoredFeed:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the pending corrections into the months that they touch. No row changes."""
-        ids = self.table.read([PENDING]).select("test_record_id")
-        touched = _marked(keep_matching(self.table.read(), ids), is_pending=False)
-        months = self.table.partitions_of(touched)
-        rows = _marked(self._corrected(months), is_pending=False)
-        self.table.replace(self.table.version() + 1, [*months, PENDING], rows)
+        """Fold the pending corrections into the months that they touch. No row changes.
+
+        Only the corrections, the rows that they may replace and the small months are shuffled. All
+        other rows are written by the tasks that read them.
+        """
+        read = self.table.read
+        screen = KeyScreen(read([PENDING]).select("test_record_id"))
+        months = self.table.partitions_of(_marked(screen.candidates(read()), is_pending=False))
+        large = {month for month in months if estimated_bytes(read([month])) > SMALL_MONTH_BYTES}
+        moved = self._corrected(screen.candidates(read(large)).unionByName(read(months - large)))
+        grouped = moved.withColumn("month", month_folder()).hint("rebalance", "month").drop("month")
+        rows = _marked(screen.others(read(large)).unionByName(grouped), is_pending=False)
+        self.table.replace(self.table.version() + 1, [*months, PENDING], rows, regroup=False)
 
     def read(self) -> DataFrame:
         """The current feed. ``merge_action`` says whether a row was kept, updated or inserted."""
@@ -81,17 +90,17 @@ class StoredFeed:
             .when(F.col(ROW_ORDER).isNull(), "inserted")
             .otherwise("updated")
         )
-        rows = self._corrected(self.table.folders().keys() - {PENDING})
+        rows = self._corrected(self.table.read(self.table.folders().keys() - {PENDING}))
         return rows.select(ROW_ORDER, "stage_id", action.alias("merge_action"), *WELL_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The invalid rows of all loads, once each, with the reason in ``status``."""
         return self._quarantine.read().distinct()
 
-    def _corrected(self, months: Collection[str]) -> DataFrame:
+    def _corrected(self, rows: DataFrame) -> DataFrame:
         pending = self.table.read([PENDING])
         ids = pending.select("test_record_id")
-        return join_derived(self.table.read(months), ids, ids.columns, "anti").unionByName(pending)
+        return join_derived(rows, ids, ids.columns, "anti").unionByName(pending)
 
 
 def _marked(rows: DataFrame, is_pending: bool) -> DataFrame:

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc.operators.joins import join_null_safe, keep_matching, pin_for_joins
+from labqc.session import settings_applied
 from labqc.sources.storage import Storage, save_replacing
 from labqc.sources.workspace import pin
 
 ROWS_PER_BUCKET = 250_000
+# With a file open for each partition, a task need not sort its rows first, which would spill them.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -169,7 +172,8 @@ class VersionedTable:
         storage, folder = Storage(self.spark), f"data/{batch_id}-{uuid.uuid4().hex}"
         rows = rows.withColumn("part", self.partition)
         rows = rows.hint("rebalance", "part") if regroup else rows
-        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        with settings_applied(rows.sparkSession, {} if regroup else UNSORTED_WRITE):
+            rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         index = {key: kept for key, kept in self.folders().items() if key not in partitions}
         for name in storage.names(f"{self.path}/{folder}"):
             index[name.removeprefix("part=")] = f"{folder}/{name}"

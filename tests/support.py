@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import count
@@ -107,6 +108,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def failing(function: Callable, on_calls: Container[int], afterwards: bool = False) -> Callable:
     """``function`` with an outage on the given calls, counted from 1: before it runs, or after."""
     calls = count(1)
