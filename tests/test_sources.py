@@ -1,5 +1,6 @@
 """CSV tables, table copies, the report archive and the work folder."""
 
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,15 @@ from labqc.sources.storage import Storage
 from labqc.sources.tables import Tables, store_table
 from labqc.sources.transfer import table_manifest, transfer_tables
 from labqc.sources.workspace import shared_folder, work_folder
-from tests.support import assert_same_rows, csv_records, day, failing, read_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    day,
+    failing,
+    read_rows,
+    rows_shuffled,
+    tuples,
+)
 
 
 def test_csv_is_read_by_name_with_declared_types(spark, tmp_path):
@@ -251,3 +260,26 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("rows_per_file", ["0", "400"])
+def test_an_edition_is_numbered_without_shuffling_it(
+    spark, tmp_path, spark_settings, rows_per_file
+):
+    spark_settings("spark.sql.files.maxRecordsPerFile", rows_per_file)
+    editions, run_date = Archive(spark, str(tmp_path)), date(2025, 1, 1)
+    editions.publish("report", spark.range(5000, numPartitions=5), run_date)
+
+    def read():
+        numbered = editions.read_numbered("report", run_date)
+        assert_same_rows(numbered, [(n, n + 1) for n in range(5000)])
+
+    assert rows_shuffled(spark, read) < 100
+
+
+def test_a_compressed_report_holds_the_same_text(spark, awkward_dir, tmp_path):
+    wells = Tables(spark, awkward_dir).wells.coalesce(1)
+    Outbox.under(spark, str(tmp_path)).save("plain", wells)
+    Outbox.under(spark, str(tmp_path), compress=True).save("packed", wells)
+    (plain,), (packed,) = tmp_path.rglob("part-*.csv"), tmp_path.rglob("part-*.csv.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
