@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from labqc.functions.dates import month_label, month_start
 from labqc.functions.rates import well_failed, well_has_code
-from labqc.operators.joins import join_derived, join_null_safe
+from labqc.operators.joins import join_null_safe
 from labqc.operators.lookups import attach_all, selected_assays
+from labqc.operators.screens import KeyScreen
 from labqc.operators.totals import sums
 from labqc.schemas import ROW_ORDER, WELL_COLUMNS
 from labqc.sources.tables import Tables
@@ -16,7 +17,8 @@ def find_repeated_wells(wells: DataFrame) -> DataFrame:
     """One row per record id that occurs more than once, with the columns its rows disagree in.
 
     Few ids repeat, so they are first found by hash, which shuffles eight bytes per well instead of
-    the whole row. Ids that merely share a hash drop out again at the end.
+    the whole row. Only the rows that pass a screen of those hashes are then compared. Ids that pass
+    by chance drop out again at the end.
     """
     compared = sorted(name for name in WELL_COLUMNS if name != "test_record_id")
     hashed = wells.where(F.col("test_record_id").isNotNull()).withColumn(
@@ -24,7 +26,8 @@ def find_repeated_wells(wells: DataFrame) -> DataFrame:
     )
     suspects = hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
     versions = (
-        join_derived(hashed, suspects, ["id_hash"], "semi")
+        KeyScreen(suspects)
+        .candidates(hashed)
         .groupBy("test_record_id", *compared)
         .agg(
             F.count("*").alias("copies"),
