@@ -81,7 +81,8 @@ def _run(args: Arguments) -> None:
 
 def _snapshot(args: Arguments) -> None:
     """Export every table and view of some database schemas as CSV, and print their names."""
-    names = export_schemas(_database(args), args.schemas, args.folder, dict(args.split_column))
+    options = (dict(args.split_column), args.compress)
+    names = export_schemas(_database(args), args.schemas, args.folder, *options)
     print(*names, sep="\n")
 
 
@@ -94,7 +95,8 @@ def _pull(args: Arguments) -> None:
 def _copy(args: Arguments) -> None:
     """Copy named tables from one folder to another, replacing older copies."""
     source = Tables(_session(), args.source, args.format, split_files=args.split_files)
-    transfer_tables(source, Tables(_session(), args.target, args.format), args.names)
+    target = Tables(_session(), args.target, args.format, compress=args.compress)
+    transfer_tables(source, target, args.names)
 
 
 def _plate_reports(args: Arguments) -> None:
@@ -113,7 +115,7 @@ def _full_run(args: Arguments) -> None:
     """Go from the database to all three published reports, resuming the day's unfinished run."""
     folders = (args.work_dir, args.shared_dir)
     options = (dict(args.table), dict(args.split_column), args.ordered, args.keep_times)
-    run = FullRun(_database(args), args.schemas, *folders, _outbox(args), *options)
+    run = FullRun(_database(args), args.schemas, *folders, _outbox(args), *options, args.compress)
     for stage in run.stages():
         print(f"finished {stage}")
 
@@ -155,12 +157,13 @@ def _database(args: Arguments) -> Database:
 
 
 def _outbox(args: Arguments) -> Outbox:
-    return Outbox(args.output_dir, Archive(_session(), args.archive_dir), args.run_date)
+    archive = Archive(_session(), args.archive_dir)
+    return Outbox(args.output_dir, archive, args.run_date, args.compress)
 
 
 def _report_inputs(args: Arguments) -> tuple[Tables, Tables | None]:
     def tables(root: str) -> Tables:
-        options = (dict(args.table), args.split_files, args.keep_times)
+        options = (dict(args.table), args.split_files, args.keep_times, args.compress)
         return Tables(_session(), root, args.format, *options)
 
     return tables(args.input_dir), tables(args.stage_from) if args.stage_from else None
@@ -187,7 +190,10 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--options-file", type=Path, help="JSON of JDBC options: user, password")
     database.add_argument("--connections-per-table", type=int, default=CONNECTIONS_PER_TABLE)
 
-    schemas = argparse.ArgumentParser(add_help=False)
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--compress", action="store_true", help="gzip the CSV files written")
+
+    schemas = argparse.ArgumentParser(add_help=False, parents=[writing])
     schemas.add_argument("--schemas", nargs="+", required=True, help="earlier ones win a name")
     schemas.add_argument(
         "--split-column",
@@ -213,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the name under which an input table is stored, if not its standard one",
     )
 
-    files = argparse.ArgumentParser(add_help=False)
+    files = argparse.ArgumentParser(add_help=False, parents=[writing])
     files.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the tables read")
     files.add_argument(
         "--split-files",

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from labqc import schemas
 from labqc.cli import main
 from labqc.plans.catalog import all_jobs
+from labqc.plans.reports.plate_details import details_from
+from labqc.plans.workflow.report_runs import PLATE_INPUTS
+from labqc.sources.archive import Archive
 from labqc.sources.stored import VersionedTable
 from labqc.sources.tables import Tables
 from labqc.streaming.intake import DeliveryStream
-from tests.support import assert_same_rows, csv_records
+from tests.support import assert_same_rows, csv_records, tuples
 
 
 @pytest.fixture
@@ -134,3 +137,15 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, labqc, tmp_path)
     (superseded,) = tmp_path.glob("counts/data/0-*/part=all")
     assert labqc("unused", tmp_path).split() == [str(superseded)]
     assert superseded.exists()
+
+
+def test_reports_from_compressed_copies_are_the_same(
+    spark, labqc, example_csv, destinations, tmp_path
+):
+    labqc("copy", example_csv.root, tmp_path / "shared", *PLATE_INPUTS, "--compress")
+    folders = ["--stage-from", tmp_path / "shared", "--input-dir", tmp_path / "staged"]
+    labqc("plate-reports", *folders, *destinations, "--compress")
+    for folder in ("shared", "staged", "latest"):
+        assert {path.suffix for path in (tmp_path / folder).rglob("part-*")} == {".gz"}
+    published = Archive(spark, str(tmp_path / "archive")).read("error_codes").drop("run_date")
+    assert_same_rows(published, tuples(details_from(example_csv)))
