@@ -7,6 +7,7 @@ from labqc.functions.dates import month_start
 from labqc.functions.rates import well_failed
 from labqc.operators.joins import keep_matching
 from labqc.operators.ordering import last_per_key
+from labqc.operators.screens import KeyScreen
 from labqc.operators.versions import value_versions
 from labqc.plans.corrections.staging import latest_wells, valid_wells
 from labqc.schemas import ROW_ORDER, WELL_COLUMNS
@@ -40,8 +41,8 @@ def classify_corrections(wells: DataFrame, staged: DataFrame) -> DataFrame:
     """
     values = F.struct(*WELL_COLUMNS, well_failed().alias("failed"))
     corrections = pin(latest_wells(valid_wells(staged)))
-    superseded = keep_matching(wells, corrections.select("test_record_id"))
-    stored = superseded.groupBy("test_record_id").agg(F.max_by(values, ROW_ORDER).alias("old"))
+    candidates = KeyScreen(corrections.select("test_record_id")).candidates(wells)
+    stored = candidates.groupBy("test_record_id").agg(F.max_by(values, ROW_ORDER).alias("old"))
     old = F.col("old")
     kind = (
         F.when(old.isNull(), "new_well")

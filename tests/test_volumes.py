@@ -8,6 +8,7 @@ from labqc.operators import joins, screens
 from labqc.operators.screens import KeyScreen
 from labqc.plans.catalog import sql_definition
 from labqc.plans.corrections import merge
+from labqc.plans.corrections.history import correction_kinds
 from labqc.plans.quality.wells import repeated_wells
 from labqc.schemas import PLATE_FEED, STAGED_WELLS
 from tests.support import assert_matches_sql, assert_same_rows, day, rows_shuffled, write_tables
@@ -78,3 +79,7 @@ def test_a_merge_is_exact_when_its_screen_is_overfull(shuffled_by, monkeypatch):
 
 def test_repeats_are_found_by_shuffling_one_hash_per_well(shuffled_by):
     assert shuffled_by(repeated_wells) < WELLS * 1.1
+
+
+def test_corrections_are_classified_without_shuffling_the_feed(shuffled_by):
+    assert shuffled_by(correction_kinds) < WELLS / 10
